@@ -67,8 +67,8 @@ def _lookup(dim: DataFrame, name: str, prefix: str) -> DataFrame:
     )
 
 
-def fact_sales(wide: DataFrame, store: DataFrame, supplier: DataFrame) -> DataFrame:
-    """One row per wide row with its five keys, amounts and parsed sale date.
+def fact_with_natural_keys(wide: DataFrame, store: DataFrame, supplier: DataFrame) -> DataFrame:
+    """The fact rows, still carrying each sale's store and supplier natural key.
 
     Store and supplier ids are looked up in the given dimensions by exact,
     null-rejecting equality on the natural key, so a sale with a null key part
@@ -99,9 +99,24 @@ def fact_sales(wide: DataFrame, store: DataFrame, supplier: DataFrame) -> DataFr
         F.col("sale_quantity"),
         F.col("sale_total_price"),
         parse_sale_date("sale_date").alias("sale_date"),
+        "store_name",
+        "store_city",
+        "supplier_name",
+        "supplier_email",
     )
 
 
+FACT_COLUMNS = [
+    "sale_id", "customer_id", "seller_id", "product_id", "store_id",
+    "supplier_id", "sale_quantity", "sale_total_price", "sale_date",
+]
+
+
+def fact_sales(wide: DataFrame, store: DataFrame, supplier: DataFrame) -> DataFrame:
+    """One row per wide row with its five keys, amounts and parsed sale date."""
+    return fact_with_natural_keys(wide, store, supplier).select(*FACT_COLUMNS)
+
+
 def build_star(wide: DataFrame) -> dict[str, DataFrame]:
     """All six star tables as lazy plans over one wide table."""
     store = dim_store(wide)
