@@ -170,3 +170,48 @@ def filled_product_dimension(spark: SparkSession, folder: str) -> DataFrame:
     from .functions.fill import fill_defaults
 
     return fill_defaults(S.dim_product(read_wide(spark, folder)))
+
+
+# ---------------------------------------------------------------- landing
+
+
+def _landing(spark: SparkSession, folder: str):
+    from .sources.tables import read_landing
+
+    return read_landing(spark, folder), read_layout(spark, folder)
+
+
+def landing_loaded_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from .sources import landing as L
+
+    return L.loaded_rows(*_landing(spark, folder))
+
+
+def landing_file_status(spark: SparkSession, folder: str) -> DataFrame:
+    from .sources import landing as L
+
+    return L.file_status(*_landing(spark, folder))
+
+
+def landing_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    from .sources import landing as L
+
+    return L.bad_lines(*_landing(spark, folder))
+
+
+def landing_ignored_files(spark: SparkSession, folder: str) -> DataFrame:
+    from .sources import landing as L
+
+    return L.ignored_files(_landing(spark, folder)[0])
+
+
+def landing_duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
+    from .sources import landing as L
+
+    return L.duplicate_files(_landing(spark, folder)[0])
+
+
+def landing_folder_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from .sources import landing as L
+
+    return L.folder_summary(*_landing(spark, folder))
