@@ -215,3 +215,178 @@ def landing_folder_summary(spark: SparkSession, folder: str) -> DataFrame:
     from .sources import landing as L
 
     return L.folder_summary(*_landing(spark, folder))
+
+
+# ---------------------------------------------------------------- jobs
+#
+# Each job works in fresh folders under the session's shared checkpoint
+# folder (spark.checkpoint.dir) and returns what it wrote, read back.
+
+
+def star_build_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Build, write and commit the six star tables; rows per table."""
+    from .plans import jobs as J
+    from .session import fresh_dir
+
+    return J.star_build(spark, read_wide(spark, folder), fresh_dir(spark, "star"))
+
+
+def star_build_rerun(spark: SparkSession, folder: str) -> DataFrame:
+    """A committed build, a build stopped after two tables, then a full rerun."""
+    from .plans import jobs as J
+    from .session import fresh_dir
+    from .sinks.tables import read_committed
+    from .schema import STAR_TABLES
+
+    root = fresh_dir(spark, "star")
+    wide = read_wide(spark, folder)
+    J.star_build(spark, wide, root)
+    J.build_star_tables(spark, wide, root, tables=["dim_customer", "dim_store"])
+    counts = J.star_build(spark, wide, root)
+    read_committed(spark, root, STAR_TABLES)
+    return counts
+
+
+def reports_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Star build, then all eighteen reports written and committed; rows per report."""
+    from .plans import jobs as J
+    from .session import fresh_dir
+
+    star_root = fresh_dir(spark, "star")
+    J.star_build(spark, read_wide(spark, folder), star_root)
+    return J.report_build(spark, star_root, fresh_dir(spark, "reports"))
+
+
+def fact_sales_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact written by sale year and month (twice: the rerun replaces it); rows per month."""
+    from .plans import jobs as J
+    from .session import fresh_dir
+
+    path = fresh_dir(spark, "fact-by-month")
+    fact = _star(spark, folder)["fact_sales"]
+    J.write_fact_by_month(fact, path)
+    J.write_fact_by_month(fact, path)
+    return J.fact_month_counts(spark, path)
+
+
+def wide_load_append(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide table after appending every loadable landing file with fresh ids."""
+    from .plans import jobs as J
+    from .session import fresh_dir
+
+    path = fresh_dir(spark, "wide")
+    J.create_wide_table(spark, read_wide(spark, folder), path)
+    J.load_landing(spark, path, *_landing(spark, folder))
+    return J.read_wide_table(spark, path)
+
+
+def landing_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing load stopped after writing but before recording, then restarted twice."""
+    from .plans import jobs as J
+    from .session import fresh_dir
+
+    files, layout = _landing(spark, folder)
+    path = fresh_dir(spark, "wide")
+    J.create_wide_table(spark, read_wide(spark, folder), path)
+    J.write_landing_batch(spark, path, files, layout)
+    J.load_landing(spark, path, files, layout)
+    J.load_landing(spark, path, files, layout)
+    return J.rows_per_file(spark, path, files)
+
+
+def landing_to_reports_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Load new deliveries, rebuild the star from the grown wide table, rebuild reports."""
+    from pyspark.sql import functions as F
+
+    from .plans import jobs as J
+    from .session import fresh_dir
+
+    wide_path = fresh_dir(spark, "wide")
+    J.create_wide_table(spark, read_wide(spark, folder), wide_path)
+    J.load_landing(spark, wide_path, *_landing(spark, folder))
+    star_root = fresh_dir(spark, "star")
+    star_counts = J.star_build(spark, J.read_wide_table(spark, wide_path), star_root)
+    report_counts = J.report_build(spark, star_root, fresh_dir(spark, "reports"))
+    return star_counts.unionByName(report_counts.select(F.col("report_name").alias("table_name"), "rows"))
+
+
+def star_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Star from the wide table, then each loaded landing folder merged in (one merged twice)."""
+    from pyspark.sql import functions as F
+
+    from .plans import jobs as J
+    from .schema import WIDE_COLUMNS
+    from .session import fresh_dir
+
+    wide = read_wide(spark, folder)
+    star_root = fresh_dir(spark, "star")
+    J.start_incremental_star(spark, wide, star_root)
+    wide_path = fresh_dir(spark, "wide")
+    J.create_wide_table(spark, wide, wide_path)
+    folders = J.load_landing(spark, wide_path, *_landing(spark, folder))
+    table = spark.read.parquet(wide_path)
+    for f in folders + folders[:1]:
+        key = f"landing:{f}"
+        J.merge_into_star(spark, star_root, table.where(F.col("load") == key).select(*WIDE_COLUMNS), key)
+    return J.incremental_star_counts(spark, star_root)
+
+
+def time_monthly_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly report from the wide table, then each landing folder merged in (one twice)."""
+    from pyspark.sql import functions as F
+
+    from .plans import jobs as J
+    from .session import fresh_dir
+    from .sources import landing as L
+
+    files, layout = _landing(spark, folder)
+    root = fresh_dir(spark, "monthly")
+    J.start_monthly_report(spark, root, read_wide(spark, folder))
+    folders = sorted(r.folder for r in L.with_file_parts(files.select("path")).select("folder").distinct().collect())
+    for f in folders + folders[:1]:
+        part = L.with_file_parts(files).where(F.col("folder") == f).select(*files.columns)
+        J.upsert_monthly_report(spark, root, f, L.loaded_rows(part, layout))
+    return J.current_monthly_report(spark, root)
+
+
+def _derby() -> tuple[str, dict]:
+    import uuid
+
+    url = f"jdbc:derby:memory:sales_{uuid.uuid4().hex[:8]};create=true"
+    return url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+
+def table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Product dimension written to a relational table (twice, replacing it) and read back."""
+    from .sources.jdbc import replace_and_read_back
+
+    url, props = _derby()
+    product = S.dim_product(read_wide(spark, folder))
+    replace_and_read_back(product, url, "dim_product", props)
+    return replace_and_read_back(product, url, "dim_product", props)
+
+
+def wide_partitioned_read(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide table written to a relational store and read back in eight id slices."""
+    from .sinks.tables import write_jdbc
+    from .sources.jdbc import read_in_slices
+
+    url, props = _derby()
+    write_jdbc(read_wide(spark, folder), url, "mock_data", props, "overwrite")
+    return read_in_slices(spark, url, "mock_data", props, "id", 8)
+
+
+def wide_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide table exported as ten numbered CSV files and loaded back with new ids."""
+    from .operators.ids import consecutive_ids
+    from .schema import SALE_COLUMNS
+    from .session import fresh_dir
+    from .sources import landing as L
+    from .sources.csv_files import export_numbered_csv, read_files_whole
+
+    root = fresh_dir(spark, "csv")
+    paths = export_numbered_csv(read_wide(spark, folder), f"{root}/landing/export")
+    files = read_files_whole(spark, paths, relative_to=root)
+    rows = L.loaded_rows(files, read_layout(spark, folder))
+    numbered = consecutive_ids(rows, ["folder", "file_number", "line"], 0)
+    return numbered.select("id", *SALE_COLUMNS)
