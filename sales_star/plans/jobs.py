@@ -140,11 +140,9 @@ def _wide_frame(df: DataFrame) -> DataFrame:
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    from ..session import path_exists
+
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def create_wide_table(spark: SparkSession, wide: DataFrame, path: str) -> None:
@@ -166,10 +164,11 @@ def create_wide_table(spark: SparkSession, wide: DataFrame, path: str) -> None:
 
 def loaded_folders(spark: SparkSession, path: str) -> DataFrame:
     """Landing folders recorded as loaded into the wide table at ``path``."""
-    try:
-        return spark.read.parquet(f"{path}/{LOG_DIR}").select("folder").distinct()
-    except Exception:
+    from ..session import path_exists
+
+    if not path_exists(spark, f"{path}/{LOG_DIR}"):
         return spark.createDataFrame([], "folder string")
+    return spark.read.parquet(f"{path}/{LOG_DIR}").select("folder").distinct()
 
 
 def _load_key(folder_col):
@@ -355,11 +354,10 @@ def merge_monthly(report: DataFrame, delta: DataFrame) -> DataFrame:
 
 
 def _latest_version(spark: SparkSession, root: str) -> int | None:
-    try:
-        marks = spark.read.parquet(f"{root}/merged")
-    except Exception:
-        return None
-    return marks.agg(F.max("version")).collect()[0][0]
+    from ..session import list_dirs
+
+    versions = [int(d.split("=", 1)[1]) for d in list_dirs(spark, f"{root}/merged") if d.startswith("version=")]
+    return max(versions) if versions else None
 
 
 def upsert_monthly_report(spark: SparkSession, root: str, folder: str, rows: DataFrame) -> bool:

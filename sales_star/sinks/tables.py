@@ -58,12 +58,12 @@ def commit_run(spark: SparkSession, root: str, run_id: str, tables: list[str]) -
 
 def latest_run(spark: SparkSession, root: str) -> str | None:
     """Newest committed run under ``root``, or None when nothing is committed."""
-    try:
-        commits = spark.read.parquet(f"{root.rstrip('/')}/_commits")
-    except Exception:
-        return None
-    row = commits.agg(F.max(F.col("run").cast("string")).alias("run")).collect()[0]
-    return row["run"]
+    from ..session import list_dirs, path_exists
+
+    base = f"{root.rstrip('/')}/_commits"
+    runs = [d[len("run="):] for d in list_dirs(spark, base) if d.startswith("run=")]
+    done = [r for r in runs if path_exists(spark, f"{base}/run={r}/_SUCCESS")]
+    return max(done) if done else None
 
 
 def read_committed(spark: SparkSession, root: str, tables: list[str]) -> dict[str, DataFrame]:

@@ -30,7 +30,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schema import WIDE_TYPES
@@ -107,8 +107,17 @@ def _split_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def landing_lines(files: DataFrame) -> DataFrame:
-    """Every data line (after the header) of every landed file, split into fields."""
-    return files.select("path", "body").mapInPandas(_split_batches, LINE_SCHEMA)
+    """Every data line (after the header) of every landed file, split into fields.
+
+    Files are first spread over the cluster's task slots by path, so files
+    are parsed in parallel whatever the layout of the table they came from.
+    """
+    slots = files.sparkSession.sparkContext.defaultParallelism
+    return (
+        files.select("path", "body")
+        .repartition(slots, "path")
+        .mapInPandas(_split_batches, LINE_SCHEMA)
+    )
 
 
 def with_file_parts(files: DataFrame) -> DataFrame:
@@ -137,6 +146,10 @@ class Layout:
         self.columns = [r.asDict() for r in layout.orderBy("position").collect()]
         self.width = len(self.columns)
 
+    @staticmethod
+    def of(layout: "DataFrame | Layout") -> "Layout":
+        return layout if isinstance(layout, Layout) else Layout(layout)
+
     def _value(self, i: int) -> Column:
         return F.element_at(F.col("fields"), i + 1)
 
@@ -190,9 +203,9 @@ class Layout:
         return out
 
 
-def checked_lines(files: DataFrame, layout: DataFrame) -> DataFrame:
+def checked_lines(files: DataFrame, layout: "DataFrame | Layout") -> DataFrame:
     """Every data line of every file with its path and its bad-line reason (null if good)."""
-    spec = Layout(layout)
+    spec = Layout.of(layout)
     return landing_lines(files).withColumn("reason", spec.reason())
 
 
@@ -220,25 +233,25 @@ def file_verdicts(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def loaded_rows(files: DataFrame, layout: DataFrame) -> DataFrame:
+def loaded_rows(files: DataFrame, layout: "DataFrame | Layout") -> DataFrame:
     """Wide sales rows of every numbered file without a bad line.
 
     Columns: folder, file_number, line and the 49 business columns.  Each
     data line of a loaded file gives one row; a byte-identical copy of a file
-    loads again, as the load reads every numbered file it finds.
+    loads again, as the load reads every numbered file it finds.  Only
+    numbered files are parsed, each once: a file's verdict is a window over
+    its own lines, which all sit in one partition after the parse.
     """
-    spec = Layout(layout)
-    lines = landing_lines(files).withColumn("reason", spec.reason())
-    verdicts = file_verdicts(files, lines)
-    good = verdicts.where(F.col("file_number").isNotNull() & F.col("first_bad").isNull()).select(
-        "path", "folder", "file_number"
-    )
-    return lines.join(good, "path", "inner").select(
-        "folder", "file_number", "line", *spec.typed()
+    spec = Layout.of(layout)
+    numbered = with_file_parts(files.select("path", "body")).where(F.col("file_number").isNotNull())
+    lines = landing_lines(numbered).withColumn("reason", spec.reason())
+    judged = with_file_parts(lines).withColumn(
+        "_file_bad", F.max(F.col("reason").isNotNull()).over(Window.partitionBy("path"))
     )
+    return judged.where(~F.col("_file_bad")).select("folder", "file_number", "line", *spec.typed())
 
 
-def file_status(files: DataFrame, layout: DataFrame) -> DataFrame:
+def file_status(files: DataFrame, layout: "DataFrame | Layout") -> DataFrame:
     """Per folder with any file and file number 1-10: Imported or Skipped, rows, error."""
     lines = checked_lines(files, layout)
     verdicts = file_verdicts(files, lines).where(F.col("file_number").isNotNull())
