@@ -391,3 +391,37 @@ def start_monthly_report(spark: SparkSession, root: str, wide: DataFrame) -> Non
 
 def current_monthly_report(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/report/version={_latest_version(spark, root)}")
+
+
+# ------------------------------------------------------------ reference SQL
+
+
+def _counts_sql(label: str, names_and_sql: list[tuple[str, str]]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS {label}, count(*) AS rows FROM ({sql.strip()})" for name, sql in names_and_sql
+    )
+
+
+# Row count of each star table built from mock_data, as DuckDB SQL.
+STAR_TABLE_COUNTS_SQL = _counts_sql(
+    "table_name",
+    [
+        ("dim_customer", S.DIM_CUSTOMER_SQL),
+        ("dim_seller", S.DIM_SELLER_SQL),
+        ("dim_product", S.DIM_PRODUCT_SQL),
+        ("dim_store", S.DIM_STORE_SQL),
+        ("dim_supplier", S.DIM_SUPPLIER_SQL),
+        ("fact_sales", S.FACT_SALES_SQL),
+    ],
+)
+
+# Row count of each of the eighteen reports, as DuckDB SQL.
+REPORT_COUNTS_SQL = _counts_sql(
+    "report_name", [(name, getattr(R, name.upper() + "_SQL")) for name in R.REPORTS]
+)
+
+# Fact rows per (year, month) of the sale date, null date as its own group, as DuckDB SQL.
+FACT_MONTH_COUNTS_SQL = S.STAR_CTES_SQL + """
+SELECT CAST(year(sale_date) AS INTEGER) AS year, CAST(month(sale_date) AS INTEGER) AS month, count(*) AS rows
+FROM fact_sales GROUP BY ALL
+"""
