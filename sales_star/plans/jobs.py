@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_sale_date
@@ -37,13 +37,15 @@ log = logging.getLogger(__name__)
 
 def build_star_tables(
     spark: SparkSession, wide: DataFrame, root: str, run_id: str | None = None, tables: list[str] | None = None
-) -> str:
-    """Write the star tables of one run under ``root`` (uncommitted); returns the run id.
-
-    Dimensions are written first; the fact then looks its store and supplier
-    ids up in the *written* dimensions, so fact and dimensions always come
-    from the same dimension data.  ``tables`` limits the run to some tables
-    (a partial run, as a stopped job leaves behind).
+) -> tuple[str, dict[str, int]]:
+    """Write the star tables of one run under ``root`` (uncommitted).
+
+    Returns the run id and the rows written per table.  Dimensions are
+    written first; the fact then looks its store and supplier ids up in the
+    *written* dimensions, so fact and dimensions always come from the same
+    dimension data.  ``tables`` limits the run to some tables (a partial run,
+    as a stopped job leaves behind).  The fact has one row per source row, so
+    its observed count is also the source row count the job reports.
     """
     run_id = run_id or new_run_id()
     wanted = tables or STAR_TABLES
@@ -54,24 +56,24 @@ def build_star_tables(
         "dim_store": S.dim_store,
         "dim_supplier": S.dim_supplier,
     }
+    counts: dict[str, int] = {}
     for name, build in builders.items():
         if name in wanted:
-            write_table(build(wide), table_version_path(root, name, run_id))
+            counts[name] = write_table(build(wide), table_version_path(root, name, run_id))
     if "fact_sales" in wanted:
         store = spark.read.parquet(table_version_path(root, "dim_store", run_id))
         supplier = spark.read.parquet(table_version_path(root, "dim_supplier", run_id))
-        seen = Observation("source_rows")
-        fact = S.fact_sales(wide, store, supplier).observe(seen, F.count(F.lit(1)).alias("rows"))
-        write_table(fact, table_version_path(root, "fact_sales", run_id))
-        log.info("star build %s: %s source rows", run_id, seen.get["rows"])
-    return run_id
+        counts["fact_sales"] = write_table(
+            S.fact_sales(wide, store, supplier), table_version_path(root, "fact_sales", run_id)
+        )
+        log.info("star build %s: %s source rows read", run_id, counts["fact_sales"])
+    return run_id, counts
 
 
 def star_build(spark: SparkSession, wide: DataFrame, root: str) -> DataFrame:
     """Build and commit the six star tables from ``wide``; one row per table with its rows."""
-    log.info("star build: wide table has %s rows", wide.count())
-    run_id = build_star_tables(spark, wide, root)
-    return commit_run(spark, root, run_id, STAR_TABLES)
+    run_id, counts = build_star_tables(spark, wide, root)
+    return commit_run(spark, root, run_id, counts)
 
 
 def read_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -91,14 +93,15 @@ def report_build(spark: SparkSession, star_root: str, report_root: str) -> DataF
     star = read_star(spark, star_root)
     reports, shared = R.build_reports(star)
     run_id = new_run_id()
+    counts: dict[str, int] = {}
     try:
         for name, df in reports.items():
-            write_report(df, table_version_path(report_root, name, run_id))
+            counts[name] = write_report(df, table_version_path(report_root, name, run_id))
     finally:
         for df in shared:
             df.unpersist()
-    counts = commit_run(spark, report_root, run_id, list(reports))
-    return counts.select(F.col("table_name").alias("report_name"), "rows")
+    out = commit_run(spark, report_root, run_id, counts)
+    return out.select(F.col("table_name").alias("report_name"), "rows")
 
 
 # ------------------------------------------------- partitioned fact write

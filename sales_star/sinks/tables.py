@@ -16,7 +16,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.fill import fill_defaults
@@ -30,29 +30,26 @@ def table_version_path(root: str, table: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/{table}/run={run_id}"
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet at ``path`` (default: replace what is there)."""
-    df.write.mode(mode).parquet(path)
+def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> int:
+    """Write ``df`` as Parquet at ``path`` (default: replace what is there).
 
+    Returns the number of rows written, observed during the write itself,
+    so counting costs no second pass.
+    """
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+    return int(seen.get["rows"])
 
-def write_report(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Null-fill a report (empty text, zero numbers) and write it."""
-    write_table(fill_defaults(df), path, mode)
 
+def write_report(df: DataFrame, path: str, mode: str = "overwrite") -> int:
+    """Null-fill a report (empty text, zero numbers) and write it; returns its rows."""
+    return write_table(fill_defaults(df), path, mode)
 
-def commit_run(spark: SparkSession, root: str, run_id: str, tables: list[str]) -> DataFrame:
-    """Record a finished run with the row count of each of its tables.
 
-    Counts come from the written files (Parquet footers), so the record
-    states what readers will see.
-    """
-    counts = None
-    for name in tables:
-        one = spark.read.parquet(table_version_path(root, name, run_id)).agg(
-            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows")
-        )
-        counts = one if counts is None else counts.unionByName(one)
-    counts.coalesce(1).write.mode("errorifexists").parquet(f"{root.rstrip('/')}/_commits/run={run_id}")
+def commit_run(spark: SparkSession, root: str, run_id: str, counts: dict[str, int]) -> DataFrame:
+    """Record a finished run with the row count of each of its tables."""
+    rows = spark.createDataFrame(list(counts.items()), "table_name string, rows bigint")
+    rows.coalesce(1).write.mode("errorifexists").parquet(f"{root.rstrip('/')}/_commits/run={run_id}")
     return spark.read.parquet(f"{root.rstrip('/')}/_commits/run={run_id}")
 
 
