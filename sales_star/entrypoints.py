@@ -16,8 +16,8 @@ from .plans import star as S
 from .sources.tables import read_layout, read_wide
 
 
-def _star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return S.build_star(read_wide(spark, folder))
+def _star(spark: SparkSession, folder: str, lookups: tuple[str, ...] = ("store", "supplier")) -> dict[str, DataFrame]:
+    return S.build_star(read_wide(spark, folder), lookups)
 
 
 # ---------------------------------------------------------------- star
@@ -52,7 +52,7 @@ def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def _report(name: str):
     def run(spark: SparkSession, folder: str) -> DataFrame:
-        return R.report(_star(spark, folder), name)
+        return R.report(_star(spark, folder, R.lookups_for(name)), name)
 
     run.__name__ = name
     run.__doc__ = f"The {name} report over the star built from the folder's wide table."
@@ -122,47 +122,47 @@ def wide_limit_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return A.store_monthly_revenue(_star(spark, folder))
+    return A.store_monthly_revenue(_star(spark, folder, ("store",)))
 
 
 def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return A.category_monthly_revenue(_star(spark, folder))
+    return A.category_monthly_revenue(_star(spark, folder, ()))
 
 
 def monthly_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return A.monthly_distinct_counts(_star(spark, folder))
+    return A.monthly_distinct_counts(_star(spark, folder, ("store",)))
 
 
 def approx_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return A.approx_customers_by_month(_star(spark, folder))
+    return A.approx_customers_by_month(_star(spark, folder, ()))
 
 
 def approx_sale_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return A.approx_sale_amount_quantiles(_star(spark, folder))
+    return A.approx_sale_amount_quantiles(_star(spark, folder, ()))
 
 
 def heavy_products(spark: SparkSession, folder: str) -> DataFrame:
-    return A.heavy_products(_star(spark, folder))
+    return A.heavy_products(_star(spark, folder, ()))
 
 
 def stores_top5_per_country(spark: SparkSession, folder: str) -> DataFrame:
-    return A.stores_top5_per_country(_star(spark, folder))
+    return A.stores_top5_per_country(_star(spark, folder, ("store",)))
 
 
 def customer_purchase_span(spark: SparkSession, folder: str) -> DataFrame:
-    return A.customer_purchase_span(_star(spark, folder))
+    return A.customer_purchase_span(_star(spark, folder, ()))
 
 
 def rating_sales_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    return A.rating_sales_correlation(_star(spark, folder))
+    return A.rating_sales_correlation(_star(spark, folder, ()))
 
 
 def rating_best_worst(spark: SparkSession, folder: str) -> DataFrame:
-    return A.rating_best_worst(_star(spark, folder))
+    return A.rating_best_worst(_star(spark, folder, ()))
 
 
 def quarter_change(spark: SparkSession, folder: str) -> DataFrame:
-    return A.quarter_change(_star(spark, folder))
+    return A.quarter_change(_star(spark, folder, ()))
 
 
 def filled_product_dimension(spark: SparkSession, folder: str) -> DataFrame:

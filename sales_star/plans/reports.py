@@ -295,6 +295,21 @@ REPORTS: dict[str, tuple] = {
 }
 
 
+# Surrogate lookups each mart aggregate reads from the fact.
+LOOKUPS: dict = {
+    product_sales: (),
+    customer_sales: (),
+    monthly_sales: (),
+    store_sales: ("store",),
+    supplier_sales: ("supplier",),
+}
+
+
+def lookups_for(name: str) -> tuple[str, ...]:
+    """The fact's surrogate lookups report ``name`` needs."""
+    return LOOKUPS[REPORTS[name][0]]
+
+
 def report(star: dict[str, DataFrame], name: str) -> DataFrame:
     """One report as an independent plan over the star tables."""
     shared, build = REPORTS[name]

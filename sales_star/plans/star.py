@@ -117,20 +117,60 @@ def fact_sales(wide: DataFrame, store: DataFrame, supplier: DataFrame) -> DataFr
     return fact_with_natural_keys(wide, store, supplier).select(*FACT_COLUMNS)
 
 
-def build_star(wide: DataFrame) -> dict[str, DataFrame]:
-    """All six star tables as lazy plans over one wide table."""
+def build_star(wide: DataFrame, lookups: tuple[str, ...] = ("store", "supplier")) -> dict[str, DataFrame]:
+    """All six star tables as lazy plans over one wide table.
+
+    ``lookups`` names the surrogate keys the fact must carry.  A consumer
+    that never reads ``store_id`` or ``supplier_id`` (the product, customer
+    and calendar marts) leaves them out: the optimiser cannot drop a left
+    join by itself, since it does not know the lookup key is unique, so an
+    unneeded lookup would cost a scan, an aggregation and a join.  Left-out
+    ids are null.
+    """
     store = dim_store(wide)
     supplier = dim_supplier(wide)
+    if set(lookups) >= {"store", "supplier"}:
+        fact = fact_sales(wide, store, supplier)
+    else:
+        fact = fact_with_lookups(wide, store if "store" in lookups else None, supplier if "supplier" in lookups else None)
     return {
         "dim_customer": dim_customer(wide),
         "dim_seller": dim_seller(wide),
         "dim_product": dim_product(wide),
         "dim_store": store,
         "dim_supplier": supplier,
-        "fact_sales": fact_sales(wide, store, supplier),
+        "fact_sales": fact,
     }
 
 
+def fact_with_lookups(wide: DataFrame, store: DataFrame | None, supplier: DataFrame | None) -> DataFrame:
+    """The fact with only the given surrogate lookups joined; the others are null."""
+    out = wide
+    if store is not None:
+        st = _lookup(store, "store", "_s_")
+        out = out.join(st, (out.store_name == st._s_store_name) & (out.store_city == st._s_store_city), "left")
+    else:
+        out = out.withColumn("store_id", F.lit(None).cast("bigint"))
+    if supplier is not None:
+        su = _lookup(supplier, "supplier", "_u_")
+        out = out.join(
+            su, (out.supplier_name == su._u_supplier_name) & (out.supplier_email == su._u_supplier_email), "left"
+        )
+    else:
+        out = out.withColumn("supplier_id", F.lit(None).cast("bigint"))
+    return out.select(
+        F.col("id").cast("bigint").alias("sale_id"),
+        F.col("sale_customer_id").alias("customer_id"),
+        F.col("sale_seller_id").alias("seller_id"),
+        F.col("sale_product_id").alias("product_id"),
+        "store_id",
+        "supplier_id",
+        "sale_quantity",
+        "sale_total_price",
+        parse_sale_date("sale_date").alias("sale_date"),
+    )
+
+
 def _earliest_sql(table: str, key_sql: str, partition: str, cols: list[str]) -> str:
     return (
         f"{table} AS (SELECT {key_sql}, {', '.join(cols)} FROM mock_data "
