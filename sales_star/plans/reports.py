@@ -143,7 +143,7 @@ def products_revenue_by_category(ps: DataFrame) -> DataFrame:
         F.sum("total_quantity_sold").alias("category_quantity"),
         F.count("product_id").alias("num_products"),
     )
-    return fill_defaults(out.orderBy(F.col("category_revenue").desc_nulls_last(), "product_category"))
+    return fill_defaults(out)
 
 
 def products_avg_rating(ps: DataFrame) -> DataFrame:
@@ -151,7 +151,7 @@ def products_avg_rating(ps: DataFrame) -> DataFrame:
         "product_id", "product_name", "product_category", "product_rating",
         "product_reviews", "total_quantity_sold", "total_revenue",
     )
-    return fill_defaults(out.orderBy(F.col("product_rating").desc_nulls_last(), "product_id"))
+    return fill_defaults(out)
 
 
 def customers_top10(cs: DataFrame) -> DataFrame:
@@ -169,7 +169,7 @@ def customers_by_country(cs: DataFrame) -> DataFrame:
         F.sum("total_spent").alias("country_total_spent"),
         avg_half_up(F.col("avg_check"), 2, "decimal(14,2)").alias("country_avg_check"),
     )
-    return fill_defaults(out.orderBy(F.col("country_total_spent").desc_nulls_last(), "customer_country"))
+    return fill_defaults(out)
 
 
 def customers_avg_check(cs: DataFrame) -> DataFrame:
@@ -177,12 +177,12 @@ def customers_avg_check(cs: DataFrame) -> DataFrame:
         "customer_id", "customer_first_name", "customer_last_name",
         "avg_check", "num_purchases", "total_spent",
     )
-    return fill_defaults(out.orderBy(F.col("avg_check").desc_nulls_last(), "customer_id"))
+    return fill_defaults(out)
 
 
 def time_monthly(ms: DataFrame) -> DataFrame:
     out = ms.select("year", "month", "total_revenue", "num_orders", "total_items_sold")
-    return fill_defaults(out.orderBy("year", "month"))
+    return fill_defaults(out)
 
 
 def time_quarterly(ms: DataFrame) -> DataFrame:
@@ -191,7 +191,7 @@ def time_quarterly(ms: DataFrame) -> DataFrame:
         F.sum("num_orders").alias("num_orders"),
         F.sum("total_items_sold").alias("total_items_sold"),
     )
-    return fill_defaults(out.orderBy("year", "quarter"))
+    return fill_defaults(out)
 
 
 def time_avg_order(ms: DataFrame) -> DataFrame:
@@ -201,7 +201,7 @@ def time_avg_order(ms: DataFrame) -> DataFrame:
         mean_half_up(F.col("total_revenue"), F.col("priced_orders"), 2, "decimal(13,2)").alias("avg_order_size"),
         mean_half_up(F.col("total_items_sold"), F.col("counted_orders"), 2, "double").alias("avg_items_per_order"),
     )
-    return fill_defaults(out.orderBy("year", "month"))
+    return fill_defaults(out)
 
 
 def stores_top5(ss: DataFrame) -> DataFrame:
@@ -219,14 +219,12 @@ def stores_by_location(ss: DataFrame) -> DataFrame:
         F.sum("total_revenue").alias("location_revenue"),
         avg_half_up(F.col("avg_check"), 2, "decimal(14,2)").alias("location_avg_check"),
     )
-    return fill_defaults(
-        out.orderBy(F.col("location_revenue").desc_nulls_last(), "store_country", "store_city")
-    )
+    return fill_defaults(out)
 
 
 def stores_avg_check(ss: DataFrame) -> DataFrame:
     out = ss.select("store_id", "store_name", "store_city", "avg_check", "total_revenue", "num_sales")
-    return fill_defaults(out.orderBy(F.col("avg_check").desc_nulls_last(), "store_id"))
+    return fill_defaults(out)
 
 
 def suppliers_top5(us: DataFrame) -> DataFrame:
@@ -239,7 +237,7 @@ def suppliers_top5(us: DataFrame) -> DataFrame:
 
 def suppliers_avg_price(us: DataFrame) -> DataFrame:
     out = us.select("supplier_id", "supplier_name", "avg_product_price", "num_sales", "total_revenue")
-    return fill_defaults(out.orderBy(F.col("avg_product_price").desc_nulls_last(), "supplier_id"))
+    return fill_defaults(out)
 
 
 def suppliers_by_country(us: DataFrame) -> DataFrame:
@@ -248,7 +246,7 @@ def suppliers_by_country(us: DataFrame) -> DataFrame:
         F.sum("total_revenue").alias("country_revenue"),
         avg_half_up(F.col("avg_product_price"), 2, "decimal(12,2)").alias("country_avg_price"),
     )
-    return fill_defaults(out.orderBy(F.col("country_revenue").desc_nulls_last(), "supplier_country"))
+    return fill_defaults(out)
 
 
 def quality_rating(ps: DataFrame) -> DataFrame:
@@ -256,12 +254,12 @@ def quality_rating(ps: DataFrame) -> DataFrame:
         "product_id", "product_name", "product_category", "product_brand",
         "product_rating", "total_revenue",
     )
-    return fill_defaults(out.orderBy(F.col("product_rating").desc_nulls_last(), "product_id"))
+    return fill_defaults(out)
 
 
 def quality_rating_vs_sales(ps: DataFrame) -> DataFrame:
     out = ps.select("product_id", "product_name", "product_rating", "total_quantity_sold", "total_revenue")
-    return fill_defaults(out.orderBy(F.col("total_quantity_sold").desc_nulls_last(), "product_id"))
+    return fill_defaults(out)
 
 
 def quality_most_reviews(ps: DataFrame) -> DataFrame:
@@ -269,7 +267,7 @@ def quality_most_reviews(ps: DataFrame) -> DataFrame:
         "product_id", "product_name", "product_category", "product_reviews",
         "product_rating", "total_revenue",
     )
-    return fill_defaults(out.orderBy(F.col("product_reviews").desc_nulls_last(), "product_id"))
+    return fill_defaults(out)
 
 
 # Report name -> (shared aggregate, builder).
@@ -310,15 +308,49 @@ def lookups_for(name: str) -> tuple[str, ...]:
     return LOOKUPS[REPORTS[name][0]]
 
 
+# Display order of each report: measure descending (nulls last) or by period,
+# with the key as tie-break.  Top-k reports are already cut in this order.
+DISPLAY_ORDER: dict[str, list[tuple[str, bool]]] = {
+    "report_products_top10": [("total_quantity_sold", True), ("product_id", False)],
+    "report_products_revenue_by_category": [("category_revenue", True), ("product_category", False)],
+    "report_products_avg_rating": [("product_rating", True), ("product_id", False)],
+    "report_customers_top10": [("total_spent", True), ("customer_id", False)],
+    "report_customers_by_country": [("country_total_spent", True), ("customer_country", False)],
+    "report_customers_avg_check": [("avg_check", True), ("customer_id", False)],
+    "report_time_monthly": [("year", False), ("month", False)],
+    "report_time_quarterly": [("year", False), ("quarter", False)],
+    "report_time_avg_order": [("year", False), ("month", False)],
+    "report_stores_top5": [("total_revenue", True), ("store_id", False)],
+    "report_stores_by_location": [("location_revenue", True), ("store_country", False), ("store_city", False)],
+    "report_stores_avg_check": [("avg_check", True), ("store_id", False)],
+    "report_suppliers_top5": [("total_revenue", True), ("supplier_id", False)],
+    "report_suppliers_avg_price": [("avg_product_price", True), ("supplier_id", False)],
+    "report_suppliers_by_country": [("country_revenue", True), ("supplier_country", False)],
+    "report_quality_rating": [("product_rating", True), ("product_id", False)],
+    "report_quality_rating_vs_sales": [("total_quantity_sold", True), ("product_id", False)],
+    "report_quality_most_reviews": [("product_reviews", True), ("product_id", False)],
+}
+
+
+def in_display_order(df: DataFrame, name: str) -> DataFrame:
+    """``df`` sorted the way report ``name`` is shown."""
+    return df.orderBy(
+        *[F.col(c).desc_nulls_last() if desc else F.col(c).asc() for c, desc in DISPLAY_ORDER[name]]
+    )
+
+
 def report(star: dict[str, DataFrame], name: str) -> DataFrame:
-    """One report as an independent plan over the star tables."""
+    """One report as an independent plan over the star tables, in display order."""
     shared, build = REPORTS[name]
-    return build(shared(star))
+    return in_display_order(build(shared(star)), name)
 
 
 def build_reports(star: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], list[DataFrame]]:
     """All eighteen reports with the five mart aggregates persisted once.
 
+    These are the rows to store; a table keeps no row order, so they are
+    not sorted (``in_display_order`` sorts one for display).
+
     Returns the reports and the persisted aggregates; the caller unpersists
     them after the writes.  The aggregates hold one row per product,
     customer, store, supplier or month, so they are far smaller than the fact.
