@@ -257,6 +257,17 @@ def reports_job(spark: SparkSession, folder: str) -> DataFrame:
     return J.report_build(spark, star_root, fresh_dir(spark, "reports"))
 
 
+def report_sort_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports written with their display rank, read back: per report rows, rank span, order breaks."""
+    from .plans import jobs as J
+    from .session import fresh_dir
+
+    star_root, report_root = fresh_dir(spark, "star"), fresh_dir(spark, "reports")
+    J.star_build(spark, read_wide(spark, folder), star_root)
+    J.report_build(spark, star_root, report_root, ranked=True)
+    return J.display_order_summary(spark, report_root)
+
+
 def fact_sales_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
     """Fact written by sale year and month (twice: the rerun replaces it); rows per month."""
     from .plans import jobs as J

@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 _LOW_BITS = (1 << 33) - 1
 
 
-def consecutive_ids(df: DataFrame, order: list[str], start: Column | int, id_col: str = "id") -> DataFrame:
+def consecutive_ids(
+    df: DataFrame, order: list[str | Column], start: Column | int, id_col: str = "id"
+) -> DataFrame:
     """``df`` with ``id_col`` = start + 1, start + 2, ... following ``order``.
 
-    ``order`` must identify rows uniquely, otherwise ids among equal rows are
-    arbitrary.  ``start`` may be a one-value column expression (for example a
+    ``order`` holds column names (ascending) or sort expressions such as
+    ``F.col("x").desc_nulls_last()``; it must identify rows uniquely,
+    otherwise ids among equal rows are arbitrary.  ``start`` may be a one-value column expression (for example a
     scalar subquery result joined in) or a plain integer.
     """
     numbered = (

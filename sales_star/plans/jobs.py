@@ -84,11 +84,15 @@ def read_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 # ------------------------------------------------------------ report build
 
 
-def report_build(spark: SparkSession, star_root: str, report_root: str) -> DataFrame:
+def report_build(spark: SparkSession, star_root: str, report_root: str, ranked: bool = False) -> DataFrame:
     """Read the committed star, build all 18 reports, fill and write them, commit.
 
     The five mart aggregates are persisted once and shared by their three
     reports each, so the fact is read five times instead of eighteen.
+
+    With ``ranked``, each report also carries ``display_rank`` (1, 2, ... in
+    its display order) and its files hold the rows in that order, so a
+    reader can show it as intended without knowing the report's sort keys.
     """
     star = read_star(spark, star_root)
     reports, shared = R.build_reports(star)
@@ -96,6 +100,8 @@ def report_build(spark: SparkSession, star_root: str, report_root: str) -> DataF
     counts: dict[str, int] = {}
     try:
         for name, df in reports.items():
+            if ranked:
+                df = R.with_display_rank(df, name)
             counts[name] = write_report(df, table_version_path(report_root, name, run_id))
     finally:
         for df in shared:
@@ -104,6 +110,33 @@ def report_build(spark: SparkSession, star_root: str, report_root: str) -> DataF
     return out.select(F.col("table_name").alias("report_name"), "rows")
 
 
+def display_order_summary(spark: SparkSession, report_root: str) -> DataFrame:
+    """Per committed report: its rows, rank span, distinct ranks and order breaks.
+
+    A report stored in display order has ranks 1..rows, all distinct, and no
+    neighbouring ranks out of order.  Each figure is a distributed aggregate
+    or join over the stored report, never a sort in one task.
+    """
+    written = read_committed(spark, report_root, list(R.REPORTS))
+    parts = []
+    for name, df in written.items():
+        ranks = df.agg(
+            F.lit(name).alias("report_name"),
+            F.count(F.lit(1)).alias("rows"),
+            F.min("display_rank").alias("first_rank"),
+            F.max("display_rank").alias("last_rank"),
+            F.count_distinct("display_rank").alias("distinct_ranks"),
+        )
+        breaks = R.display_order_breaks(df, name).agg(
+            F.lit(name).alias("report_name"), F.count(F.lit(1)).alias("order_breaks")
+        )
+        parts.append(ranks.join(breaks, "report_name"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 # ------------------------------------------------- partitioned fact write
 
 
@@ -428,3 +461,13 @@ FACT_MONTH_COUNTS_SQL = S.STAR_CTES_SQL + """
 SELECT CAST(year(sale_date) AS INTEGER) AS year, CAST(month(sale_date) AS INTEGER) AS month, count(*) AS rows
 FROM fact_sales GROUP BY ALL
 """
+
+# Per report, what a stored display order must show: ranks 1..rows, all
+# distinct, no neighbours out of order; as DuckDB SQL over the report counts.
+DISPLAY_ORDER_SUMMARY_SQL = f"""
+SELECT report_name, rows,
+       CASE WHEN rows > 0 THEN CAST(1 AS BIGINT) END AS first_rank,
+       CASE WHEN rows > 0 THEN CAST(rows AS BIGINT) END AS last_rank,
+       rows AS distinct_ranks, CAST(0 AS BIGINT) AS order_breaks
+FROM ({REPORT_COUNTS_SQL})
+"""

@@ -14,10 +14,11 @@ last step, as report stores take no nulls.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.fill import fill_defaults
+from ..operators.ids import consecutive_ids
 from ..functions.rounding import avg_half_up, duckdb_mean_half_up, mean_half_up
 from .star import STAR_CTES_SQL
 
@@ -332,11 +333,55 @@ DISPLAY_ORDER: dict[str, list[tuple[str, bool]]] = {
 }
 
 
+def display_order_columns(name: str) -> list[Column]:
+    """Sort expressions of report ``name``'s display order."""
+    return [F.col(c).desc_nulls_last() if desc else F.col(c).asc() for c, desc in DISPLAY_ORDER[name]]
+
+
 def in_display_order(df: DataFrame, name: str) -> DataFrame:
     """``df`` sorted the way report ``name`` is shown."""
-    return df.orderBy(
-        *[F.col(c).desc_nulls_last() if desc else F.col(c).asc() for c, desc in DISPLAY_ORDER[name]]
-    )
+    return df.orderBy(*display_order_columns(name))
+
+
+def with_display_rank(df: DataFrame, name: str) -> DataFrame:
+    """Report ``name`` with ``display_rank`` = 1, 2, ... in its display order.
+
+    A stored table keeps no row order, so the order travels as data: readers
+    sort by ``display_rank``.  The ranks come from range partitioning, not a
+    single-task window, and each partition is written sorted, so the files
+    themselves also hold the rows in display order.
+    """
+    return consecutive_ids(df, display_order_columns(name), 0, "display_rank")
+
+
+def _precedes(a: str, b: str, name: str) -> Column:
+    """Whether row ``a`` strictly comes before row ``b`` in ``name``'s display order.
+
+    Columns of the two rows carry the prefixes ``a`` and ``b``; ascending
+    columns put nulls first, descending ones put nulls last, as the sort does.
+    """
+    before = F.lit(False)
+    for c, desc in reversed(DISPLAY_ORDER[name]):
+        x, y = F.col(f"{a}{c}"), F.col(f"{b}{c}")
+        if desc:
+            strictly = (x.isNotNull() & y.isNull()) | F.coalesce(x > y, F.lit(False))
+        else:
+            strictly = (x.isNull() & y.isNotNull()) | F.coalesce(x < y, F.lit(False))
+        before = strictly | (x.eqNullSafe(y) & before)
+    return before
+
+
+def display_order_breaks(ranked: DataFrame, name: str) -> DataFrame:
+    """Neighbouring ranks (r, r + 1) whose rows are not in display order.
+
+    Each row is joined with the row ranked just after it, an equi-join on
+    the rank that shuffles like any other join, so the check needs no
+    single task.  An empty result means the stored order is right.
+    """
+    cols = [c for c, _ in DISPLAY_ORDER[name]]
+    prev = ranked.select(F.col("display_rank").alias("rank"), *[F.col(c).alias(f"p_{c}") for c in cols])
+    nxt = ranked.select((F.col("display_rank") - 1).alias("rank"), *[F.col(c).alias(f"n_{c}") for c in cols])
+    return prev.join(nxt, "rank").where(~_precedes("p_", "n_", name))
 
 
 def report(star: dict[str, DataFrame], name: str) -> DataFrame:

@@ -65,6 +65,34 @@ def test_report_build_counts(spark, folder):
     assert monthly.where(F.col("year").isNull()).count() == 0
 
 
+def test_ranked_reports_keep_display_order(spark, folder):
+    star_root, report_root = fresh_dir(spark, "star"), fresh_dir(spark, "reports")
+    J.star_build(spark, read_wide(spark, folder), star_root)
+    J.report_build(spark, star_root, report_root, ranked=True)
+    summary = J.display_order_summary(spark, report_root)
+    assert_same_rows(summary, duck_for(folder), J.DISPLAY_ORDER_SUMMARY_SQL)
+    written = read_committed(spark, report_root, list(R.REPORTS))
+    star = J.read_star(spark, star_root)
+    for name in ("report_customers_avg_check", "report_stores_by_location", "report_time_monthly"):
+        stored = written[name].orderBy("display_rank").drop("display_rank").collect()
+        expected = R.report(star, name).collect()
+        assert stored == expected, name
+
+
+def test_order_breaks_find_swapped_neighbours(spark):
+    # Rows made up for the test: ranks 2 and 3 are swapped, and a null
+    # measure sorts last.
+    rows = [(1, "a", 9.0), (2, "c", 5.0), (3, "b", 7.0), (4, "d", None)]
+    df = spark.createDataFrame(rows, "display_rank long, product_id string, product_rating double")
+    breaks = R.display_order_breaks(df, "report_products_avg_rating").collect()
+    assert [(r["rank"], r.p_product_id, r.n_product_id) for r in breaks] == [(2, "c", "b")]
+    fixed = df.withColumn(
+        "display_rank",
+        F.when(F.col("display_rank") == 2, 3).when(F.col("display_rank") == 3, 2).otherwise(F.col("display_rank")),
+    )
+    assert R.display_order_breaks(fixed, "report_products_avg_rating").count() == 0
+
+
 def test_fact_by_month_rerun_replaces(spark, folder):
     path = fresh_dir(spark, "fact")
     fact = S.build_star(read_wide(spark, folder))["fact_sales"]
