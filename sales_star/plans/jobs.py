@@ -11,6 +11,7 @@ its own folder, so nothing is counted twice and nothing is lost.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,10 +57,15 @@ def build_star_tables(
         "dim_store": S.dim_store,
         "dim_supplier": S.dim_supplier,
     }
-    counts: dict[str, int] = {}
-    for name, build in builders.items():
-        if name in wanted:
-            counts[name] = write_table(build(wide), table_version_path(root, name, run_id))
+    todo = [name for name in builders if name in wanted]
+
+    def write_dimension(name: str) -> int:
+        return write_table(builders[name](wide), table_version_path(root, name, run_id))
+
+    # The dimensions are independent jobs; submitted together they share the
+    # task slots instead of queueing behind each other.
+    with ThreadPoolExecutor(max_workers=max(len(todo), 1)) as pool:
+        counts: dict[str, int] = dict(zip(todo, pool.map(write_dimension, todo)))
     if "fact_sales" in wanted:
         store = spark.read.parquet(table_version_path(root, "dim_store", run_id))
         supplier = spark.read.parquet(table_version_path(root, "dim_supplier", run_id))
@@ -88,7 +94,11 @@ def report_build(spark: SparkSession, star_root: str, report_root: str, ranked:
     """Read the committed star, build all 18 reports, fill and write them, commit.
 
     The five mart aggregates are persisted once and shared by their three
-    reports each, so the fact is read five times instead of eighteen.
+    reports each, so the fact is read five times instead of eighteen.  The
+    marts are written concurrently, one Spark job stream per mart: a report
+    is small, so one at a time would leave most task slots idle.  Inside a
+    mart the reports go one after another, so the first fills the shared
+    aggregate's cache and the other two read it.
 
     With ``ranked``, each report also carries ``display_rank`` (1, 2, ... in
     its display order) and its files hold the rows in that order, so a
@@ -97,15 +107,26 @@ def report_build(spark: SparkSession, star_root: str, report_root: str, ranked:
     star = read_star(spark, star_root)
     reports, shared = R.build_reports(star)
     run_id = new_run_id()
+
+    def write_mart(names: list[str]) -> dict[str, int]:
+        written = {}
+        for name in names:
+            df = R.with_display_rank(reports[name], name) if ranked else reports[name]
+            written[name] = write_report(df, table_version_path(report_root, name, run_id))
+        return written
+
+    marts: dict = {}
+    for name, (fn, _) in R.REPORTS.items():
+        marts.setdefault(fn, []).append(name)
     counts: dict[str, int] = {}
     try:
-        for name, df in reports.items():
-            if ranked:
-                df = R.with_display_rank(df, name)
-            counts[name] = write_report(df, table_version_path(report_root, name, run_id))
+        with ThreadPoolExecutor(max_workers=len(marts)) as pool:
+            for written in pool.map(write_mart, marts.values()):
+                counts.update(written)
     finally:
         for df in shared:
             df.unpersist()
+    counts = {name: counts[name] for name in R.REPORTS}
     out = commit_run(spark, report_root, run_id, counts)
     return out.select(F.col("table_name").alias("report_name"), "rows")
 
