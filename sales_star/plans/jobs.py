@@ -25,6 +25,7 @@ from ..sinks.tables import (
     read_committed,
     table_version_path,
     write_report,
+    write_report_jdbc,
     write_table,
 )
 from ..sources import landing as L
@@ -131,6 +132,42 @@ def report_build(spark: SparkSession, star_root: str, report_root: str, ranked:
     return out.select(F.col("table_name").alias("report_name"), "rows")
 
 
+def report_build_jdbc(
+    spark: SparkSession,
+    star_root: str,
+    url: str,
+    properties: dict,
+    create_table_options: str | None = None,
+    ranked: bool = False,
+) -> list[str]:
+    """Build all 18 reports from the committed star and replace them in a relational store.
+
+    Each report becomes the table of its own name.  As in ``report_build``
+    the mart aggregates are shared and the marts are written concurrently.
+    A relational store swaps each table on its own, so readers may briefly
+    see reports of two runs; ``report_build`` is the all-or-nothing path.
+    Returns the names of the tables written.
+    """
+    reports, shared = R.build_reports(read_star(spark, star_root))
+
+    def write_mart(names: list[str]) -> list[str]:
+        for name in names:
+            df = R.with_display_rank(reports[name], name) if ranked else reports[name]
+            write_report_jdbc(df, url, name, properties, create_table_options)
+        return names
+
+    marts: dict = {}
+    for name, (fn, _) in R.REPORTS.items():
+        marts.setdefault(fn, []).append(name)
+    try:
+        with ThreadPoolExecutor(max_workers=len(marts)) as pool:
+            list(pool.map(write_mart, marts.values()))
+    finally:
+        for df in shared:
+            df.unpersist()
+    return list(R.REPORTS)
+
+
 def display_order_summary(spark: SparkSession, report_root: str) -> DataFrame:
     """Per committed report: its rows, rank span, distinct ranks and order breaks.
 

@@ -80,3 +80,18 @@ def committed_counts(spark: SparkSession, root: str) -> DataFrame:
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict, mode: str = "overwrite") -> None:
     """Write ``df`` to a relational table (``overwrite`` drops and recreates it)."""
     df.write.mode(mode).jdbc(url, table, properties=properties)
+
+
+def write_report_jdbc(
+    df: DataFrame, url: str, table: str, properties: dict, create_table_options: str | None = None
+) -> None:
+    """Null-fill a report and replace relational ``table`` with it.
+
+    ``create_table_options`` is appended to the CREATE TABLE statement, for
+    stores that need a table clause (an engine, a sort key); report stores
+    take no nulls, hence the fill.
+    """
+    writer = fill_defaults(df).write.mode("overwrite")
+    if create_table_options:
+        writer = writer.option("createTableOptions", create_table_options)
+    writer.jdbc(url, table, properties=properties)

@@ -79,6 +79,23 @@ def test_ranked_reports_keep_display_order(spark, folder):
         assert stored == expected, name
 
 
+def test_reports_replace_relational_tables(spark, sf0001):
+    import uuid
+
+    url = f"jdbc:derby:memory:r{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    star_root = fresh_dir(spark, "star")
+    J.star_build(spark, read_wide(spark, sf0001), star_root)
+    J.report_build_jdbc(spark, star_root, url, props, ranked=True)
+    names = J.report_build_jdbc(spark, star_root, url, props, ranked=True)
+    assert names == list(R.REPORTS)
+    star = J.read_star(spark, star_root)
+    for name in ("report_stores_top5", "report_time_quarterly"):
+        back = spark.read.jdbc(url, name, properties=props).orderBy("display_rank").drop("display_rank")
+        expected = R.report(star, name)
+        assert [tuple(r) for r in back.collect()] == [tuple(r) for r in expected.collect()], name
+
+
 def test_order_breaks_find_swapped_neighbours(spark):
     # Rows made up for the test: ranks 2 and 3 are swapped, and a null
     # measure sorts last.
