@@ -34,6 +34,20 @@ def test_consecutive_ids_follow_order(spark):
     assert [(r.k, r.n) for r in out] == [(None, 7), ("a", 1), ("a", 3), ("b", 2), ("c", 0)]
 
 
+def test_consecutive_ids_follow_descending_order(spark):
+    # Rows made up for the test: repeated and null measures, unique keys.
+    import random
+
+    rng = random.Random(7)
+    rows = [(f"k{i:03d}", rng.choice([None, 1.5, 2.0, 2.0, 3.25, -1.0])) for i in range(200)]
+    df = spark.createDataFrame(rows, "k string, m double").repartition(5)
+    order = [F.col("m").desc_nulls_last(), F.col("k").asc()]
+    out = consecutive_ids(df, order, 0, "rank").orderBy("rank").collect()
+    expected = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0.0), r[0]))
+    assert [r["rank"] for r in out] == list(range(1, 201))
+    assert [(r.k, r.m) for r in out] == expected
+
+
 def test_star_build_commits_consistent_tables(spark, folder):
     root = fresh_dir(spark, "star")
     counts = J.star_build(spark, read_wide(spark, folder), root)
