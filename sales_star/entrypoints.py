@@ -39,6 +39,11 @@ def dim_store(spark: SparkSession, folder: str) -> DataFrame:
     return S.dim_store(read_wide(spark, folder))
 
 
+def dim_store_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every attribute set each store was sold under, with its first and last sale id."""
+    return S.store_history(read_wide(spark, folder))
+
+
 def dim_supplier(spark: SparkSession, folder: str) -> DataFrame:
     return S.dim_supplier(read_wide(spark, folder))
 

@@ -67,6 +67,23 @@ def _lookup(dim: DataFrame, name: str, prefix: str) -> DataFrame:
     )
 
 
+def store_history(wide: DataFrame) -> DataFrame:
+    """Each attribute set a store (exact name and city, nulls included) was sold under.
+
+    One row per store and distinct (location, state, country, phone, email),
+    with the first and last sale id that carried it and its number of sales.
+    The dimension keeps only the earliest set; this shows every later change.
+    A plain grouping with min/max/count, so it combines partially on each
+    task and a hot store shuffles one row per attribute set and task.
+    """
+    spec = DIMENSIONS["store"]
+    return wide.groupBy(*spec["wide_key"], *spec["attributes"]).agg(
+        F.min("id").alias("first_sale_id"),
+        F.max("id").alias("last_sale_id"),
+        F.count(F.lit(1)).alias("sales"),
+    )
+
+
 def fact_with_natural_keys(wide: DataFrame, store: DataFrame, supplier: DataFrame) -> DataFrame:
     """The fact rows, still carrying each sale's store and supplier natural key.
 
@@ -207,3 +224,10 @@ DIM_PRODUCT_SQL = STAR_CTES_SQL + "SELECT * FROM dim_product"
 DIM_STORE_SQL = STAR_CTES_SQL + "SELECT * FROM dim_store"
 DIM_SUPPLIER_SQL = STAR_CTES_SQL + "SELECT * FROM dim_supplier"
 FACT_SALES_SQL = STAR_CTES_SQL + "SELECT * FROM fact_sales"
+
+# Every attribute set per exact store key with its first and last sale id, as DuckDB SQL.
+STORE_HISTORY_SQL = """
+SELECT store_name, store_city, store_location, store_state, store_country, store_phone, store_email,
+       min(id) AS first_sale_id, max(id) AS last_sale_id, count(*) AS sales
+FROM mock_data GROUP BY ALL
+"""

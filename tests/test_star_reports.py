@@ -21,6 +21,7 @@ STAR_SQL = {
 }
 
 
+
 def report_sql(name: str) -> str:
     return getattr(R, name.upper() + "_SQL")
 
@@ -40,3 +41,8 @@ def test_star_table(spark, folder, table):
 def test_report(spark, folder, name):
     star = S.build_star(read_wide(spark, folder))
     assert_same_rows(R.report(star, name), duck_for(folder), report_sql(name))
+
+
+def test_store_history(spark, folder):
+    history = S.store_history(read_wide(spark, folder))
+    assert_same_rows(history, duck_for(folder), S.STORE_HISTORY_SQL)
