@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from sales_star.llm.text import Words, blocks, hash_words, split_words
 
@@ -152,7 +153,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 8_000)
     every document is scored.  Null and empty texts are scored by their (empty)
     statistics.  Without any label, every score is 0.5.
 
-    Returns doc_id, text and quality; other columns are ignored.
+    Other columns come back unchanged, but for one already named ``quality``.
     """
     spark = docs.sparkSession
     chosen = (
@@ -162,6 +163,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 8_000)
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(sample_rows)
     )
+    docs = docs.drop("quality")
+    names = [*docs.columns, "quality"]
     texts = docs.select("doc_id", "text")
     # The hinted side has at most sample_rows rows of two numbers.
     model = spark.sparkContext.broadcast(fit_quality(texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])))
@@ -170,6 +173,6 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 8_000)
         fitted = model.value
         for batch in blocks(batches):
             found = fitted.probabilities(features(batch.column("text"), fitted.bits)) if fitted else np.full(len(batch), 0.5)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], names=["doc_id", "text", "quality"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], names=names)
 
-    return texts.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(score, "doc_id long, text string, quality double")
+    return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField("quality", DoubleType())]))

@@ -10,12 +10,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sales_star.llm.decontamination import find_contamination
+from sales_star.llm.edited_counts import count_after_edits
+from sales_star.llm.language_model import score_texts
 from sales_star.llm.near_vectors import nearest_vectors
 from sales_star.llm.packing import pack_documents
 from sales_star.llm.quality_model import score_quality
 from sales_star.llm.repeated_passages import remove_repeated_passages
 from sales_star.llm.secret_scan import scan_secrets
 from sales_star.llm.simhash import near_duplicates
+from sales_star.llm.url_filter import Rule, judge_urls
+
+URL_RULES = [
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,7 +57,7 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in each document: counts by pattern, all spans, and a digest of the patterns' spans."""
-    found = scan_secrets(_table(spark, folder, "documents"))
+    found = scan_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     of = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
     return found.select(
@@ -61,7 +73,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of each document by a model that saw no label of the held-out fifth."""
     labels = _table(spark, folder, "labels").where(fold("doc_id", 5) != 0).select("doc_id", F.col("quality").alias("label"))
-    scored = score_quality(_table(spark, folder, "documents"), labels)
+    scored = score_quality(_table(spark, folder, "documents").select("doc_id", "text"), labels)
     return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), F.col("quality").alias("score"), (F.col("quality") >= 0.3).cast("int").alias("predicted"))
 
 
@@ -69,3 +81,25 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of each document."""
     found = near_duplicates(_table(spark, folder, "documents"), shingle=3, limit=2)
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def text_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of each document under a model that did not see the held-out tenth."""
+    docs = _table(spark, folder, "documents")
+    scored = score_texts(docs, fold("doc_id", 10) != 0)
+    return scored.select("doc_id", (fold("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of benchmark items."""
+    return find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def masked_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document before and after personal data are masked."""
+    return count_after_edits(_table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block each page's address."""
+    return judge_urls(_table(spark, folder, "pages"), URL_RULES)

@@ -19,6 +19,7 @@ from functools import lru_cache
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from sales_star.llm.text import blocks
 
@@ -69,17 +70,20 @@ def random_spans(text: str, vocabulary: tiktoken.Encoding, ratio: float) -> list
 def scan_secrets(docs: DataFrame, vocabulary: str | None = None, ratio: float = 2.0, placeholder: str = "[secret]") -> DataFrame:
     """Spans of credentials in each text, and the text without them.
 
-    Returns doc_id, spans (start, kind, end; code points, end exclusive; ordered by
+    Returns ``docs`` with spans (start, kind, end; code points, end exclusive; ordered by
     start, then kind as in ``KINDS``) and clean_text, where each run of overlapping
     spans is replaced by ``placeholder``.  A string that the patterns found is not
     listed again as random.  A null text has no spans and stays null; each row is
-    scanned by itself, so repeated rows and null ids come back as they are.
+    scanned by itself, so repeated rows and null ids come back as they are, with all
+    other columns but those already named ``spans`` or ``clean_text``.
 
     ``vocabulary`` is a file of byte-pair ranks; without it, ``byte_bpe_50k.tiktoken``
     in the folder that TOKENIZER_DIR names.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     kinds = pa.array(KINDS)
+    docs = docs.drop("spans", "clean_text")
+    names = [*docs.columns, "spans", "clean_text"]
     span = pa.struct([("start", pa.int64()), ("kind", pa.string()), ("end", pa.int64())])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,10 +95,10 @@ def scan_secrets(docs: DataFrame, vocabulary: str | None = None, ratio: float =
                 found = sorted(found + [s for s in random_spans(text or "", encoding, ratio) if not any(a < s[2] and s[0] < b for a, _, b in found)])
                 spans.append([{"start": a, "kind": kinds[kind].as_py(), "end": b} for a, kind, b in found])
                 clean.append(_replaced(text, found, placeholder) if found else text)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, pa.list_(span)), pa.array(clean, pa.string())], names=["doc_id", "spans", "clean_text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(spans, pa.list_(span)), pa.array(clean, pa.string())], names=names)
 
-    schema = "doc_id long, spans array<struct<start: long, kind: string, end: long>>, clean_text string"
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(scan, schema)
+    added = StructType.fromDDL("spans array<struct<start: long, kind: string, end: long>>, clean_text string")
+    return docs.mapInArrow(scan, StructType([*docs.schema.fields, *added.fields]))
 
 
 def _replaced(text: str, spans: list[tuple[int, int, int]], placeholder: str) -> str:
