@@ -7,7 +7,7 @@ lost executor costs no earlier stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sales_star.llm.decontamination import find_contamination
@@ -30,9 +30,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Documents without an id are dropped only for an equal text without an id.
     """
     copies = near_duplicates(docs, shingle=3, limit=2).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
-    return kept.select("*", F.row_number().over(same).alias("_copy")).where(F.col("_copy") == 1).select(docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text"))
+    return kept.dropDuplicates(["doc_id", "_text"]).select(docs.columns)
 
 
 def unseen_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

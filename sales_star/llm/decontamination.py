@@ -11,26 +11,36 @@ Everything is DataFrame functions, so it runs inside Spark's own operators.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Positions in a window that count; the others are ignored.
 MASKS = ((0, 1, 3, 4, 5, 6), (0, 1, 4, 6, 7, 8))
 _SPAN = 1 + max(mask[-1] for mask in MASKS)
+#: Runs of ASCII and Latin-1 signs, general punctuation, and CJK and full-width signs.
+_BETWEEN = r"[\x00-/:-`{-\u00a9\u00ab-\u00b4\u00b6-\u00b9\u00bb-\u00bf\u2000-\u206f\u3000-\u303f\uff00-\uff0f]+"
 
 
 def _words(text: str) -> Column:
-    """Hash of each word of a text: letters and digits, in lower case."""
-    return F.transform(F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), ""), lambda w: F.xxhash64(w))
+    """Hash of each word of a text, in lower case and without punctuation."""
+    return F.transform(F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), _BETWEEN), ""), lambda w: F.xxhash64(w))
 
 
 def _seeds(texts: DataFrame) -> DataFrame:
     """A row per window and mask: ``seed`` and the window's first word ``at``, beside the text's columns."""
-    windows = texts.where(F.size("words") >= _SPAN).select("*", F.explode(F.sequence(F.lit(0), F.size("words") - _SPAN)).alias("at"))
+    starts = F.when(F.size("words") >= _SPAN, F.sequence(F.lit(0), F.size("words") - _SPAN))
+    windows = texts.select("*", F.explode(starts).alias("at"))
     seeds = [F.xxhash64(F.lit(i), *[F.get("words", F.col("at") + offset) for offset in mask]) for i, mask in enumerate(MASKS)]
     return windows.select("*", F.explode(F.array(*seeds)).alias("seed"))
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is read."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, run: int = 13, similarity: float = 0.8, block_seeds: int = 1_000_000) -> DataFrame:
     """Pairs of a document and a benchmark item it holds a passage of.
 
@@ -45,23 +55,27 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, run: int = 13, sim
     Benchmark seeds are broadcast in blocks of at most about ``block_seeds``, so a larger
     benchmark takes more passes, not more memory.
     """
-    items = benchmark.select("item_id", _words("text").alias("words")).distinct()
-    sizes = items.select(F.sum(F.greatest(F.size("words") - _SPAN + 1, F.lit(0)) * len(MASKS))).first()[0] or 0
-    blocks = max(1, -(-sizes // block_seeds))
-    known = _seeds(items).select("item_id", F.col("words").alias("item"), F.col("at").alias("item_at"), "seed")
+    items = benchmark.select("item_id", _words("text").alias("item")).distinct().withColumn("key", F.xxhash64("item"))
+    known = _seeds(items.select("key", F.col("item").alias("words")).distinct()).select("key", F.size("words").alias("n_item"), F.col("at").alias("item_at"), "seed")
+    blocks = max(1, -(-known.count() // block_seeds))
     texts = _seeds(docs.select("doc_id", _words("text").alias("words")))
 
-    shift = F.col("at") - F.col("item_at")
-    laid = F.transform(F.sequence(F.lit(0), F.size("item") - 1), lambda i: F.coalesce(F.get("item", i) == F.get("words", i + F.col("first_word")), F.lit(False)))
-    hits = None
+    first = F.col("at") - F.col("item_at")
+    # The part of the text that the item lies over; it is shorter where the text ends or begins within.
+    covered = F.slice("words", F.greatest(first, F.lit(0)) + 1, F.col("n_item") + F.least(first, F.lit(0)))
+    found = None
     for block in range(blocks):
         part = known.where(F.pmod(F.col("seed"), F.lit(blocks)) == block) if blocks > 1 else known
-        found = texts.join(F.broadcast(part), "seed").select("doc_id", "item_id", shift.alias("first_word"), "item", "words")
-        found = found.select("doc_id", "item_id", "first_word", laid.alias("equal"))
-        hits = found if hits is None else hits.unionByName(found)
-
-    length = F.least(F.lit(run), F.size("equal"))
-    agreeing = lambda i: F.size(F.filter(F.slice("equal", i, length), lambda x: x))
-    close = F.exists(F.sequence(F.lit(1), F.size("equal") - length + 1), lambda i: agreeing(i) >= F.ceil(length * similarity))
-    best = F.max(F.struct(F.size(F.filter("equal", lambda x: x)).alias("n_equal"), F.size("equal").alias("n_item"), "first_word")).alias("best")
-    return hits.distinct().where(close).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
+        hits = texts.join(F.broadcast(part), "seed").select("doc_id", "key", first.alias("first_word"), covered.alias("covered"))
+        found = hits if found is None else found.unionByName(hits)
+    # Many seeds of a passage hit at the same place, which is verified once.
+    places = found.groupBy("doc_id", "key", "first_word", F.xxhash64("covered")).agg(F.max("covered").alias("covered")).join(items, "key")
+
+    here = F.least("first_word", F.lit(0))
+    equal = F.transform("item", lambda word, i: F.coalesce(word == F.get("covered", i + here), F.lit(False)))
+    length = F.least(F.lit(run), F.size("item"))
+    agreeing = lambda flags: F.size(F.filter(flags, lambda x: x))
+    close = lambda flags: F.exists(F.sequence(F.lit(1), F.size("item") - length + 1), lambda i: agreeing(F.slice(flags, i, length)) >= F.ceil(length * similarity))
+    judged = places.select("doc_id", "item_id", "first_word", F.size("item").alias("n_item"), _with(equal, lambda flags: F.when(close(flags), agreeing(flags))).alias("n_equal"))
+    best = F.max(F.struct("n_equal", "n_item", "first_word")).alias("best")
+    return judged.groupBy("doc_id", "item_id").agg(best).where("best.n_equal is not null").select("doc_id", "item_id", "best.*")

@@ -82,20 +82,23 @@ class LogBilinearModel:
         return seen
 
     def predicted(self, before: np.ndarray) -> np.ndarray:
-        return sum((self.context * weight)[row] for row, weight in zip(before, self.position))
+        total = self.context[before[0]] * self.position[0]
+        for row, weight in zip(before[1:], self.position[1:]):
+            total += self.context[row] * weight
+        return total
 
-    def log_probabilities(self, classes: np.ndarray, text: np.ndarray, step: int = 8192) -> np.ndarray:
+    def log_probabilities(self, classes: np.ndarray, text: np.ndarray, step: int = 1024) -> np.ndarray:
         """Natural log-probability of each token's class, normalised over classes."""
         before, out = self.before(classes, text), np.empty(len(classes))
+        weights, ones = np.ascontiguousarray(self.target.T), np.ones(len(self.target), dtype=np.float32)
         for lo in range(0, len(classes), step):
             own = classes[lo : lo + step]
-            scores = self.predicted(before[:, lo : lo + step]) @ self.target.T
+            scores = self.predicted(before[:, lo : lo + step]) @ weights
             scores += self.bias
-            picked = scores[np.arange(len(own)), own].astype(float)
-            top = scores.max(axis=1)
-            scores -= top[:, None]
+            scores -= scores.max(axis=1, keepdims=True)
+            picked = scores[np.arange(len(own)), own]
             np.exp(scores, out=scores)
-            out[lo : lo + step] = picked - top - np.log(scores.sum(axis=1, dtype=float))
+            out[lo : lo + step] = picked - np.log(scores @ ones)
         return out
 
     def learn(self, classes: np.ndarray, text: np.ndarray, draw: np.random.Generator, noise: int = 64, step: int = 1024, rate: float = 0.05) -> None:

@@ -5,7 +5,8 @@ and pieces in one sequence do not attend to each other.  Documents are taken in
 descending length, and each goes to the sequence of lowest cost so far that has
 room for it.  A document that fits nowhere is cut: the open sequence of lowest
 cost takes what it has room for and the rest is placed again by its own length.
-Every sequence of a block but one is therefore full.
+Every sequence is therefore full; what remains of a block goes to a few short ones
+whose lengths are powers of two.
 
 Each task packs its documents in blocks, so nothing is shuffled and memory does
 not grow with the table.
@@ -32,74 +33,73 @@ PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
     "sequence_id long, offset long, cost double"
 )
-#: Plain words whose tokens do not depend on their surroundings, with closing punctuation.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
-_CACHED_WORDS = 600_000
+#: Letters, digits and signs of Latin-1 in lower case, cut as the tokenizer cuts them.
+_PARTS = re.compile(
+    r"[a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff]+|'(?:s|t|re|ve|m|ll|d)|[0-9\xb2\xb3\xb9\xbc-\xbe]"
+    r"|[^\x00-\x20\x7f-\xa0a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff0-9\xb2\xb3\xb9\xbc-\xbe]+"
+)
+#: Control characters but for white space.
+_CONTROL = bytes([*range(9), *range(14, 32), *range(127, 161)])
+_HELD_PARTS = 500_000
+
+
+class PartIds(dict):
+    """Ids of each part of a word as little-endian unsigned 32-bit numbers, looked up on first use."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        #: What stands for each letter beyond ASCII in the vocabulary.
+        self._letters = {n: "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(chr(n))) for n in range(161, 256)}
+
+    def encode(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def __missing__(self, part: str) -> bytes:
+        if len(self) >= _HELD_PARTS:
+            self.clear()
+        ids = [token.id for token in self._model.tokenize(part.translate(self._letters))]
+        packed = self[part] = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
+
+
+def _latin(text: str) -> bool:
+    """Whether a text is Latin-1 without control characters other than white space."""
+    try:
+        raw = text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return len(raw.translate(None, _CONTROL)) == len(raw)
 
 
 class WordTokenizer:
-    """Token ids of whole texts for a vocabulary that splits at white space.
+    """Token ids of whole texts for a vocabulary of lower-case words.
 
-    Such a tokenizer gives a text the ids of its words in turn, so the ids of each
-    word are looked up after their first use.
+    Such a tokenizer gives a text the ids of its parts in turn, so those of each part
+    are kept.  Texts beyond Latin-1 or with control characters or special tokens are
+    encoded word by word or whole.
     """
 
     def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_file(path)
-        self._model = self._tokenizer.model
-        self._bytes = self._tokenizer.pre_tokenizer
-        self._words: dict[str, np.ndarray] = {}
-        self._letters: dict[str, str] = {}
-
-    def _encode(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _letter(self, letter: str) -> str:
-        """The character or characters that stand for a letter in the vocabulary."""
-        return "".join(part for part, _ in self._bytes.pre_tokenize_str(letter))
-
-    def word(self, word: str) -> bytes:
-        """Ids of one word as little-endian unsigned 32-bit numbers."""
-        plain = _PLAIN.fullmatch(word)
-        if plain is None:
-            return np.array(self._encode(word), dtype="<u4").tobytes()
-        core, marks = plain[1].lower(), plain[2]
-        found = self._words.get(core)
-        if found is None:
-            letters = self._letters
-            for letter in set(core) - letters.keys():
-                letters[letter] = self._letter(letter)
-            ids = [t.id for t in self._model.tokenize("".join([letters[x] for x in core]))]
-            found = self._words[core] = struct.pack(f"<{len(ids)}I", *ids)
-        if marks and marks not in self._words:
-            self._words[marks] = np.array(self._encode(marks), dtype="<u4").tobytes()
-        return found + self._words[marks] if marks else found
+        self._parts = PartIds(Tokenizer.from_file(path))
 
     def text(self, text: str) -> bytes:
         """Ids of a text."""
-        if any(mark in text for mark in "\x1c\x1d\x1e\x1f"):  # white space to Python, not to the tokenizer
-            return np.array(self._encode(text), dtype="<u4").tobytes()
-        words, out = self._words, []
-        if len(words) > _CACHED_WORDS:
-            words.clear()
-        for word in text.split():
-            ids = words.get(word)
-            if ids is None:
-                ids = words[word] = self.word(word)
-            out.append(ids)
-        return b"".join(out)
+        if _latin(text) and "<|" not in text:
+            return b"".join(map(self._parts.__getitem__, _PARTS.findall(text.lower())))
+        if "<|" in text or any(mark in text for mark in "\x1c\x1d\x1e\x1f"):  # white space to Python, not to the tokenizer
+            return self._parts.encode(text)
+        return b"".join([self.text(word) if _latin(word) else self._parts.encode(word) for word in text.split()])
 
 
 def place(lengths: np.ndarray, capacity: int, linear: float, quadratic: float) -> list[tuple[int, int, int, int, int]]:
     """Pieces (document, start, length, sequence, offset) of documents with these lengths.
 
-    As few sequences as can hold all tokens are opened.
+    As few sequences of ``capacity`` are opened as tokens fill; the rest goes to sequences
+    whose lengths are different powers of two, which need no padding.
     """
-    total = int(lengths.sum())
-    sequences = -(-total // capacity)
-    room = np.full(sequences, capacity)
-    if sequences:
-        room[-1] = total - capacity * (sequences - 1)
+    full, rest = divmod(int(lengths.sum()), capacity)
+    room = np.array([capacity] * full + [1 << bit for bit in reversed(range(rest.bit_length())) if rest >> bit & 1], dtype=np.int64)
+    sequences = len(room)
     used, cost, pieces = np.zeros(sequences, dtype=np.int64), np.zeros(sequences), []
     waiting = [(-int(n), i, 0) for i, n in enumerate(lengths) if n]
     heapq.heapify(waiting)
@@ -146,7 +146,7 @@ def pack_documents(
 
     ``tokenizer`` is a tokenizer file whose words split at white space; without it,
     ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.  Each block of
-    ``block_tokens`` is packed by itself and leaves at most one sequence unfilled.
+    ``block_tokens`` is packed by itself.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     end = np.array([end_id], dtype="<u4").tobytes()
@@ -174,7 +174,7 @@ def pack_documents(
                 size += len(tokens[-1]) // 4
                 if size >= block_tokens:
                     yield packed()
-                    sequence += -(-size // capacity)
+                    sequence += size // capacity + capacity.bit_length()
                     ids, tokens, size = [], [], 0
         if ids:
             yield packed()

@@ -137,7 +137,7 @@ def _maybe_repeated(found: Windows, sketch: np.ndarray) -> np.ndarray:
 
 def _first_places(candidates: DataFrame) -> DataFrame:
     """For each document, the windows in ``candidates`` that occur nowhere earlier, as word numbers."""
-    firsts = candidates.repartition("a", "b").groupBy("a", "b").agg(F.min(F.struct("doc", "at")).alias("first")).select("first.*")
+    firsts = candidates.groupBy("a", "b").agg(F.min(F.struct("doc", "at")).alias("first")).select("first.*")
     return firsts.groupBy("doc").agg(F.collect_list("at").alias("firsts"))
 
 
@@ -173,6 +173,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, sketch_bits: int
                 continue
             a, b = (key.view(np.int64) for key in found.keys(chosen))
             text = found.words.text[found.start[chosen]]
+            # Of windows that occur often here, only the first can be the corpus's first.
+            order = np.lexsort((found.start[chosen], batch.column("doc").to_numpy()[text], b, a))
+            order = order[np.r_[True, (np.diff(a[order]) != 0) | (np.diff(b[order]) != 0)]]
+            a, b, chosen = a[order], b[order], chosen[order]
+            text = found.words.text[found.start[chosen]]
             at = (found.start[chosen] - found.words.first[text]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (a, b, batch.column("doc").to_numpy()[text], at)], names=["a", "b", "doc", "at"])
 
