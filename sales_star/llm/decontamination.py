@@ -1,10 +1,11 @@
 """Find benchmark passages in training texts, also with some words changed.
 
 A spaced seed hashes a few words of a short window and ignores the words between
-them, so a changed word in a gap does not matter.  The two masks below find every
-run of 13 words that a benchmark item and a text share with at most two words
-changed.  Benchmark seeds are joined with the seeds of all texts; around each hit
-the item is laid over the text, and the pair counts if the words agree well enough.
+them, so a changed word in a gap does not matter.  The masks below find every run
+of 10 to 13 words that a benchmark item and a text share with at most two words
+changed, and every run of nine with one.  Benchmark seeds are joined with the seeds
+of all texts; around each hit the item is laid over the text, and the pair counts if
+the words agree well enough.
 
 Everything is DataFrame functions, so it runs inside Spark's own operators.
 """
@@ -17,8 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Positions in a window that count; the others are ignored.
-MASKS = ((0, 1, 3, 4, 5, 6), (0, 1, 4, 6, 7, 8))
+MASKS = ((0, 1, 2, 3, 6), (0, 1, 3, 5, 6), (0, 3, 4, 6, 7))
 _SPAN = 1 + max(mask[-1] for mask in MASKS)
+#: Words that a text or item needs: the masks miss some changes in fewer.
+SHORTEST = 9
 #: Runs of ASCII and Latin-1 signs, general punctuation, and CJK and full-width signs.
 _BETWEEN = r"[\x00-/:-`{-\u00a9\u00ab-\u00b4\u00b6-\u00b9\u00bb-\u00bf\u2000-\u206f\u3000-\u303f\uff00-\uff0f]+"
 
@@ -30,7 +33,7 @@ def _words(text: str) -> Column:
 
 def _seeds(texts: DataFrame) -> DataFrame:
     """A row per window and mask: ``seed`` and the window's first word ``at``, beside the text's columns."""
-    starts = F.when(F.size("words") >= _SPAN, F.sequence(F.lit(0), F.size("words") - _SPAN))
+    starts = F.when(F.size("words") >= SHORTEST, F.sequence(F.lit(0), F.size("words") - _SPAN))
     windows = texts.select("*", F.explode(starts).alias("at"))
     seeds = [F.xxhash64(F.lit(i), *[F.get("words", F.col("at") + offset) for offset in mask]) for i, mask in enumerate(MASKS)]
     return windows.select("*", F.explode(F.array(*seeds)).alias("seed"))
