@@ -45,13 +45,13 @@ def fit_codes(sample: np.ndarray, k: int, rounds: int = 30, keep: float = 0.97)
     """
     centre = sample.mean(axis=0)
     centred = sample - centre
-    _, _, axes = np.linalg.svd(centred, full_matrices=True)
-    turned = centred @ axes.T
+    _, axes = np.linalg.eigh(centred.T @ centred)
+    turned = centred @ axes
     rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(turned.shape[1],) * 2))[0]
     for _ in range(rounds):
         left, _, right = np.linalg.svd(np.sign(turned @ rotation).T @ turned)
         rotation = (left @ right).T
-    model = CodeModel(centre, axes.T @ rotation, 0)
+    model = CodeModel(centre, axes @ rotation, 0)
     codes, distances = model.codes(sample), []
     for i in range(min(len(sample), 300)):
         near = np.argsort(((sample - sample[i]) ** 2).sum(axis=1))[1 : k + 1]
