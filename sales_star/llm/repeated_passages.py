@@ -8,7 +8,7 @@ count-min sketch finds those that may, and only they are grouped:
    smallest hash.  Equal windows have equal anchors at different places, so an
    anchor's count is never below its windows' counts, and neighbouring windows
    mostly share one, which keeps the sketch small.
-2. Windows whose anchor may be repeated are grouped by a 128-bit hash of their
+2. Windows whose anchor may be repeated are grouped by a 96-bit hash of their
    words, which gives the first place of each.
 3. Each document loses the words of its repeated windows that are not first.
 
@@ -90,17 +90,20 @@ def _repeated_anchors(docs: DataFrame, window: int, bits: int) -> np.ndarray:
     width = (1 << bits) // _SLICES // 8
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << bits, dtype=np.uint8)
+        once, twice = np.zeros((2, 1 << (bits - 3)), dtype=np.uint8)
         for batch in blocks(batches):
             found = Windows(split_words(batch.column("text")), window)
             places = np.unique(found.anchor, return_index=True)[1]
             for cells in _cells(found.anchor_hash[places], bits):
                 cells, times = np.unique(cells, return_counts=True)
-                counts[cells] = np.minimum(counts[cells] + np.minimum(times, 2), 2)
-        once, twice = (np.packbits(counts >= n).reshape(_SLICES, width) for n in (1, 2))
-        filled = np.flatnonzero(once.any(axis=1))
-        for i in filled:
-            pack = [pa.array([pa.compress(x[i].tobytes(), "zstd", asbytes=True)]) for x in (once, twice)]
+                if len(cells):
+                    flags, place = (128 >> (cells & np.uint64(7)).astype(np.int64)).astype(np.uint8), cells >> np.uint64(3)
+                    begins = np.flatnonzero(np.r_[True, np.diff(place) != 0])
+                    place, seen = place[begins], np.bitwise_or.reduceat(flags, begins)
+                    twice[place] |= once[place] & seen | np.bitwise_or.reduceat(flags * (times > 1), begins)
+                    once[place] |= seen
+        for i in np.flatnonzero(once.reshape(_SLICES, width).any(axis=1)):
+            pack = [pa.array([pa.compress(x.reshape(_SLICES, width)[i].tobytes(), "zstd", asbytes=True)]) for x in (once, twice)]
             yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), *pack], names=["slice", "once", "twice"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +149,7 @@ def _spans(covered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(np.r_[False, covered, False])).reshape(-1, 2)
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 20, sketch_bits: int = 27) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 20, sketch_bits: int = 28) -> DataFrame:
     """Documents without the words of passages that start earlier in the corpus.
 
     Earlier means in a document of smaller doc_id, or before it in the same
@@ -159,8 +162,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, sketch_bits: int
     neither removes the other; rows with null doc_id come after all others.  Other
     columns are ignored, and an empty table gives no rows.
 
-    ``sketch_bits`` sets the number of counters, a power of two.  A task holds a
-    byte for each while it counts, the merged sketch one bit for each.
+    ``sketch_bits`` sets the number of counters, a power of two.  A task holds two
+    bits for each while it counts, the merged sketch one.
     """
     keyed = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc"))
     sketch = docs.sparkSession.sparkContext.broadcast(_repeated_anchors(docs, window, sketch_bits))
@@ -172,6 +175,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, sketch_bits: int
             if not len(chosen):
                 continue
             a, b = (key.view(np.int64) for key in found.keys(chosen))
+            b = b.astype(np.int32)
             text = found.words.text[found.start[chosen]]
             # Of windows that occur often here, only the first can be the corpus's first.
             order = np.lexsort((found.start[chosen], batch.column("doc").to_numpy()[text], b, a))
@@ -202,7 +206,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, sketch_bits: int
             columns = [batch.column("doc_id"), pa.array(kept, pa.binary()).cast(pa.string()), total, gone, pa.array(removed, pa.list_(pa.list_(pa.int64())))]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "kept_text", "n_words", "n_removed", "removed"])
 
-    firsts = _first_places(keyed.select("doc", "text").mapInArrow(candidates, "a long, b long, doc long, at int"))
+    firsts = _first_places(keyed.select("doc", "text").mapInArrow(candidates, "a long, b int, doc long, at int"))
     return (
         keyed.join(firsts, "doc", "left")
         .select("doc_id", "text", "firsts")
