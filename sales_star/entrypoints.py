@@ -304,7 +304,7 @@ def landing_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     files, layout = _landing(spark, folder)
     path = fresh_dir(spark, "wide")
     J.create_wide_table(spark, read_wide(spark, folder), path)
-    J.write_landing_batch(spark, path, files, layout)
+    J.write_landing_batch(spark, path, J.pending_files(spark, path, files), layout)
     J.load_landing(spark, path, files, layout)
     J.load_landing(spark, path, files, layout)
     return J.rows_per_file(spark, path, files)
@@ -342,26 +342,20 @@ def star_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     folders = J.load_landing(spark, wide_path, *_landing(spark, folder))
     table = spark.read.parquet(wide_path)
     for f in folders + folders[:1]:
-        key = f"landing:{f}"
-        J.merge_into_star(spark, star_root, table.where(F.col("load") == key).select(*WIDE_COLUMNS), key)
+        J.merge_into_star(spark, star_root, table.where(F.col("source_folder") == f).select(*WIDE_COLUMNS), f"landing:{f}")
     return J.incremental_star_counts(spark, star_root)
 
 
 def time_monthly_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly report from the wide table, then each landing folder merged in (one twice)."""
-    from pyspark.sql import functions as F
-
+    """Monthly report from the wide table, then all landing files merged in (twice: the second adds nothing)."""
     from .plans import jobs as J
     from .session import fresh_dir
-    from .sources import landing as L
 
     files, layout = _landing(spark, folder)
     root = fresh_dir(spark, "monthly")
     J.start_monthly_report(spark, root, read_wide(spark, folder))
-    folders = sorted(r.folder for r in L.with_file_parts(files.select("path")).select("folder").distinct().collect())
-    for f in folders + folders[:1]:
-        part = L.with_file_parts(files).where(F.col("folder") == f).select(*files.columns)
-        J.upsert_monthly_report(spark, root, f, L.loaded_rows(part, layout))
+    J.upsert_monthly_report(spark, root, files, layout)
+    J.upsert_monthly_report(spark, root, files, layout)
     return J.current_monthly_report(spark, root)
 
 

@@ -187,8 +187,10 @@ def rating_sales_correlation(star: dict[str, DataFrame]) -> DataFrame:
     rating = F.col("product_rating").cast("double")
 
     def corr(other: str):
-        c = F.corr(rating, F.col(other).cast("double"))
-        return F.when(~F.isnan(c), c)
+        """Null when either side does not vary over the products that have both."""
+        value = F.col(other).cast("double")
+        spread = F.stddev_pop(F.when(value.isNotNull(), rating)) * F.stddev_pop(F.when(rating.isNotNull(), value))
+        return F.try_divide(F.covar_pop(rating, value), spread)
 
     return ps.agg(
         corr("total_quantity_sold").alias("corr_rating_quantity"),

@@ -244,7 +244,8 @@ def create_wide_table(spark: SparkSession, wide: DataFrame, path: str) -> None:
 
     The table carries lineage columns (landing folder, file number, line;
     null for rows not loaded from landing) and is partitioned by ``load``:
-    ``base`` for the first rows, one partition per loaded landing folder.
+    ``base`` for the first rows, one partition per loaded landing file.  What a
+    stopped creation left of ``base`` is replaced.
     """
     if _table_exists(spark, path):
         return
@@ -253,80 +254,71 @@ def create_wide_table(spark: SparkSession, wide: DataFrame, path: str) -> None:
         *[F.lit(None).cast(t).alias(c) for c, t in zip(LINEAGE, ["string", "int", "int"])],
         F.lit("base").alias("load"),
     )
-    base.write.mode("errorifexists").partitionBy("load").parquet(path)
+    base.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(path)
 
 
-def loaded_folders(spark: SparkSession, path: str) -> DataFrame:
-    """Landing folders recorded as loaded into the wide table at ``path``."""
-    from ..session import path_exists
-
-    if not path_exists(spark, f"{path}/{LOG_DIR}"):
-        return spark.createDataFrame([], "folder string")
-    return spark.read.parquet(f"{path}/{LOG_DIR}").select("folder").distinct()
+def pending_files(spark: SparkSession, path: str, files: DataFrame) -> DataFrame:
+    """Numbered landing files not yet recorded as loaded into the wide table at ``path``.
 
+    The list is written to the shared checkpoint folder, so files that arrive
+    while it is being loaded are left to the next load.
+    """
+    from ..session import path_exists
 
-def _load_key(folder_col):
-    return F.concat(F.lit("landing:"), folder_col)
+    numbered = L.with_file_parts(files).where(F.col("file_number").isNotNull()).select(*files.columns)
+    if path_exists(spark, f"{path}/{LOG_DIR}"):
+        numbered = numbered.join(spark.read.parquet(f"{path}/{LOG_DIR}").select("path"), "path", "left_anti")
+    return numbered.checkpoint(eager=True)
 
 
-def write_landing_batch(spark: SparkSession, path: str, files: DataFrame, layout: DataFrame) -> list[str]:
-    """Write the rows of all not-yet-recorded landing folders into the wide table.
+def write_landing_batch(spark: SparkSession, path: str, pending: DataFrame, layout: DataFrame) -> None:
+    """Write the rows of ``pending`` landing files into the wide table.
 
-    Each folder's rows go to its own ``load`` partition, replaced as a whole
+    Each file's rows go to its own ``load`` partition, replaced as a whole
     (dynamic partition overwrite), with new ids above every id outside those
-    partitions.  Returns the folders written.  Nothing is recorded yet: a
-    stop here leaves partitions that the next run simply rewrites.
+    partitions.  Nothing is recorded yet: a stop here leaves partitions that
+    the next run simply rewrites.
     """
-    done = loaded_folders(spark, path)
-    pending_files = L.with_file_parts(files).join(done, "folder", "left_anti").select(*files.columns)
-    rows = L.loaded_rows(pending_files, layout)
-    folders = [r.folder for r in L.with_file_parts(pending_files.select("path")).select("folder").distinct().collect()]
-    if not folders:
-        return []
-    # One number: the largest id outside the partitions about to be replaced.
-    table = spark.read.parquet(path)
-    keep = table.where(~F.col("load").isin([f"landing:{f}" for f in folders]))
-    base = keep.agg(F.coalesce(F.max("id"), F.lit(0))).collect()[0][0]
-    renamed = rows.select(
+    load = F.concat_ws("/", F.lit("landing:"), "folder", "file_number")
+    replaced = L.with_file_parts(pending.select("path")).select(load.alias("load"))
+    kept = spark.read.parquet(path).join(replaced, "load", "left_anti")
+    base = kept.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    rows = L.loaded_rows(pending, layout).select(
         *SALE_COLUMNS,
         F.col("folder").alias("source_folder"),
         F.col("file_number").alias("source_file_number"),
         F.col("line").alias("source_line"),
+        load.alias("load"),
     )
-    numbered = consecutive_ids(renamed, LINEAGE, int(base))
-    out = numbered.select(
-        F.col("id").cast("bigint").alias("id"),
-        *SALE_COLUMNS,
-        *LINEAGE,
-        _load_key(F.col("source_folder")).alias("load"),
-    )
+    numbered = consecutive_ids(rows, LINEAGE, int(base))
     (
-        out.write.mode("overwrite")
+        numbered.select(F.col("id").cast("bigint").alias("id"), *SALE_COLUMNS, *LINEAGE, "load")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("load")
         .parquet(path)
     )
-    return folders
 
 
-def record_landing_batch(
-    spark: SparkSession, path: str, files: DataFrame, layout: DataFrame, folders: list[str]
-) -> None:
-    """Record the per-file load report of ``folders`` as loaded (appends to the log)."""
-    if not folders:
-        return
-    status = L.file_status(files, layout).where(F.col("folder").isin(folders))
-    status.withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(f"{path}/{LOG_DIR}")
+def record_landing_batch(spark: SparkSession, path: str, pending: DataFrame, layout: DataFrame) -> None:
+    """Record the load report of the ``pending`` files (appends to the log), skipped files included."""
+    status = L.file_status(pending, layout)
+    report = L.with_file_parts(pending.select("path")).drop("file_name").join(status, ["folder", "file_number"])
+    report.withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(f"{path}/{LOG_DIR}")
 
 
 def load_landing(spark: SparkSession, path: str, files: DataFrame, layout: DataFrame) -> list[str]:
-    """Load every not-yet-loaded landing folder into the wide table at ``path``.
+    """Load every not-yet-loaded landing file into the wide table at ``path``.
 
     Safe to stop at any point and to run again: see ``write_landing_batch``.
+    Returns the folders of the loaded files in the order of their new ids.
     """
-    folders = write_landing_batch(spark, path, files, layout)
-    record_landing_batch(spark, path, files, layout, folders)
-    return folders
+    pending = pending_files(spark, path, files)
+    if pending.isEmpty():
+        return []
+    write_landing_batch(spark, path, pending, layout)
+    record_landing_batch(spark, path, pending, layout)
+    return sorted(r.folder for r in L.with_file_parts(pending.select("path")).select("folder").distinct().collect())
 
 
 def read_wide_table(spark: SparkSession, path: str) -> DataFrame:
@@ -454,22 +446,26 @@ def _latest_version(spark: SparkSession, root: str) -> int | None:
     return max(versions) if versions else None
 
 
-def upsert_monthly_report(spark: SparkSession, root: str, folder: str, rows: DataFrame) -> bool:
-    """Merge one landing folder's rows into the monthly report kept at ``root``.
+def upsert_monthly_report(spark: SparkSession, root: str, files: DataFrame, layout: DataFrame) -> bool:
+    """Merge the landing files that are not merged yet into the monthly report kept at ``root``.
 
     Each merge writes a new report version; the version becomes current only
-    when its record of merged folders is written, last.  A folder already
-    recorded is skipped, so merging the same folder twice counts it once.
+    when its record of merged files is written, last.  A recorded file is
+    skipped, so merging it twice counts it once, and a file that arrives late
+    is merged whatever its folder.
     """
     current = _latest_version(spark, root)
-    merged = spark.read.parquet(f"{root}/merged").where(F.col("version") == current) if current is not None else None
-    if merged is not None and merged.where(F.col("folder") == folder).take(1):
+    merged = spark.read.parquet(f"{root}/merged").where(F.col("version") == current).select("path")
+    pending = L.with_file_parts(files).where(F.col("file_number").isNotNull()).select(*files.columns)
+    pending = pending.join(merged, "path", "left_anti").checkpoint(eager=True)
+    if pending.isEmpty():
         return False
     report = spark.read.parquet(f"{root}/report/version={current}")
     nxt = current + 1
+    rows = L.loaded_rows(pending, layout)
     merge_monthly(report, monthly_totals(rows)).write.mode("overwrite").parquet(f"{root}/report/version={nxt}")
-    names = merged.select("folder").union(spark.createDataFrame([(folder,)], "folder string"))
-    names.withColumn("version", F.lit(nxt)).write.mode("append").partitionBy("version").parquet(f"{root}/merged")
+    names = merged.union(pending.select("path")).withColumn("version", F.lit(nxt))
+    names.write.mode("append").partitionBy("version").parquet(f"{root}/merged")
     return True
 
 
@@ -478,7 +474,7 @@ def start_monthly_report(spark: SparkSession, root: str, wide: DataFrame) -> Non
     merge_monthly(monthly_totals(wide).limit(0), monthly_totals(wide)).write.mode("overwrite").parquet(
         f"{root}/report/version=0"
     )
-    spark.createDataFrame([("",)], "folder string").withColumn("version", F.lit(0)).write.mode(
+    spark.createDataFrame([("",)], "path string").withColumn("version", F.lit(0)).write.mode(
         "append"
     ).partitionBy("version").parquet(f"{root}/merged")
 

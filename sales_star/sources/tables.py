@@ -8,23 +8,19 @@ star and report jobs.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ..schema import STAR_TABLES
+from ..session import path_exists
 
 
-def table_path(folder: str, name: str) -> str:
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
     """Path of table ``name`` in ``folder``: ``name.parquet`` if present, else ``name``."""
     file_path = f"{folder.rstrip('/')}/{name}.parquet"
-    if "://" in folder or os.path.exists(file_path):
-        return file_path
-    return f"{folder.rstrip('/')}/{name}"
+    return file_path if path_exists(spark, file_path) else f"{folder.rstrip('/')}/{name}"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    return spark.read.parquet(table_path(spark, folder, name))
 
 
 def read_wide(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,8 +36,3 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
 def read_layout(spark: SparkSession, folder: str) -> DataFrame:
     """The catalogue of the wide layout (``wide_columns``)."""
     return read_table(spark, folder, "wide_columns")
-
-
-def read_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The six star tables written by the star build into ``folder``."""
-    return {name: spark.read.parquet(f"{folder.rstrip('/')}/{name}") for name in STAR_TABLES}

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sales_star.operators.ids import consecutive_ids
+from sales_star.plans import analytics
 from sales_star.plans import jobs as J
 from sales_star.plans import reports as R
 from sales_star.plans import star as S
@@ -15,7 +16,7 @@ from sales_star.sinks.tables import read_committed
 from sales_star.sources import landing as L
 from sales_star.sources.csv_files import export_numbered_csv, read_files_whole
 from sales_star.sources.jdbc import read_in_slices, replace_and_read_back
-from sales_star.sources.tables import read_landing, read_layout, read_wide
+from sales_star.sources.tables import read_landing, read_layout, read_table, read_wide
 
 from .compare import assert_same_rows, normalise
 from .conftest import duck_for
@@ -139,7 +140,7 @@ def test_landing_append_is_exact_and_idempotent(spark, folder):
     wide = read_wide(spark, folder)
     path = fresh_dir(spark, "wide")
     J.create_wide_table(spark, wide, path)
-    J.write_landing_batch(spark, path, files, layout)
+    J.write_landing_batch(spark, path, J.pending_files(spark, path, files), layout)
     J.load_landing(spark, path, files, layout)
     J.load_landing(spark, path, files, layout)
     out = J.read_wide_table(spark, path)
@@ -195,8 +196,7 @@ def test_incremental_merge_equals_full_build(spark, folder):
     folders = J.load_landing(spark, wide_path, files, layout)
     table = spark.read.parquet(wide_path)
     for f in folders + folders:
-        key = f"landing:{f}"
-        J.merge_into_star(spark, star_root, table.where(F.col("load") == key).select(*WIDE_COLUMNS), key)
+        J.merge_into_star(spark, star_root, table.where(F.col("source_folder") == f).select(*WIDE_COLUMNS), f"landing:{f}")
     full = S.build_star(J.read_wide_table(spark, wide_path))
     for name in STAR_TABLES:
         got = spark.read.parquet(f"{star_root}/{name}").select(*full[name].columns)
@@ -213,8 +213,82 @@ def test_monthly_upsert_equals_recompute(spark, folder):
     parts = L.with_file_parts(files)
     folders = [r.folder for r in parts.select("folder").distinct().collect()]
     for f in folders + folders:
-        rows = L.loaded_rows(parts.where(F.col("folder") == f).select(*files.columns), layout)
-        J.upsert_monthly_report(spark, root, f, rows)
+        # One file of each folder arrives after the others.
+        arrived = parts.where(F.col("folder") == f)
+        J.upsert_monthly_report(spark, root, arrived.where("file_number != 2").select(*files.columns), layout)
+        J.upsert_monthly_report(spark, root, arrived.select(*files.columns), layout)
     allrows = wide.select(*SALE_COLUMNS).unionByName(L.loaded_rows(files, layout).select(*SALE_COLUMNS))
     want = J.merge_monthly(J.monthly_totals(allrows).limit(0), J.monthly_totals(allrows))
     assert normalise(J.current_monthly_report(spark, root).collect()) == normalise(want.collect())
+
+
+def _delivery(spark, wide, parts: list[tuple[str, int]]):
+    """Landing files with a few sales each, made up from the wide table; the seller's country differs by folder."""
+    import csv
+    import io
+
+    rows = [r.asDict() for r in wide.where("sale_seller_id is not null").orderBy("id").limit(5).collect()]
+    files = []
+    for folder, number in parts:
+        text = io.StringIO()
+        out = csv.writer(text)
+        out.writerow(WIDE_COLUMNS)
+        for i, row in enumerate(rows, 1):
+            changed = row | {"id": i, "sale_seller_id": 900_000 + i, "seller_country": folder, "product_description": "plain"}
+            out.writerow([changed[c] for c in WIDE_COLUMNS])
+        files.append((f"landing/{folder}/mock_data_{number}.csv", text.getvalue()))
+    return spark.createDataFrame(files, "path string, body string").withColumn("landed_at", F.current_timestamp())
+
+
+def test_a_file_that_arrives_late_is_loaded_once(spark, sf0001):
+    wide, layout, path = read_wide(spark, sf0001), read_layout(spark, sf0001), fresh_dir(spark, "wide")
+    J.create_wide_table(spark, wide, path)
+    for numbers, rows in (([1], 5), ([1, 8], 10), ([1, 8], 10)):
+        J.load_landing(spark, path, _delivery(spark, wide, [("a", n) for n in numbers]), layout)
+        table = spark.read.parquet(path)
+        assert table.where("source_folder is not null").count() == rows
+        assert table.select("id").distinct().count() == table.count() == wide.count() + rows
+
+
+def test_a_stopped_table_creation_is_finished(spark, sf0001):
+    wide, path = read_wide(spark, sf0001), fresh_dir(spark, "wide")
+    left = wide.limit(3).withColumn("load", F.lit("base"))
+    left.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("load").parquet(path)
+    J.create_wide_table(spark, wide, path)
+    assert J.read_wide_table(spark, path).count() == wide.count()
+
+
+def test_merge_follows_ids_when_folders_disagree(spark, sf0001):
+    wide, layout = read_wide(spark, sf0001), read_layout(spark, sf0001)
+    star_root, path = fresh_dir(spark, "star"), fresh_dir(spark, "wide")
+    J.start_incremental_star(spark, wide, star_root)
+    J.create_wide_table(spark, wide, path)
+    folders = J.load_landing(spark, path, _delivery(spark, wide, [(f, 1) for f in "cadb"]), layout)
+    table = spark.read.parquet(path)
+    for f in folders:
+        J.merge_into_star(spark, star_root, table.where(F.col("source_folder") == f).select(*WIDE_COLUMNS), f"landing:{f}")
+    full = S.build_star(J.read_wide_table(spark, path))["dim_seller"]
+    merged = spark.read.parquet(f"{star_root}/dim_seller").select(*full.columns)
+    assert normalise(merged.collect()) == normalise(full.collect())
+
+
+def test_tables_are_found_with_and_without_suffix(spark):
+    root = fresh_dir(spark, "tables")
+    spark.range(2).write.parquet(f"{root}/plain")
+    spark.range(3).write.parquet(f"{root}/named.parquet")
+    for folder in (root, f"file://{root.removeprefix('file://')}"):
+        assert (read_table(spark, folder, "plain").count(), read_table(spark, folder, "named").count()) == (2, 3)
+
+
+def test_correlation_is_null_without_variance(spark, monkeypatch):
+    # Products made up for the test: rating, units, revenue.
+    schema = "product_rating double, total_quantity_sold long, total_revenue double"
+    for rows, expected in (
+        ([(4.0, 1, 1.0), (4.0, 2, 5.0)], (None, None)),
+        ([(1.0, 3, 1.0), (2.0, 3, 2.0), (3.0, 3, None)], (None, 1.0)),
+        ([(1.0, 3, 1.0)], (None, None)),
+        ([], (None, None)),
+    ):
+        monkeypatch.setattr(analytics, "product_sales", lambda star, rows=rows: spark.createDataFrame(rows, schema))
+        found = tuple(analytics.rating_sales_correlation({}).first())
+        assert found == tuple(e if e is None else pytest.approx(e) for e in expected)
