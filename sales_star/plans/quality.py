@@ -132,9 +132,14 @@ def dim_key_conflicts(wide: DataFrame) -> DataFrame:
 
 
 def duplicate_sale_rows(wide: DataFrame) -> DataFrame:
-    """Groups of wide rows equal in all 49 columns but ``id``: smallest id and size."""
+    """Groups of wide rows equal in all 49 columns but ``id``: smallest id and size.
+
+    Rows are grouped by the SHA-256 digest of their columns as JSON, nulls
+    included, so no row is shuffled whole.
+    """
+    digest = F.sha2(F.to_json(F.struct(*SALE_COLUMNS), {"ignoreNullFields": "false"}), 256)
     return (
-        wide.groupBy(*SALE_COLUMNS)
+        wide.groupBy(F.unhex(digest).alias("_row"))
         .agg(F.min("id").cast("bigint").alias("first_id"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("first_id", "copies")

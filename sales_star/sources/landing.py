@@ -291,19 +291,13 @@ def ignored_files(files: DataFrame) -> DataFrame:
 def duplicate_files(files: DataFrame) -> DataFrame:
     """Files that are byte-for-byte copies of an earlier file (by path) in the same folder.
 
-    Files are grouped by a SHA-256 digest and length of their text, so only
-    the digest is shuffled; each candidate is then compared in full with its
-    group's first file, which keeps the answer exact.
+    Equal SHA-256 digest and length identify a copy, so no text is shuffled.
     """
     parts = with_file_parts(files.select("path", "body")).select(
-        "path", "folder", "body", F.sha2("body", 256).alias("_h"), F.length("body").alias("_n")
+        "path", "folder", F.sha2("body", 256).alias("_h"), F.length("body").alias("_n")
     )
-    firsts = parts.groupBy("folder", "_h", "_n").agg(
-        F.min("path").alias("original_path"), F.count(F.lit(1)).alias("_c")
-    ).where(F.col("_c") >= 2)
-    candidates = parts.join(firsts, ["folder", "_h", "_n"]).where(F.col("path") != F.col("original_path"))
-    originals = parts.select(F.col("path").alias("original_path"), F.col("body").alias("_orig_body"))
-    return candidates.join(originals, "original_path").where(F.col("body") == F.col("_orig_body")).select(
+    firsts = parts.groupBy("folder", "_h", "_n").agg(F.min("path").alias("original_path"))
+    return parts.join(firsts, ["folder", "_h", "_n"]).where(F.col("path") != F.col("original_path")).select(
         "path", "original_path"
     )
 
