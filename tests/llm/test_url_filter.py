@@ -1,3 +1,4 @@
+from sales_star.llm import url_filter
 from sales_star.llm.url_filter import Rule, Splitter, judge_urls
 
 RULES = [Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "com", "/de/"), Rule("allow", "com", "/fr/")]
@@ -35,3 +36,15 @@ def test_model_blocks_joined_unwanted_words(spark):
     found = judge_urls(pages(spark, urls), RULES).toPandas()
     assert (found["verdict"] == ["allow"] * 40 + ["block"] * 10).all()
     assert judge_urls(pages(spark, urls).where("false"), RULES).count() == 0
+
+
+def test_rare_words_count_as_much_as_held_ones(spark, monkeypatch):
+    urls = [f"http://greengarden{i}.net/flowers/{i}" for i in range(40)] + ["http://rustyescort.net/quiet/night", "http://gardenrusty.net/quiet/night", None, None]
+    docs = pages(spark, urls, "<p>green garden flowers green garden flowers</p>").unionByName(pages(spark, ["http://greenrusty.net/"], "<p>rusty</p>"))
+    whole = judge_urls(docs, RULES).toPandas().sort_values(["host", "page_id"], ignore_index=True)
+    monkeypatch.setattr(url_filter, "_COMMON", 8)
+    found = judge_urls(docs, RULES).toPandas().sort_values(["host", "page_id"], ignore_index=True)
+    assert found["host_words"].map(list).tolist() == whole["host_words"].map(list).tolist()
+    assert ["rusty", "escort"] in found["host_words"].map(list).tolist()
+    assert (found["block_score"] - whole["block_score"]).abs().max() < 1e-9
+    assert (found["verdict"] == whole["verdict"]).all() and "block" in set(found["verdict"])
