@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sales_star.llm.text import Words, blocks, hash_words, mix, split_words
@@ -139,9 +139,9 @@ def _maybe_repeated(found: Windows, sketch: np.ndarray) -> np.ndarray:
 
 
 def _first_places(candidates: DataFrame) -> DataFrame:
-    """For each document, the windows in ``candidates`` that occur nowhere earlier, as word numbers."""
-    firsts = candidates.groupBy("a", "b").agg(F.min(F.struct("doc", "at")).alias("first")).select("first.*")
-    return firsts.groupBy("doc").agg(F.collect_list("at").alias("firsts"))
+    """For each document and text, the windows in ``candidates`` that occur nowhere earlier, as word numbers."""
+    firsts = candidates.groupBy("a", "b").agg(F.min(F.struct("doc", "hash", "at")).alias("first")).select("first.*")
+    return firsts.groupBy("doc", "hash").agg(F.collect_list("at").alias("firsts"))
 
 
 def _spans(covered: np.ndarray) -> np.ndarray:
@@ -158,14 +158,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, sketch_bits: int
 
     Returns doc_id, kept_text (kept words joined by one blank), n_words, n_removed
     and removed, the removed spans as [first word, end).  Null and empty texts have
-    no words.  Rows that share a doc_id count as one document at the same place, so
-    neither removes the other; rows with null doc_id come after all others.  Other
-    columns are ignored, and an empty table gives no rows.
+    no words.  Rows that share a doc_id come one after the other, in the order of a
+    hash of their texts; rows with null doc_id come after all others.  Other columns
+    are ignored, and an empty table gives no rows.
 
     ``sketch_bits`` sets the number of counters, a power of two.  A task holds two
     bits for each while it counts, the merged sketch one.
     """
-    keyed = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc"))
+    keyed = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc"), F.xxhash64("text").alias("hash"))
     sketch = docs.sparkSession.sparkContext.broadcast(_repeated_anchors(docs, window, sketch_bits))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,12 +178,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, sketch_bits: int
             b = b.astype(np.int32)
             text = found.words.text[found.start[chosen]]
             # Of windows that occur often here, only the first can be the corpus's first.
-            order = np.lexsort((found.start[chosen], batch.column("doc").to_numpy()[text], b, a))
+            doc, hashes = (batch.column(name).to_numpy() for name in ("doc", "hash"))
+            order = np.lexsort((found.start[chosen], hashes[text], doc[text], b, a))
             order = order[np.r_[True, (np.diff(a[order]) != 0) | (np.diff(b[order]) != 0)]]
             a, b, chosen = a[order], b[order], chosen[order]
             text = found.words.text[found.start[chosen]]
             at = (found.start[chosen] - found.words.first[text]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (a, b, batch.column("doc").to_numpy()[text], at)], names=["a", "b", "doc", "at"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (a, b, doc[text], hashes[text], at)], names=["a", "b", "doc", "hash", "at"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
@@ -206,9 +207,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, sketch_bits: int
             columns = [batch.column("doc_id"), pa.array(kept, pa.binary()).cast(pa.string()), total, gone, pa.array(removed, pa.list_(pa.list_(pa.int64())))]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "kept_text", "n_words", "n_removed", "removed"])
 
-    firsts = _first_places(keyed.select("doc", "text").mapInArrow(candidates, "a long, b int, doc long, at int"))
+    firsts = _first_places(keyed.select("doc", "hash", "text").mapInArrow(candidates, "a long, b int, doc long, hash long, at int"))
+    # Of equal rows, one holds the first places and the others only repeat it.
+    leads = F.col("row") == F.min("row").over(Window.partitionBy("doc", "hash"))
     return (
-        keyed.join(firsts, "doc", "left")
-        .select("doc_id", "text", "firsts")
+        keyed.join(firsts, ["doc", "hash"], "left")
+        .withColumn("row", F.monotonically_increasing_id())
+        .select("doc_id", "text", F.when(leads, F.col("firsts")).alias("firsts"))
         .mapInArrow(cut, "doc_id long, kept_text string, n_words long, n_removed long, removed array<array<long>>")
     )

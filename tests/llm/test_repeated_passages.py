@@ -36,3 +36,12 @@ def test_odd_rows_are_kept(odd_docs, no_docs):
     # The text of document 1 goes from both later copies and from the row without an id.
     assert sorted(r["n_removed"] for r in found if r["n_removed"]) == [60, 60, 60]
     assert remove_repeated_passages(no_docs, sketch_bits=14).count() == 0
+
+
+def test_rows_that_share_an_id_or_have_none_lose_their_repeats(spark):
+    draw = random.Random(6)
+    unnamed, shared, equal = (sentence(draw, 60) for _ in range(3))
+    rows = [(i, f"{passage} {sentence(draw, 30)}") for i, passage in ((None, unnamed), (None, unnamed), (8, shared), (8, shared))]
+    rows += [(9, equal), (9, equal), (None, "x " + equal)]
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), sketch_bits=14).collect()
+    assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in found) == [(0, 0), (0, 60), (0, 60), (8, 0), (8, 60), (9, 0), (9, 60)]
