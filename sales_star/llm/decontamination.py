@@ -20,23 +20,33 @@ from pyspark.sql import functions as F
 #: Positions in a window that count; the others are ignored.
 MASKS = ((0, 1, 2, 3, 6), (0, 1, 3, 5, 6), (0, 3, 4, 6, 7))
 _SPAN = 1 + max(mask[-1] for mask in MASKS)
-#: Words that a text or item needs: the masks miss some changes in fewer.
+#: Words that an item needs for the masks, which miss some changes in fewer; shorter items are found unchanged.
 SHORTEST = 9
 #: Runs of ASCII and Latin-1 signs, general punctuation, and CJK and full-width signs.
 _BETWEEN = r"[\x00-/:-`{-\u00a9\u00ab-\u00b4\u00b6-\u00b9\u00bb-\u00bf\u2000-\u206f\u3000-\u303f\uff00-\uff0f]+"
+#: Letters of scripts without blanks between words: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = r"[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\x{20000}-\x{3ffff}]"
 
 
 def _words(text: str) -> Column:
-    """Hash of each word of a text, in lower case and without punctuation."""
-    return F.transform(F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), _BETWEEN), ""), lambda w: F.xxhash64(w))
+    """Hash of each word of a text, in lower case and without punctuation; where no blanks part words, of each letter."""
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _UNSPACED, " $0 ")
+    return F.transform(F.array_remove(F.split(spaced, _BETWEEN), ""), lambda w: F.xxhash64(w))
 
 
-def _seeds(texts: DataFrame) -> DataFrame:
-    """A row per window and mask: ``seed`` and the window's first word ``at``, beside the text's columns."""
-    starts = F.when(F.size("words") >= SHORTEST, F.sequence(F.lit(0), F.size("words") - _SPAN))
-    windows = texts.select("*", F.explode(starts).alias("at"))
-    seeds = [F.xxhash64(F.lit(i), *[F.get("words", F.col("at") + offset) for offset in mask]) for i, mask in enumerate(MASKS)]
-    return windows.select("*", F.explode(F.array(*seeds)).alias("seed"))
+def _seeds(texts: DataFrame, sizes: list[int], items: bool = False) -> DataFrame:
+    """A row per window and mask: ``seed`` and the window's first word ``at``, beside the text's columns.
+
+    Besides the masks, all words of each window of one of ``sizes`` make a seed.  Of
+    ``items``, those of such a size have that seed only, and the others the masks'.
+    """
+    count, at = F.size("words"), F.col("at")
+    least = min([_SPAN, *sizes])
+    windows = texts.select("*", F.explode(F.when(count >= least, F.sequence(F.lit(0), count - least))).alias("at"))
+    hashed = lambda kind, offsets: F.xxhash64(F.lit(kind), *[F.get("words", at + offset) for offset in offsets])
+    seeds = [F.when((at + _SPAN <= count) & (count >= (SHORTEST if items else _SPAN)), hashed(i, mask)) for i, mask in enumerate(MASKS)]
+    seeds += [F.when(count == size if items else at + size <= count, hashed(-size, range(size))) for size in sizes]
+    return windows.select("*", F.explode(F.array(*seeds)).alias("seed")).where("seed is not null")
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -49,8 +59,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, run: int = 13, sim
 
     A pair counts if, with the item laid over the text, some ``run`` consecutive words
     (or the whole item, if shorter) agree in at least ``similarity`` of their places.
-    Case and punctuation are ignored.  Items and texts of fewer than nine words, null
-    texts included, match nothing.  Returns doc_id, item_id, n_equal (agreeing words
+    An item of fewer than nine words counts only where all of them agree, as one changed
+    word makes another phrase of it.  Case and punctuation are ignored, and each letter
+    of a script without blanks, such as Chinese or Thai, is a word.  Items and texts
+    without words match nothing.  Returns doc_id, item_id, n_equal (agreeing words
     over the item's length), n_item (its words) and first_word, where in the text the
     item would begin; once for each pair of ids, whatever rows repeat, with null ids
     kept as an id of their own.  Other columns are ignored.
@@ -59,9 +71,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, run: int = 13, sim
     benchmark takes more passes, not more memory.
     """
     items = benchmark.select("item_id", _words("text").alias("item")).distinct().withColumn("key", F.xxhash64("item"))
-    known = _seeds(items.select("key", F.col("item").alias("words")).distinct()).select("key", F.size("words").alias("n_item"), F.col("at").alias("item_at"), "seed")
+    short = items.select(F.size("item").alias("size")).where(F.col("size").between(1, SHORTEST - 1)).distinct()
+    sizes = sorted(row["size"] for row in short.collect())
+    known = _seeds(items.select("key", F.col("item").alias("words")).distinct(), sizes, items=True).select("key", F.size("words").alias("n_item"), F.col("at").alias("item_at"), "seed")
     blocks = max(1, -(-known.count() // block_seeds))
-    texts = _seeds(docs.select("doc_id", _words("text").alias("words")))
+    texts = _seeds(docs.select("doc_id", _words("text").alias("words")), sizes)
 
     first = F.col("at") - F.col("item_at")
     # The part of the text that the item lies over; it is shorter where the text ends or begins within.

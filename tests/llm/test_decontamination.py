@@ -38,3 +38,12 @@ def test_finds_changed_passages_and_leaves_clean_texts(spark, odd_docs, no_docs)
         assert len(found) == len(expected) and {(r["doc_id"], r["item_id"]) for r in found} == expected
     assert find_contamination(odd_docs, benchmark).count() == 0
     assert find_contamination(no_docs, benchmark).count() == find_contamination(docs, benchmark.where("false")).count() == 0
+
+
+def test_finds_short_items_and_scripts_without_blanks(spark):
+    chinese, thai = "小明有十二个苹果他给了小红五个后来又买了三个请问他现在有几个苹果", "เมืองหลวงของประเทศไทยมีชื่อว่าอะไร"
+    items = ["Who wrote Faust?", "seven", "one two three four five six seven eight", chinese, thai, "天空为什么", "a b c d e f g h i", ""]
+    texts = ["He asked: who wrote Faust", "who wrote the Faust", "zero one two three four five six seven eight nine", "前天老师说" + chinese.replace("红", "刚") + "谢谢", f"ถาม {thai}", "请问天空为什么是蓝色的", "b c d e f g h i", None]
+    docs, benchmark = (spark.createDataFrame([*enumerate(rows)], f"{name} long, text string") for name, rows in (("doc_id", texts), ("item_id", items)))
+    found = find_contamination(docs, benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(0, 0), (2, 1), (2, 2), (3, 3), (4, 4), (5, 5), (6, 6)]
