@@ -59,8 +59,7 @@ def random_spans(text: str, vocabulary: tiktoken.Encoding, ratio: float) -> list
     found = []
     for m in _LONG.finditer(text):
         word = m[0]
-        digits = sum(map(word.count, "0123456789"))
-        if digits < 2 or word.isdigit() or _HARMLESS.fullmatch(word):
+        if _HARMLESS.fullmatch(word):
             continue
         if len(word) < ratio * len(vocabulary.encode_ordinary(word)):
             found.append((m.start(), 3, m.end()))

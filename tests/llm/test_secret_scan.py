@@ -5,6 +5,7 @@ from sales_star.llm.secret_scan import scan_secrets
 
 # All credentials below are made up for the test.
 RANDOM = "".join(random.Random(2).choices(string.ascii_letters + string.digits, k=40))
+LETTERS = "".join(random.Random(3).choices(string.ascii_letters, k=20))
 
 
 def test_patterns_and_random_strings(spark):
@@ -17,6 +18,8 @@ def test_patterns_and_random_strings(spark):
         # Upper-case digests, identifiers, numbers and long words are not random strings.
         "D41D8CD98F00B204E9800998ECF8427E 123E4567-E89B-12D3-A456-426614174000": [],
         "1234-5678-9012-3456-7890 internationalization_of_words2024_and_numbers2025": [],
+        f"key {LETTERS} end": [("random", 4, 24)],
+        "getElementsByClassName Donaudampfschifffahrtsgesellschaft ====================": [],
         "": [],
     }
     docs = spark.createDataFrame([(i, text) for i, text in enumerate(cases)], "doc_id long, text string")
