@@ -25,13 +25,13 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id of each group of near duplicates, and one of equal rows.
-
-    Documents without an id are dropped only for an equal text without an id.
-    """
-    copies = near_duplicates(docs, shingle=3, limit=2).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    kept = docs.join(copies, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text"))
-    return kept.dropDuplicates(["doc_id", "_text"]).select(docs.columns)
+    """Keep one document of each group of near duplicates: that of smallest id, or one without an id if none has any."""
+    row = F.xxhash64("doc_id", "text")  # tells rows apart whose ids are null or repeated
+    groups = near_duplicates(docs.select(row.alias("doc_id"), "text"), shingle=3, limit=2).select(F.col("doc_id").alias("_row"), "component_id")
+    members = docs.select("doc_id", row.alias("_row")).distinct().join(groups.distinct(), "_row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first"))
+    kept = docs.withColumn("_row", row).join(first.select("first._row"), "_row", "left_semi")
+    return kept.dropDuplicates(["_row"]).select(docs.columns)
 
 
 def unseen_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -32,3 +32,11 @@ def test_decisions_take_effect(spark, tmp_path):
     assert clean.count() == len(rows) - 1 and clean.where("doc_id = 4").count() == 0
     redacted = stages["secrets"](spark, docs, str(tmp_path)).where("doc_id = 6").first()
     assert (redacted["text"], redacted["n_chars"]) == ("my [secret] here", 16)
+
+
+def test_near_copies_go_whatever_their_ids(spark, tmp_path):
+    draw = random.Random(9)
+    texts = [sentence(draw, 300, 9000) for _ in range(3)]
+    rows = [(None, texts[0]), (None, texts[0].upper()), (7, texts[1]), (7, texts[1].upper()), (8, texts[2]), (None, texts[2]), (9, texts[2])]
+    kept = corpus_pipeline.distinct_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()
+    assert sorted((r["doc_id"] or 0, texts.index(r["text"].lower())) for r in kept) == [(0, 0), (7, 1), (8, 2)]
