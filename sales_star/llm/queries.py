@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sales_star.llm.decontamination import find_contamination
 from sales_star.llm.edited_counts import count_after_edits
+from sales_star.llm.fill_middle import fill_in_middle, restored
 from sales_star.llm.language_model import score_texts
 from sales_star.llm.near_vectors import nearest_vectors
 from sales_star.llm.packing import pack_documents
@@ -20,6 +21,7 @@ from sales_star.llm.repeated_passages import remove_repeated_passages
 from sales_star.llm.secret_scan import scan_secrets
 from sales_star.llm.simhash import near_duplicates
 from sales_star.llm.url_filter import Rule, judge_urls
+from sales_star.llm.whitening import fit_whitening, identity_error, usable, whiten
 
 URL_RULES = [
     Rule("allow", "org", "/"),
@@ -103,3 +105,36 @@ def masked_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block each page's address."""
     return judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cuts, form and digests of each document rearranged for fill-in-the-middle training, and of the text restored from it."""
+    turned = fill_in_middle(_table(spark, folder, "documents"))
+    return turned.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored("output", "form"), 256).alias("restored_sha256")
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 strongest whitened components of each vector, one row each, with the vector's exact squared deviation.
+
+    Entries are first rounded down to 64ths and moved to whole numbers around a million,
+    so sums over all vectors are exact.  A deviation beyond the range of long is null.
+    """
+    whole = F.transform("embedding", lambda c: F.try_add(F.floor(c.cast("double") * 64), F.lit(1_000_000)))
+    vectors = _table(spark, folder, "embeddings").where(usable("embedding")).select("vec_id", whole.alias("x")).where(usable("x"))
+    model = fit_whitening(vectors, "x", components=32)
+    white = whiten(vectors, "x", model)
+    sums = F.lit([int(s) for s in model.sums]).cast("array<long>")
+    apart = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(model.count)), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    shares = F.lit([float(e) for e in model.explained]).cast("array<double>")
+    return white.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(identity_error(white)).alias("identity_error"),
+    )
