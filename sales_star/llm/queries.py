@@ -15,6 +15,7 @@ from sales_star.llm.edited_counts import count_after_edits
 from sales_star.llm.fill_middle import fill_in_middle, restored
 from sales_star.llm.language_model import score_texts
 from sales_star.llm.near_vectors import nearest_vectors
+from sales_star.llm.ngram_join import similar_documents
 from sales_star.llm.packing import pack_documents
 from sales_star.llm.quality_model import score_quality
 from sales_star.llm.repeated_passages import remove_repeated_passages
@@ -107,6 +108,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(_table(spark, folder, "pages"), URL_RULES)
 
 
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of documents that share at least 85 % of their four-word shingles, for each document."""
+    return similar_documents(_table(spark, folder, "documents"))
+
+
 def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Cuts, form and digests of each document rearranged for fill-in-the-middle training, and of the text restored from it."""
     turned = fill_in_middle(_table(spark, folder, "documents"))
