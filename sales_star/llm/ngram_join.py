@@ -10,8 +10,11 @@ of documents that may:
 * Two linked sets of at most m n-grams differ in at most d = 2m(1 - t) / (1 + t) of
   them.  N-grams are dealt into more than d parts, so that some part is the same in
   both sets; a digest of each part finds such documents.  No link is missed.
-* Documents connected by equal parts form a block.  A task multiplies the rows of a
-  block and returns links that connect the same documents, not all pairs.
+* Documents connected by equal parts form a block.  Where many share a passage, small
+  parts are equal by chance; so the n-grams of crowded blocks are dealt anew, in
+  other ways, until the blocks no longer fall apart.
+* A task multiplies the rows of a block and returns links that connect the same
+  documents, not all pairs.
 * A large block is cut.  All its documents meet a first piece; only those that this
   leaves apart from the largest component meet the other pieces.
 """
@@ -65,9 +68,12 @@ class Parts:
         while self.begins[-1] < 1 << 40:
             self.begins.append(max(self.begins[-1] + 1, self.begins[-1] * 3 // 2, int(self.begins[-1] / least) + 1))
 
-    def digests(self, grams: np.ndarray) -> np.ndarray:
+    def digests(self, grams: np.ndarray, deal: int = 0) -> np.ndarray:
+        """Digests of one set, given as ascending hashes; each ``deal`` splits sets in another way."""
         if not len(grams):
             return grams
+        if deal:
+            grams = np.sort(mix(grams ^ _ODD[deal]))
         own = int(np.searchsorted(self.begins, len(grams), side="right")) - 1
         # A set is dealt as its class demands, and as the next one does if a linked set can lie there.
         reaches = int(len(grams) / self.least) >= self.begins[own + 1]
@@ -133,13 +139,14 @@ def _block_links(least: Fraction, frame: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(found)
 
 
-def similar_documents(docs: DataFrame, n: int = 4, least: Fraction = Fraction(85, 100), piece: int = 2000) -> DataFrame:
+def similar_documents(docs: DataFrame, n: int = 4, least: Fraction = Fraction(85, 100), piece: int = 2000, crowd: int = 50) -> DataFrame:
     """Each document's number of distinct n-grams and its component of similar documents.
 
     Documents (doc_id, text) are linked if the Jaccard similarity of their n-gram sets
     is at least ``least``.  Returns doc_id, ``n_shingles`` and component_id, the
     smallest doc_id that links reach, the document's own included; one row per row.
-    ``piece`` is the number of documents whose rows one product multiplies.
+    ``piece`` is the number of documents whose rows one product multiplies; blocks of
+    more than ``crowd`` documents are dealt anew.  Neither changes the result.
 
     Null and empty texts are linked with nothing.  A row without doc_id links others,
     but its component is null if no member has an id.  Rows that share a doc_id are
@@ -165,7 +172,7 @@ def similar_documents(docs: DataFrame, n: int = 4, least: Fraction = Fraction(85
             sizes, nodes = (pa.array(x, pa.int64()) for x in (zip(*sets) if sets else ((), ())))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row"), sizes, nodes], names=["doc_id", "row", "n_shingles", "node"])
 
-    def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = {None}  # copies in one task count once
         for batch in blocks(batches):
             digests, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
@@ -180,22 +187,51 @@ def similar_documents(docs: DataFrame, n: int = 4, least: Fraction = Fraction(85
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             sets = pa.array([s.tobytes() for s in ngram_sets(batch.column("text"), n)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("node", "block", "pieces")), sets], names=["node", "block", "pieces", "grams"])
+            yield pa.RecordBatch.from_arrays([batch.column("node"), sets], names=["node", "grams"])
+
+    def dealt_anew(deal: int):
+        def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                digests = [parts.digests(np.frombuffer(s.as_buffer(), np.uint64), deal) for s in batch.column("grams")]
+                row = np.repeat(np.arange(len(digests)), [len(d) for d in digests])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("block").take(pa.array(row)), pa.array(np.concatenate([np.zeros(0, np.uint64), *digests]).view(np.int64)), batch.column("node").take(pa.array(row))],
+                    names=["block", "digest", "node"],
+                )
+
+        return again
+
+    def blocks_of(equal: DataFrame) -> DataFrame:
+        """Documents connected by equal digests: node and block."""
+        keys = [c for c in equal.columns if c != "node"]
+        lowest = F.first("node").over(Window.partitionBy(*keys).orderBy("node").rowsBetween(Window.unboundedPreceding, 0))
+        near = equal.select(F.col("node").alias("a"), lowest.alias("b")).where("a != b").distinct()
+        return connected_components(near).withColumnRenamed("component", "block")
 
     rows = stored(docs.mapInArrow(named, "doc_id long, row long, n_shingles long, node long"), "rows")
 
-    equal = docs.mapInArrow(digested, "digest long, node long")
-    lowest = F.first("node").over(Window.partitionBy("digest").orderBy("node").rowsBetween(Window.unboundedPreceding, 0))
-    near = equal.select(F.col("node").alias("a"), lowest.alias("b")).where("a != b").distinct()
-    blocked = connected_components(near).withColumnRenamed("component", "block")
+    blocked = blocks_of(docs.mapInArrow(dealt, "digest long, node long"))
 
     # One document of each set stands for its copies.
-    members = rows.join(blocked, "node").groupBy("node", "block").agg(F.min("row").alias("row"), F.first("n_shingles").alias("size"))
-    members = stored(members, "members")
-    weight = F.greatest(F.count("*") / piece, F.sum("size") / (piece * 1000))
-    cut = members.groupBy("block").agg(F.ceil(weight).cast("int").alias("pieces"))
-    chosen = docs.join(members.join(cut, "block").select("row", "node", "block", "pieces"), "row").select("node", "block", "pieces", "text")
-    sets = stored(chosen.mapInArrow(listed, "node long, block long, pieces int, grams binary"), "sets")
+    chosen = rows.join(blocked, "node").groupBy("node").agg(F.min("row").alias("row"))
+    sets = stored(docs.join(chosen, "row").select("node", "text").mapInArrow(listed, "node long, grams binary"), "sets")
+
+    before = float("inf")
+    for deal in range(1, 20):
+        crowded = blocked.groupBy("block").count().where(F.col("count") > crowd).select("block")
+        within = stored(blocked.join(crowded, "block"), "crowded")
+        now = within.count()
+        if now == 0 or now > 0.9 * before:
+            break
+        before = now
+        again = blocks_of(sets.join(within, "node").select("node", "block", "grams").mapInArrow(dealt_anew(deal), "block long, digest long, node long"))
+        blocked = stored(blocked.join(crowded, "block", "left_anti").select("node", "block").unionByName(again), "blocks")
+
+    weight = F.greatest(F.count("*") / piece, F.sum(F.octet_length("grams")) / (piece * 8000))
+    placed = sets.join(blocked, "node")
+    cut = placed.groupBy("block").agg(F.ceil(weight).cast("int").alias("pieces"))
+    blocked = stored(blocked.join(cut, "block"), "blocks")
+    sets = sets.join(blocked, "node")
 
     def place(pieces: str) -> Column:
         return F.pmod(F.xxhash64("node"), F.col(pieces)).cast("int")
@@ -204,7 +240,7 @@ def similar_documents(docs: DataFrame, n: int = 4, least: Fraction = Fraction(85
         return frame.groupBy("task").applyInPandas(lambda f: _block_links(least, f), "a long, b long")
 
     # Small blocks share tasks; of a large one, each piece meets the first.
-    tasks = max(1, members.count() // piece)
+    tasks = max(1, blocked.count() // piece)
     small = sets.where("pieces = 1").select("node", "block", "grams", F.lit(0).alias("side"), F.pmod(F.xxhash64("block"), F.lit(tasks)).alias("task"))
     large = sets.where("pieces > 1").withColumn("piece", place("pieces"))
     meets = F.when(F.col("piece") == 0, F.sequence(F.lit(0), F.col("pieces") - 1)).otherwise(F.array("piece"))
@@ -213,7 +249,7 @@ def similar_documents(docs: DataFrame, n: int = 4, least: Fraction = Fraction(85
     )
     links = stored(multiplied(small.unionByName(against_first)), "links")
 
-    if not large.isEmpty():
+    if not blocked.where("pieces > 1").isEmpty():
         reached = connected_components(links.join(large.select(F.col("node").alias("a")), "a", "left_semi"))
         labelled = large.select("node", "block", "pieces").join(reached, "node", "left").withColumn("component", F.coalesce("component", "node"))
         largest = labelled.groupBy("block", "component").count().groupBy("block").agg(F.max_by("component", F.struct("count", "component")).alias("component"))

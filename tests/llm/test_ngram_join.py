@@ -37,7 +37,8 @@ def test_linked_sets_always_have_equal_parts(least):
         two = np.r_[one[keep:], draw.integers(0, 1 << 63, int(draw.integers(0, keep + 1)), dtype=np.uint64)]
         shared = size - keep
         if len(two) and shared >= least * (size + len(two) - shared):
-            assert np.intersect1d(parts.digests(np.unique(one)), parts.digests(np.unique(two))).size
+            for deal in (0, 3):
+                assert np.intersect1d(parts.digests(np.unique(one), deal), parts.digests(np.unique(two), deal)).size
 
 
 def test_counts_equal_intersections():
@@ -47,8 +48,8 @@ def test_counts_equal_intersections():
     assert (counts == [[len(np.intersect1d(a, b)) for b in sets[12:]] for a in sets[:12]]).all()
 
 
-@pytest.mark.parametrize("piece", [2000, 10])
-def test_components_equal_those_of_all_pairs(spark, piece):
+@pytest.mark.parametrize("piece, crowd", [(2000, 50), (10, 2)])
+def test_components_equal_those_of_all_pairs(spark, piece, crowd):
     draw, rows = random.Random(8), []
     for size in [3, 4, 5, 8, 20, 40, 60, 90, 150, 400] * 3:
         words = sentence(draw, size, 3000).split()
@@ -63,7 +64,7 @@ def test_components_equal_those_of_all_pairs(spark, piece):
         rows.append((len(rows) + 1000, " ".join(changed)))
     rows += [(5000, " ".join(centre)), (5001, " ".join(centre).upper()), (5002, ""), (5003, None), (5004, " \n"), (5005, "One two"), (5006, "one TWO"), (5007, "two one")]
     draw.shuffle(rows)
-    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), piece=piece).toPandas()
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), piece=piece, crowd=crowd).toPandas()
     assert dict(zip(found["doc_id"], found["n_shingles"])) == {i: len(shingles(t)) for i, t in rows}
     assert dict(zip(found["doc_id"], found["component_id"])) == components(rows)
 
