@@ -82,18 +82,23 @@ class Parts:
     def _of_class(self, grams: np.ndarray, size_class: int) -> np.ndarray:
         largest = self.begins[size_class + 1] - 1
         differ = int(2 * largest * (1 - self.least) / (1 + self.least))
-        # Linked sets agree on at least 1 + spare parts, so on one that is not empty unless both have more empty ones.
-        spare = 1 + differ // 12 if differ else 0
+        # Linked sets agree on more than ``spare`` parts.  So on one of two n-grams or more, unless
+        # both have too many smaller parts; only then do parts of one n-gram count, which many
+        # documents have in common by chance.
+        spare = 1 + differ // 5 if differ else 0
         count = differ + 1 + spare
         part = (grams >> np.uint64(20)) % np.uint64(count)
         order = np.argsort(part, kind="stable")
         part = part[order]
         starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
+        heavy = np.diff(np.r_[starts, len(part)]) > 1
         with np.errstate(over="ignore"):
             tag = np.uint64(size_class + 1) * _ODD[0]
             found = mix(np.add.reduceat(grams[order], starts) + part[starts] * _ODD[1] + tag)
+            if count - heavy.sum() <= spare:
+                return found[heavy]
             if count - len(starts) > spare:
-                # Then both sets hold one of their few smallest n-grams in common.
+                # All equal parts may be empty.  Then the sets share one of their few smallest n-grams.
                 few = len(grams) - int(np.ceil(len(grams) * self.least)) + 1
                 found = np.r_[found, mix(grams[:few] * _ODD[2] + tag)]
         return found
