@@ -186,10 +186,22 @@ def _landing(spark: SparkSession, folder: str):
     return read_landing(spark, folder), read_layout(spark, folder)
 
 
+def _appended(spark: SparkSession, folder: str) -> str:
+    """A wide table with the folder's sales and all its landing files loaded; returns its path."""
+    from .session import fresh_dir
+    from .sinks import wide_table as W
+
+    path = fresh_dir(spark, "wide")
+    W.create(spark, path, read_wide(spark, folder))
+    W.append_landing(spark, path, *_landing(spark, folder))
+    return path
+
+
 def landing_loaded_rows(spark: SparkSession, folder: str) -> DataFrame:
-    from .sources import landing as L
+    """The rows that a load of all landing files appended to the wide table, with their file and line."""
+    from .sinks import wide_table as W
 
-    return L.loaded_rows(*_landing(spark, folder))
+    return W.landed_rows(spark, _appended(spark, folder))
 
 
 def landing_file_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,26 +299,24 @@ def fact_sales_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
 
 def wide_load_append(spark: SparkSession, folder: str) -> DataFrame:
     """The wide table after appending every loadable landing file with fresh ids."""
-    from .plans import jobs as J
-    from .session import fresh_dir
+    from .sinks import wide_table as W
 
-    path = fresh_dir(spark, "wide")
-    J.create_wide_table(spark, read_wide(spark, folder), path)
-    J.load_landing(spark, path, *_landing(spark, folder))
-    return J.read_wide_table(spark, path)
+    return W.read(spark, _appended(spark, folder))
 
 
 def landing_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """Landing load stopped after writing but before recording, then restarted twice."""
+    """Rows per landing file after a load of a part of the files and two loads of all of them."""
+    from pyspark.sql import functions as F
+
     from .plans import jobs as J
     from .session import fresh_dir
+    from .sinks import wide_table as W
 
     files, layout = _landing(spark, folder)
     path = fresh_dir(spark, "wide")
-    J.create_wide_table(spark, read_wide(spark, folder), path)
-    J.write_landing_batch(spark, path, J.pending_files(spark, path, files), layout)
-    J.load_landing(spark, path, files, layout)
-    J.load_landing(spark, path, files, layout)
+    W.create(spark, path, read_wide(spark, folder))
+    for arrived in (files.where(F.crc32("path") % 2 == 0), files, files):
+        W.append_landing(spark, path, arrived, layout)
     return J.rows_per_file(spark, path, files)
 
 
@@ -316,16 +326,26 @@ def landing_to_reports_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
     from .plans import jobs as J
     from .session import fresh_dir
+    from .sinks import wide_table as W
 
-    wide_path = fresh_dir(spark, "wide")
-    J.create_wide_table(spark, read_wide(spark, folder), wide_path)
-    J.load_landing(spark, wide_path, *_landing(spark, folder))
     star_root = fresh_dir(spark, "star")
-    star_counts = J.star_build(spark, J.read_wide_table(spark, wide_path), star_root)
+    star_counts = J.star_build(spark, W.read(spark, _appended(spark, folder)), star_root)
     report_counts = J.report_build(spark, star_root, fresh_dir(spark, "reports"))
     return star_counts.unionByName(report_counts.select(F.col("report_name").alias("table_name"), "rows"))
 
 
+def duplicate_sales_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide table without repeated sales, after star and reports were rebuilt from it."""
+    from .plans import jobs as J
+    from .session import fresh_dir
+    from .sinks import wide_table as W
+
+    path = fresh_dir(spark, "wide")
+    W.create(spark, path, read_wide(spark, folder))
+    J.repair_duplicates(spark, path, fresh_dir(spark, "star"), fresh_dir(spark, "reports"))
+    return W.read(spark, path)
+
+
 def star_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Star from the wide table, then each loaded landing folder merged in (one merged twice)."""
     from pyspark.sql import functions as F
@@ -333,14 +353,15 @@ def star_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     from .plans import jobs as J
     from .schema import WIDE_COLUMNS
     from .session import fresh_dir
+    from .sinks import wide_table as W
 
     wide = read_wide(spark, folder)
     star_root = fresh_dir(spark, "star")
     J.start_incremental_star(spark, wide, star_root)
     wide_path = fresh_dir(spark, "wide")
-    J.create_wide_table(spark, wide, wide_path)
+    W.create(spark, wide_path, wide)
     folders = J.load_landing(spark, wide_path, *_landing(spark, folder))
-    table = spark.read.parquet(wide_path)
+    table = W.read_with_lineage(spark, wide_path)
     for f in folders + folders[:1]:
         J.merge_into_star(spark, star_root, table.where(F.col("source_folder") == f).select(*WIDE_COLUMNS), f"landing:{f}")
     return J.incremental_star_counts(spark, star_root)

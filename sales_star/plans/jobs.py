@@ -10,6 +10,7 @@ its own folder, so nothing is counted twice and nothing is lost.
 
 from __future__ import annotations
 
+import json
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
@@ -17,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_sale_date
-from ..operators.ids import consecutive_ids
-from ..schema import DIMENSIONS, SALE_COLUMNS, STAR_TABLES, WIDE_COLUMNS, WIDE_TYPES
+from ..schema import DIMENSIONS, STAR_TABLES
+from ..session import list_files, write_once
+from ..sinks import wide_table as W
 from ..sinks.tables import (
     commit_run,
     new_run_id,
@@ -225,105 +227,17 @@ def fact_month_counts(spark: SparkSession, path: str) -> DataFrame:
 
 # ----------------------------------------------------------- landing loads
 
-LINEAGE = ["source_folder", "source_file_number", "source_line"]
-LOG_DIR = "_load_log"
-
-
-def _wide_frame(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c).cast(WIDE_TYPES[c]).alias(c) for c in WIDE_COLUMNS])
-
-
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    from ..session import path_exists
-
-    return path_exists(spark, f"{path}/_SUCCESS")
-
-
-def create_wide_table(spark: SparkSession, wide: DataFrame, path: str) -> None:
-    """Create the wide table at ``path`` from ``wide`` if it does not exist yet.
-
-    The table carries lineage columns (landing folder, file number, line;
-    null for rows not loaded from landing) and is partitioned by ``load``:
-    ``base`` for the first rows, one partition per loaded landing file.  What a
-    stopped creation left of ``base`` is replaced.
-    """
-    if _table_exists(spark, path):
-        return
-    base = _wide_frame(wide).select(
-        "*",
-        *[F.lit(None).cast(t).alias(c) for c, t in zip(LINEAGE, ["string", "int", "int"])],
-        F.lit("base").alias("load"),
-    )
-    base.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(path)
-
-
-def pending_files(spark: SparkSession, path: str, files: DataFrame) -> DataFrame:
-    """Numbered landing files not yet recorded as loaded into the wide table at ``path``.
-
-    The list is written to the shared checkpoint folder, so files that arrive
-    while it is being loaded are left to the next load.
-    """
-    from ..session import path_exists
-
-    numbered = L.with_file_parts(files).where(F.col("file_number").isNotNull()).select(*files.columns)
-    if path_exists(spark, f"{path}/{LOG_DIR}"):
-        numbered = numbered.join(spark.read.parquet(f"{path}/{LOG_DIR}").select("path"), "path", "left_anti")
-    return numbered.checkpoint(eager=True)
-
-
-def write_landing_batch(spark: SparkSession, path: str, pending: DataFrame, layout: DataFrame) -> None:
-    """Write the rows of ``pending`` landing files into the wide table.
-
-    Each file's rows go to its own ``load`` partition, replaced as a whole
-    (dynamic partition overwrite), with new ids above every id outside those
-    partitions.  Nothing is recorded yet: a stop here leaves partitions that
-    the next run simply rewrites.
-    """
-    load = F.concat_ws("/", F.lit("landing:"), "folder", "file_number")
-    replaced = L.with_file_parts(pending.select("path")).select(load.alias("load"))
-    kept = spark.read.parquet(path).join(replaced, "load", "left_anti")
-    base = kept.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    rows = L.loaded_rows(pending, layout).select(
-        *SALE_COLUMNS,
-        F.col("folder").alias("source_folder"),
-        F.col("file_number").alias("source_file_number"),
-        F.col("line").alias("source_line"),
-        load.alias("load"),
-    )
-    numbered = consecutive_ids(rows, LINEAGE, int(base))
-    (
-        numbered.select(F.col("id").cast("bigint").alias("id"), *SALE_COLUMNS, *LINEAGE, "load")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load")
-        .parquet(path)
-    )
-
-
-def record_landing_batch(spark: SparkSession, path: str, pending: DataFrame, layout: DataFrame) -> None:
-    """Record the load report of the ``pending`` files (appends to the log), skipped files included."""
-    status = L.file_status(pending, layout)
-    report = L.with_file_parts(pending.select("path")).drop("file_name").join(status, ["folder", "file_number"])
-    report.withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(f"{path}/{LOG_DIR}")
-
 
 def load_landing(spark: SparkSession, path: str, files: DataFrame, layout: DataFrame) -> list[str]:
     """Load every not-yet-loaded landing file into the wide table at ``path``.
 
-    Safe to stop at any point and to run again: see ``write_landing_batch``.
-    Returns the folders of the loaded files in the order of their new ids.
+    Safe to stop at any point and to run again.  Returns the folders of the files
+    loaded now, in the order of their new ids.
     """
-    pending = pending_files(spark, path, files)
-    if pending.isEmpty():
+    load = W.append_landing(spark, path, files, layout)
+    if load is None:
         return []
-    write_landing_batch(spark, path, pending, layout)
-    record_landing_batch(spark, path, pending, layout)
-    return sorted(r.folder for r in L.with_file_parts(pending.select("path")).select("folder").distinct().collect())
-
-
-def read_wide_table(spark: SparkSession, path: str) -> DataFrame:
-    """The 50 wide columns of the wide table at ``path``."""
-    return _wide_frame(spark.read.parquet(path))
+    return sorted(r.folder for r in W.file_reports(spark, path).where(F.col("load") == load).select("folder").distinct().collect())
 
 
 def rows_per_file(spark: SparkSession, path: str, files: DataFrame) -> DataFrame:
@@ -331,7 +245,7 @@ def rows_per_file(spark: SparkSession, path: str, files: DataFrame) -> DataFrame
     folders = L.with_file_parts(files.select("path")).select("folder").distinct()
     numbers = spark.createDataFrame([(n,) for n in L.FILE_NUMBERS], "file_number int")
     held = (
-        spark.read.parquet(path)
+        W.read_with_lineage(spark, path)
         .where(F.col("source_folder").isNotNull())
         .groupBy(F.col("source_folder").alias("folder"), F.col("source_file_number").alias("file_number"))
         .agg(F.count(F.lit(1)).alias("rows_in_table"))
@@ -343,6 +257,19 @@ def rows_per_file(spark: SparkSession, path: str, files: DataFrame) -> DataFrame
     )
 
 
+def repair_duplicates(spark: SparkSession, path: str, star_root: str, report_root: str) -> int:
+    """Take repeated sales out of the wide table at ``path``, then rebuild star and reports from it.
+
+    The table is replaced whole or not at all.  Star and reports are rebuilt even if
+    nothing was removed, since an earlier repair may have been stopped before that.
+    Returns the number of rows removed.
+    """
+    removed = W.remove_duplicates(spark, path)
+    star_build(spark, W.read(spark, path), star_root)
+    report_build(spark, star_root, report_root)
+    return removed
+
+
 # -------------------------------------------------------- incremental star
 
 
@@ -439,44 +366,40 @@ def merge_monthly(report: DataFrame, delta: DataFrame) -> DataFrame:
     )
 
 
-def _latest_version(spark: SparkSession, root: str) -> int | None:
-    from ..session import list_dirs
+def _latest_version(spark: SparkSession, root: str) -> int:
+    return max(int(name.removesuffix(".json")) for name in list_files(spark, f"{root}/versions") if name.endswith(".json"))
 
-    versions = [int(d.split("=", 1)[1]) for d in list_dirs(spark, f"{root}/merged") if d.startswith("version=")]
-    return max(versions) if versions else None
+
+def _write_version(spark: SparkSession, root: str, version: int, report: DataFrame, merged: DataFrame) -> None:
+    """Write a report version and its list of merged files; a file written last makes both current in one step."""
+    rows = write_table(report, f"{root}/report/version={version}")
+    files = write_table(merged, f"{root}/merged/version={version}")
+    write_once(spark, f"{root}/versions/{version}.json", json.dumps({"months": rows, "files": files}))
 
 
 def upsert_monthly_report(spark: SparkSession, root: str, files: DataFrame, layout: DataFrame) -> bool:
     """Merge the landing files that are not merged yet into the monthly report kept at ``root``.
 
-    Each merge writes a new report version; the version becomes current only
-    when its record of merged files is written, last.  A recorded file is
-    skipped, so merging it twice counts it once, and a file that arrives late
-    is merged whatever its folder.
+    A merge stopped at any point leaves the version before it current, and is done
+    again as a whole.  A file recorded as merged is skipped, so merging it twice counts
+    it once, and a file that arrives late is merged whatever its folder.
     """
     current = _latest_version(spark, root)
-    merged = spark.read.parquet(f"{root}/merged").where(F.col("version") == current).select("path")
+    merged = spark.read.schema("path string").parquet(f"{root}/merged/version={current}")
     pending = L.with_file_parts(files).where(F.col("file_number").isNotNull()).select(*files.columns)
     pending = pending.join(merged, "path", "left_anti").checkpoint(eager=True)
     if pending.isEmpty():
         return False
     report = spark.read.parquet(f"{root}/report/version={current}")
-    nxt = current + 1
-    rows = L.loaded_rows(pending, layout)
-    merge_monthly(report, monthly_totals(rows)).write.mode("overwrite").parquet(f"{root}/report/version={nxt}")
-    names = merged.union(pending.select("path")).withColumn("version", F.lit(nxt))
-    names.write.mode("append").partitionBy("version").parquet(f"{root}/merged")
+    totals = merge_monthly(report, monthly_totals(L.loaded_rows(pending, layout)))
+    _write_version(spark, root, current + 1, totals, merged.union(pending.select("path")))
     return True
 
 
 def start_monthly_report(spark: SparkSession, root: str, wide: DataFrame) -> None:
     """Version 0 of the monthly report, from the whole wide table."""
-    merge_monthly(monthly_totals(wide).limit(0), monthly_totals(wide)).write.mode("overwrite").parquet(
-        f"{root}/report/version=0"
-    )
-    spark.createDataFrame([("",)], "path string").withColumn("version", F.lit(0)).write.mode(
-        "append"
-    ).partitionBy("version").parquet(f"{root}/merged")
+    totals = monthly_totals(wide)
+    _write_version(spark, root, 0, merge_monthly(totals.limit(0), totals), spark.createDataFrame([], "path string"))
 
 
 def current_monthly_report(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,6 @@ name which wide columns each dimension carries and under which key.
 
 from __future__ import annotations
 
-from pyspark.sql import types as T
 
 # The wide sales layout, in file order: (column name, Spark SQL type).
 WIDE_LAYOUT: list[tuple[str, str]] = [
@@ -69,16 +68,6 @@ SALE_COLUMNS: list[str] = WIDE_COLUMNS[1:]
 WIDE_TYPES: dict[str, str] = dict(WIDE_LAYOUT)
 
 
-def wide_schema() -> T.StructType:
-    """StructType of the wide sales table (``id`` not nullable)."""
-    return T.StructType(
-        [
-            T.StructField(name, T._parse_datatype_string(kind), name != "id")
-            for name, kind in WIDE_LAYOUT
-        ]
-    )
-
-
 # Natural key of each dimension in the wide table, its key name in the star
 # and the attribute columns it keeps.  Customer, seller and product keys are
 # the sale's own ids; store and supplier are keyed by two text columns and get

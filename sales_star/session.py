@@ -45,3 +45,26 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of everything in folder ``path``, sorted (empty when it does not exist)."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def write_once(spark: SparkSession, path: str, text: str) -> None:
+    """Create the small file ``path`` in one step; fails if it exists already.
+
+    Readers see no file or all of it: the text is written under another name first.
+    """
+    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    final, draft = make(path), make(f"{path}.{uuid.uuid4().hex}.tmp")
+    fs = final.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(draft, False)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    if fs.exists(final) or not fs.rename(draft, final):
+        fs.delete(draft, False)
+        raise FileExistsError(f"{path} was written by another job")

@@ -10,26 +10,14 @@ Dialect: comma separated, ``"`` quoted with doubled inner quotes, quoted
 fields may span lines, an unquoted empty field is null and a quoted empty
 field is empty text.
 
-Work split:
-
-* Splitting one file's text into records is a small per-file helper run by
-  ``mapInPandas``: every file is an independent task input, so files parse
-  in parallel across the cluster and a file never has to meet another.
-* Every type check (field count, integer range, numeric precision after
-  half-up rounding, text length) is a built-in Spark expression generated
-  from the ``wide_columns`` catalogue, so the 50-column validation runs in
-  whole-stage codegen.
-* Per-file verdicts are an aggregation over lines; loaded rows are the good
-  files' lines (a join on the file path, whose other side holds one row per
-  file).
+All of it is built-in expressions: two patterns cut a text into records and a
+record into fields, and the checks of the 50 columns are generated from the
+``wide_columns`` catalogue.  Files are spread over the cluster by path once;
+a file's lines then stay together, so its verdict needs no further shuffle.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,84 +27,47 @@ from ..schema import WIDE_TYPES
 NUMBERED_NAME = r"^mock_data_([1-9]|10)\.csv$"
 FILE_NUMBERS = list(range(1, 11))
 
-LINE_SCHEMA = "path string, line int, raw string, fields array<string>, unterminated boolean"
-
-# One lexical token of the dialect: a quoted run ("" inside is a quote), a run
-# of plain text, a delimiter, a line end, or a quote that never closes.
-# Possessive quantifiers keep a broken quote from backtracking.
-_TOKEN = re.compile(r'"((?:[^"]++|"")*+)"|([^,"\r\n]++)|(,)|(\r\n|\n|\r)|(")')
-
+# One record with its line end; quotes may span lines, and a quote that never
+# closes takes the rest of the text.  At the end of a text it matches once more, empty.
+RECORD = r'(?:[^"\r\n]++|"[^"]*+")*+(?:"[^"]*+\z)?(?:\r\n|\n|\r|\z)'
+# One field with the comma before it.
+FIELD = r',((?:[^",]++|"[^"]*+")*+(?:"[^"]*+\z)?)'
 
-def _field(parts: list[str], quoted: bool) -> str | None:
-    value = "".join(parts)
-    return value if value or quoted else None
 
-
-def split_records(body: str) -> list[tuple[str, list[str | None], bool]]:
-    """Records of one CSV text: (raw text, fields, unterminated quote).
-
-    A quoted field may hold line ends; the record's raw text then spans
-    lines.  A final line end does not start another record; an empty line
-    inside the text is a record with one null field.
-    """
-    out: list[tuple[str, list[str | None], bool]] = []
-    fields: list[str | None] = []
-    parts: list[str] = []
-    quoted = False
-    start = 0
-    for m in _TOKEN.finditer(body):
-        q, plain, comma, eol, lone = m.groups()
-        if q is not None:
-            parts.append(q.replace('""', '"'))
-            quoted = True
-        elif plain is not None:
-            parts.append(plain)
-        elif comma is not None:
-            fields.append(_field(parts, quoted))
-            parts, quoted = [], False
-        elif eol is not None:
-            fields.append(_field(parts, quoted))
-            out.append((body[start : m.start()], fields, False))
-            fields, parts, quoted = [], [], False
-            start = m.end()
-        else:
-            parts.append(body[m.end() :])
-            fields.append(_field(parts, True))
-            out.append((body[start:], fields, True))
-            return out
-    if start < len(body):
-        fields.append(_field(parts, quoted))
-        out.append((body[start:], fields, False))
-    return out
-
-
-def _split_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        paths, lines, raws, fields, broken = [], [], [], [], []
-        for path, body in zip(batch["path"], batch["body"]):
-            records = split_records(body or "")
-            for i, (raw, values, unterminated) in enumerate(records[1:], start=1):
-                paths.append(path)
-                lines.append(i)
-                raws.append(raw)
-                fields.append(values)
-                broken.append(unterminated)
-        yield pd.DataFrame(
-            {"path": paths, "line": lines, "raw": raws, "fields": fields, "unterminated": broken}
-        )
+def _fields(raw: Column) -> Column:
+    """Values of a record: null if empty, without their outer quotes and with doubled quotes halved."""
+    quoted = F.transform(
+        F.regexp_extract_all(F.concat(F.lit(","), raw), F.lit(FIELD), F.lit(1)),
+        lambda v: F.when(v == "", None)
+        .when(F.contains(v, F.lit('"')), F.replace(F.regexp_replace(v, r'"((?:[^"]++|"")*+)"', "$1"), F.lit('""'), F.lit('"')))
+        .otherwise(v),
+    )
+    plain = F.transform(F.split(raw, ","), lambda v: F.when(v != "", v))
+    return F.when(F.contains(raw, F.lit('"')), quoted).otherwise(plain)
 
 
-def landing_lines(files: DataFrame) -> DataFrame:
+def landing_lines(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every data line (after the header) of every landed file, split into fields.
 
-    Files are first spread over the cluster's task slots by path, so files
-    are parsed in parallel whatever the layout of the table they came from.
+    Returns path, the columns in ``keep``, line (from 1), raw, unterminated and fields.
+    A final line end does not start another line; an empty line inside the text is a
+    line of one null field.  Files are first spread over the cluster's task slots by
+    path, whatever the layout of the table they came from.
     """
     slots = files.sparkSession.sparkContext.defaultParallelism
+    records = F.regexp_extract_all("body", F.lit(RECORD), F.lit(0))
+    odd_quotes = (F.length("record") - F.length(F.replace("record", F.lit('"')))) % 2 == 1
     return (
-        files.select("path", "body")
+        files.select("path", *keep, "body")
         .repartition(slots, "path")
-        .mapInPandas(_split_batches, LINE_SCHEMA)
+        .select("path", *keep, F.posexplode_outer(records).alias("line", "record"))
+        .where((F.col("line") > 0) & (F.col("record") != ""))
+        .select("path", *keep, "line", "record", odd_quotes.alias("unterminated"))
+        .select(
+            "path", *keep, "line", "unterminated",
+            F.when(F.col("unterminated"), F.col("record")).otherwise(F.regexp_replace("record", r"(?:\r\n|\n|\r)\z", "")).alias("raw"),
+        )
+        .withColumn("fields", _fields(F.col("raw")))
     )
 
 
@@ -233,22 +184,22 @@ def file_verdicts(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def loaded_rows(files: DataFrame, layout: "DataFrame | Layout") -> DataFrame:
+def loaded_rows(files: DataFrame, layout: "DataFrame | Layout", keep: tuple[str, ...] = ()) -> DataFrame:
     """Wide sales rows of every numbered file without a bad line.
 
-    Columns: folder, file_number, line and the 49 business columns.  Each
-    data line of a loaded file gives one row; a byte-identical copy of a file
+    Columns: folder, file_number, line, the file columns in ``keep`` and the 49
+    business columns.  Each data line of a loaded file gives one row; a byte-identical copy of a file
     loads again, as the load reads every numbered file it finds.  Only
     numbered files are parsed, each once: a file's verdict is a window over
     its own lines, which all sit in one partition after the parse.
     """
     spec = Layout.of(layout)
-    numbered = with_file_parts(files.select("path", "body")).where(F.col("file_number").isNotNull())
-    lines = landing_lines(numbered).withColumn("reason", spec.reason())
+    numbered = with_file_parts(files.select("path", "body", *keep)).where(F.col("file_number").isNotNull())
+    lines = landing_lines(numbered, keep).withColumn("reason", spec.reason())
     judged = with_file_parts(lines).withColumn(
         "_file_bad", F.max(F.col("reason").isNotNull()).over(Window.partitionBy("path"))
     )
-    return judged.where(~F.col("_file_bad")).select("folder", "file_number", "line", *spec.typed())
+    return judged.where(~F.col("_file_bad")).select("folder", "file_number", "line", *keep, *spec.typed())
 
 
 def file_status(files: DataFrame, layout: "DataFrame | Layout") -> DataFrame:
@@ -278,9 +229,10 @@ def file_status(files: DataFrame, layout: "DataFrame | Layout") -> DataFrame:
 
 def bad_lines(files: DataFrame, layout: DataFrame) -> DataFrame:
     """Every bad data line of every landed file, numbered or not, with its reason."""
-    return checked_lines(files, layout).where(F.col("reason").isNotNull()).select(
-        "path", "line", "raw", "reason"
-    )
+    reason = Layout.of(layout).reason()
+    # Exploding the one reason keeps the filter above the split; pushed below, it would split a line again for every check.
+    judged = landing_lines(files).select("path", "line", "raw", F.explode_outer(F.array(reason)).alias("reason"))
+    return judged.where(F.col("reason").isNotNull())
 
 
 def ignored_files(files: DataFrame) -> DataFrame:

@@ -6,9 +6,8 @@ arrival order.  Each micro-batch is handled with ``foreachBatch``:
 
 * the batch's files go through the same landing load as batch deliveries
   (a file is judged alone, so batch boundaries do not change any verdict);
-* its output goes to a folder named by the batch id, overwritten whole, so a
-  batch replayed after a restart from the checkpoint replaces its own output
-  instead of adding to it: every file counts exactly once.
+* a batch replayed after a restart from the checkpoint adds nothing: every file
+  counts exactly once.
 
 Running totals (per store and day, per month) are kept as versions: the
 version of batch ``k`` is the newest earlier version plus the batch's totals,
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import parse_sale_date
 from ..session import list_dirs, path_exists
+from ..sinks import wide_table as W
 from ..sources import landing as L
 
 LANDING_SCHEMA = "path string, body string, landed_at timestamp"
@@ -50,38 +50,21 @@ def _run(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint
     query.awaitTermination()
 
 
-def ingest(spark: SparkSession, source_dir: str, layout: DataFrame, sink_dir: str, checkpoint_dir: str) -> None:
-    """Load every landed file that arrived since the last run into ``sink_dir``.
+def ingest(spark: SparkSession, source_dir: str, layout: DataFrame, table: str, checkpoint_dir: str) -> None:
+    """Append every landed file that arrived since the last run to the wide table at ``table``.
 
-    Loaded rows go to ``<sink>/rows/batch=<id>`` and each file's verdict to
-    ``<sink>/files/batch=<id>``.
+    Each micro-batch is one load of the table, with its own range of new ids and its
+    report of files.  A batch that a restart repeats finds its files loaded.
     """
     spec = L.Layout(layout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        L.loaded_rows(batch, spec).write.mode("overwrite").parquet(f"{sink_dir}/rows/batch={batch_id}")
-        lines = L.checked_lines(batch, spec)
-        L.file_verdicts(batch, lines).select(
-            "path",
-            "folder",
-            "file_number",
-            F.when(F.col("file_number").isNull(), "Ignored")
-            .when(F.col("first_bad").isNull(), "Imported")
-            .otherwise("Skipped")
-            .alias("status"),
-            F.when(F.col("first_bad").isNull(), F.col("lines")).otherwise(F.lit(0)).alias("rows"),
-        ).write.mode("overwrite").parquet(f"{sink_dir}/files/batch={batch_id}")
+        W.append_landing(spark, table, batch.persist(), spec)
         batch.unpersist()
 
     _run(landing_source(spark, source_dir), handle, checkpoint_dir)
 
 
-def ingested_rows(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """All rows loaded so far by ``ingest``."""
-    return spark.read.parquet(f"{sink_dir}/rows").drop("batch")
-
-
 # ------------------------------------------------------------ running totals
 
 

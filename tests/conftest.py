@@ -12,6 +12,9 @@ import tempfile
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from sales_star.schema import WIDE_COLUMNS
 
 
 def data_root() -> str:
@@ -67,3 +70,21 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
+
+
+def delivery(spark, wide, parts: list[tuple[str, int]]):
+    """Landing files with a few sales each, made up from the wide table; the seller's country differs by folder."""
+    import csv
+    import io
+
+    rows = [r.asDict() for r in wide.where("sale_seller_id is not null").orderBy("id").limit(5).collect()]
+    files = []
+    for folder, number in parts:
+        text = io.StringIO()
+        out = csv.writer(text)
+        out.writerow(WIDE_COLUMNS)
+        for i, row in enumerate(rows, 1):
+            changed = row | {"id": i, "sale_seller_id": 900_000 + i, "seller_country": folder, "product_description": "plain"}
+            out.writerow([changed[c] for c in WIDE_COLUMNS])
+        files.append((f"landing/{folder}/mock_data_{number}.csv", text.getvalue()))
+    return spark.createDataFrame(files, "path string, body string").withColumn("landed_at", F.current_timestamp())

@@ -12,6 +12,7 @@ from sales_star.plans import reports as R
 from sales_star.plans import star as S
 from sales_star.schema import SALE_COLUMNS, STAR_TABLES, WIDE_COLUMNS
 from sales_star.session import fresh_dir
+from sales_star.sinks import wide_table as W
 from sales_star.sinks.tables import read_committed
 from sales_star.sources import landing as L
 from sales_star.sources.csv_files import export_numbered_csv, read_files_whole
@@ -19,7 +20,7 @@ from sales_star.sources.jdbc import read_in_slices, replace_and_read_back
 from sales_star.sources.tables import read_landing, read_layout, read_table, read_wide
 
 from .compare import assert_same_rows, normalise
-from .conftest import duck_for
+from .conftest import delivery, duck_for
 
 
 @pytest.fixture(scope="module", params=["sf0001", "odd"])
@@ -135,28 +136,6 @@ def test_fact_by_month_rerun_replaces(spark, folder):
     assert back.exceptAll(fact).count() == 0 and fact.exceptAll(back).count() == 0
 
 
-def test_landing_append_is_exact_and_idempotent(spark, folder):
-    files, layout = read_landing(spark, folder), read_layout(spark, folder)
-    wide = read_wide(spark, folder)
-    path = fresh_dir(spark, "wide")
-    J.create_wide_table(spark, wide, path)
-    J.write_landing_batch(spark, path, J.pending_files(spark, path, files), layout)
-    J.load_landing(spark, path, files, layout)
-    J.load_landing(spark, path, files, layout)
-    out = J.read_wide_table(spark, path)
-    loaded = L.loaded_rows(files, layout).select(*SALE_COLUMNS)
-    want = normalise(wide.select(*SALE_COLUMNS).collect()) + normalise(loaded.collect())
-    assert normalise(out.select(*SALE_COLUMNS).collect()) == want
-    ids = out.agg(F.count("id"), F.countDistinct("id")).collect()[0]
-    assert ids[0] == ids[1] == out.count()
-    max_old = wide.agg(F.max("id")).collect()[0][0]
-    new = out.join(wide.select("id"), "id", "left_anti")
-    assert new.count() == loaded.count() and new.agg(F.min("id")).collect()[0][0] > max_old
-    held = {(r.folder, r.file_number): r.rows_in_table for r in J.rows_per_file(spark, path, files).collect()}
-    status = {(r.folder, r.file_number): r.rows for r in L.file_status(files, layout).collect()}
-    assert held == status
-
-
 def test_csv_round_trip(spark, folder):
     wide = read_wide(spark, folder)
     root = fresh_dir(spark, "csv")
@@ -192,12 +171,12 @@ def test_incremental_merge_equals_full_build(spark, folder):
     star_root, wide_path = fresh_dir(spark, "star"), fresh_dir(spark, "wide")
     J.start_incremental_star(spark, wide, star_root)
     before = spark.read.parquet(f"{star_root}/dim_store").collect()
-    J.create_wide_table(spark, wide, wide_path)
+    W.create(spark, wide_path, wide)
     folders = J.load_landing(spark, wide_path, files, layout)
-    table = spark.read.parquet(wide_path)
+    table = W.read_with_lineage(spark, wide_path)
     for f in folders + folders:
         J.merge_into_star(spark, star_root, table.where(F.col("source_folder") == f).select(*WIDE_COLUMNS), f"landing:{f}")
-    full = S.build_star(J.read_wide_table(spark, wide_path))
+    full = S.build_star(W.read(spark, wide_path))
     for name in STAR_TABLES:
         got = spark.read.parquet(f"{star_root}/{name}").select(*full[name].columns)
         assert normalise(got.collect()) == normalise(full[name].collect()), name
@@ -222,52 +201,16 @@ def test_monthly_upsert_equals_recompute(spark, folder):
     assert normalise(J.current_monthly_report(spark, root).collect()) == normalise(want.collect())
 
 
-def _delivery(spark, wide, parts: list[tuple[str, int]]):
-    """Landing files with a few sales each, made up from the wide table; the seller's country differs by folder."""
-    import csv
-    import io
-
-    rows = [r.asDict() for r in wide.where("sale_seller_id is not null").orderBy("id").limit(5).collect()]
-    files = []
-    for folder, number in parts:
-        text = io.StringIO()
-        out = csv.writer(text)
-        out.writerow(WIDE_COLUMNS)
-        for i, row in enumerate(rows, 1):
-            changed = row | {"id": i, "sale_seller_id": 900_000 + i, "seller_country": folder, "product_description": "plain"}
-            out.writerow([changed[c] for c in WIDE_COLUMNS])
-        files.append((f"landing/{folder}/mock_data_{number}.csv", text.getvalue()))
-    return spark.createDataFrame(files, "path string, body string").withColumn("landed_at", F.current_timestamp())
-
-
-def test_a_file_that_arrives_late_is_loaded_once(spark, sf0001):
-    wide, layout, path = read_wide(spark, sf0001), read_layout(spark, sf0001), fresh_dir(spark, "wide")
-    J.create_wide_table(spark, wide, path)
-    for numbers, rows in (([1], 5), ([1, 8], 10), ([1, 8], 10)):
-        J.load_landing(spark, path, _delivery(spark, wide, [("a", n) for n in numbers]), layout)
-        table = spark.read.parquet(path)
-        assert table.where("source_folder is not null").count() == rows
-        assert table.select("id").distinct().count() == table.count() == wide.count() + rows
-
-
-def test_a_stopped_table_creation_is_finished(spark, sf0001):
-    wide, path = read_wide(spark, sf0001), fresh_dir(spark, "wide")
-    left = wide.limit(3).withColumn("load", F.lit("base"))
-    left.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("load").parquet(path)
-    J.create_wide_table(spark, wide, path)
-    assert J.read_wide_table(spark, path).count() == wide.count()
-
-
 def test_merge_follows_ids_when_folders_disagree(spark, sf0001):
     wide, layout = read_wide(spark, sf0001), read_layout(spark, sf0001)
     star_root, path = fresh_dir(spark, "star"), fresh_dir(spark, "wide")
     J.start_incremental_star(spark, wide, star_root)
-    J.create_wide_table(spark, wide, path)
-    folders = J.load_landing(spark, path, _delivery(spark, wide, [(f, 1) for f in "cadb"]), layout)
-    table = spark.read.parquet(path)
+    W.create(spark, path, wide)
+    folders = J.load_landing(spark, path, delivery(spark, wide, [(f, 1) for f in "cadb"]), layout)
+    table = W.read_with_lineage(spark, path)
     for f in folders:
         J.merge_into_star(spark, star_root, table.where(F.col("source_folder") == f).select(*WIDE_COLUMNS), f"landing:{f}")
-    full = S.build_star(J.read_wide_table(spark, path))["dim_seller"]
+    full = S.build_star(W.read(spark, path))["dim_seller"]
     merged = spark.read.parquet(f"{star_root}/dim_seller").select(*full.columns)
     assert normalise(merged.collect()) == normalise(full.collect())
 

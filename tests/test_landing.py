@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import decimal
+import random
 import re
 
 import pytest
@@ -80,17 +81,18 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
-def test_split_records_dialect():
-    # Made-up text exercising the dialect's corners.
-    body = 'h1,h2,h3\na,"b ""q"", c",\n"",x,"multi\nline"\n\n1,2,"open'
-    recs = L.split_records(body)
-    assert recs[1] == ('a,"b ""q"", c",', ["a", 'b "q", c', None], False)
-    assert recs[2] == ('"",x,"multi\nline"', ["", "x", "multi\nline"], False)
-    assert recs[3] == ("", [None], False)
-    assert recs[4][2] is True and recs[4][1][2] == "open"
-    assert recs == brute_records(body)
-    assert L.split_records("h\n") == [("h", ["h"], False)]
-    assert L.split_records("") == []
+def test_lines_follow_the_dialect(spark):
+    # Made-up texts exercising the dialect's corners, then random ones of its special characters.
+    rng = random.Random(5)
+    bodies = ["", "h", "h\n", "h\n\n", "h\r\na\rb\n\r\n", 'h1,h2,h3\na,"b ""q"", c",\n"",x,"multi\nline"\n\n1,2,"open', 'h\n""""\n"a"b"c"\n"""a"\n"', "h\n,\n,,"]
+    bodies += ["h\n" + "".join(rng.choice('ab,""\n\r ') for _ in range(rng.randrange(40))) for _ in range(400)]
+    files = spark.createDataFrame([(str(i), b) for i, b in enumerate(bodies)], "path string, body string")
+    found = {(int(r.path), r.line): (r.raw, r.unterminated, r.fields) for r in L.landing_lines(files).collect()}
+    expected = {(i, n): record for i, b in enumerate(bodies) for n, record in enumerate(brute_records(b)) if n}
+    assert found.keys() == expected.keys()
+    for place, (raw, fields, open_quote) in expected.items():
+        assert found[place][:2] == (raw, open_quote), place
+        assert open_quote or found[place][2] == fields, place
 
 
 def test_status_and_bad_lines_match_brute_force(spark, folder):
