@@ -264,6 +264,33 @@ def star_build_rerun(spark: SparkSession, folder: str) -> DataFrame:
     return counts
 
 
+def superseded_runs_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and finished runs of each star and report table after old runs were removed while new ones were being written."""
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    from .plans import jobs as J
+    from .schema import STAR_TABLES
+    from .session import fresh_dir
+    from .sinks import tables as T
+
+    wide, star_root, report_root = read_wide(spark, folder), fresh_dir(spark, "star"), fresh_dir(spark, "reports")
+    for _ in range(2):
+        J.star_build(spark, wide, star_root)
+        J.report_build(spark, star_root, report_root)
+    J.build_star_tables(spark, wide, star_root, tables=["dim_store", "dim_seller"])
+    begun = R.report(J.read_star(spark, star_root), "report_time_monthly")
+    T.write_report(begun, T.table_version_path(report_root, "report_time_monthly", T.new_run_id()))
+    counts = []
+    for root, names in ((star_root, STAR_TABLES), (report_root, list(R.REPORTS))):
+        T.remove_superseded(spark, root)
+        for name, table in T.read_committed(spark, root, names).items():
+            kept = len(T.finished_runs(spark, root, name))
+            counts.append(table.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"), F.lit(kept).cast("bigint").alias("finished_runs")))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def reports_job(spark: SparkSession, folder: str) -> DataFrame:
     """Star build, then all eighteen reports written and committed; rows per report."""
     from .plans import jobs as J

@@ -20,6 +20,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.fill import fill_defaults
+from ..session import list_dirs, path_exists
+
+
+#: Tables of each run that this process finished, by root folder and run id: what it may remove again.
+_FINISHED: dict[tuple[str, str], list[str]] = {}
 
 
 def new_run_id() -> str:
@@ -50,13 +55,12 @@ def commit_run(spark: SparkSession, root: str, run_id: str, counts: dict[str, in
     """Record a finished run with the row count of each of its tables."""
     rows = spark.createDataFrame(list(counts.items()), "table_name string, rows bigint")
     rows.coalesce(1).write.mode("errorifexists").parquet(f"{root.rstrip('/')}/_commits/run={run_id}")
+    _FINISHED[root, run_id] = list(counts)
     return spark.read.parquet(f"{root.rstrip('/')}/_commits/run={run_id}")
 
 
 def latest_run(spark: SparkSession, root: str) -> str | None:
     """Newest committed run under ``root``, or None when nothing is committed."""
-    from ..session import list_dirs, path_exists
-
     base = f"{root.rstrip('/')}/_commits"
     runs = [d[len("run="):] for d in list_dirs(spark, base) if d.startswith("run=")]
     done = [r for r in runs if path_exists(spark, f"{base}/run={r}/_SUCCESS")]
@@ -71,10 +75,34 @@ def read_committed(spark: SparkSession, root: str, tables: list[str]) -> dict[st
     return {name: spark.read.parquet(table_version_path(root, name, run_id)) for name in tables}
 
 
-def committed_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts of the newest committed run, one row per table."""
-    run_id = latest_run(spark, root)
-    return spark.read.parquet(f"{root.rstrip('/')}/_commits/run={run_id}").select("table_name", "rows")
+def finished_runs(spark: SparkSession, root: str, table: str) -> list[str]:
+    """Committed runs whose data for ``table`` is still stored, oldest first."""
+    done = set(list_dirs(spark, f"{root.rstrip('/')}/_commits"))
+    return [d[len("run="):] for d in list_dirs(spark, f"{root.rstrip('/')}/{table}") if d in done]
+
+
+def remove_superseded(spark: SparkSession, root: str) -> list[str]:
+    """Delete the data of this process's finished runs under ``root``, all but the newest finished run.
+
+    Readers take the newest finished run, so they lose nothing, and neither does a run
+    still being written: it has no commit record.  Runs of other processes are left
+    to them.  A run's record goes last, so a clean-up that was stopped finds the rest
+    when it is repeated.  Returns the ids of the runs removed.
+    """
+    newest, removed = latest_run(spark, root), []
+    for made_in, run_id in sorted(_FINISHED):
+        if made_in == root and run_id != newest:
+            for table in _FINISHED[made_in, run_id]:
+                _delete(spark, table_version_path(root, table, run_id))
+            _delete(spark, f"{root.rstrip('/')}/_commits/run={run_id}")
+            del _FINISHED[made_in, run_id]
+            removed.append(run_id)
+    return removed
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict, mode: str = "overwrite") -> None:

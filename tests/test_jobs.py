@@ -12,6 +12,7 @@ from sales_star.plans import reports as R
 from sales_star.plans import star as S
 from sales_star.schema import SALE_COLUMNS, STAR_TABLES, WIDE_COLUMNS
 from sales_star.session import fresh_dir
+from sales_star.sinks import tables as T
 from sales_star.sinks import wide_table as W
 from sales_star.sinks.tables import read_committed
 from sales_star.sources import landing as L
@@ -71,6 +72,25 @@ def test_stopped_star_run_stays_invisible(spark, folder):
     assert normalise(again.collect()) == normalise(first.collect())
 
 
+def test_cleanup_keeps_the_newest_run_and_the_unfinished_one(spark):
+    root = fresh_dir(spark, "runs")
+
+    def write(run_id, rows, tables=("a", "b")):
+        return {t: T.write_table(spark.range(rows), T.table_version_path(root, t, run_id)) for t in tables}
+
+    old, new, begun, foreign = (f"{i}" for i in (1, 3, 4, 2))
+    for run_id, rows in ((old, 5), (foreign, 6), (new, 7)):
+        T.commit_run(spark, root, run_id, write(run_id, rows))
+    del T._FINISHED[root, foreign]  # as if another process had made it
+    part = write(begun, 8, ["a"])
+    assert T.remove_superseded(spark, root) == [old]
+    assert T.remove_superseded(spark, root) == []
+    assert T.finished_runs(spark, root, "a") == T.finished_runs(spark, root, "b") == [foreign, new]
+    assert [t.count() for t in read_committed(spark, root, ["a", "b"]).values()] == [7, 7]
+    T.commit_run(spark, root, begun, part | write(begun, 8, ["b"]))
+    assert [t.count() for t in read_committed(spark, root, ["a", "b"]).values()] == [8, 8]
+
+
 def test_report_build_counts(spark, folder):
     star_root, report_root = fresh_dir(spark, "star"), fresh_dir(spark, "reports")
     J.star_build(spark, read_wide(spark, folder), star_root)
