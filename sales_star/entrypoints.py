@@ -158,6 +158,11 @@ def customer_purchase_span(spark: SparkSession, folder: str) -> DataFrame:
     return A.customer_purchase_span(_star(spark, folder, ()))
 
 
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers of each first-purchase month who buy again in later months, and their revenue."""
+    return A.cohort_retention(_star(spark, folder, ()))
+
+
 def rating_sales_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return A.rating_sales_correlation(_star(spark, folder, ()))
 

@@ -181,6 +181,30 @@ def customer_purchase_span(star: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def cohort_retention(star: dict[str, DataFrame]) -> DataFrame:
+    """Customers by the month of their first purchase: how many buy in each later month, and for how much.
+
+    Sales are first reduced to one row per customer and month, so a customer with very
+    many sales weighs no more than another in the two joins and groupings that follow.
+    ``month_number`` is 0 for the first month, in which every customer is active.
+    """
+    f = star["fact_sales"].where(F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull())
+    months = f.groupBy("customer_id", F.trunc("sale_date", "month").alias("month")).agg(F.sum("sale_total_price").alias("spent"))
+    cohorts = months.groupBy("customer_id").agg(F.min("month").alias("cohort_start"))
+    per_month = months.join(cohorts, "customer_id").groupBy("cohort_start", "month").agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("spent").cast("decimal(22,2)").alias("revenue")
+    )
+    # All customers of a cohort buy in its first month.
+    sizes = per_month.where("month = cohort_start").select("cohort_start", F.col("active_customers").alias("cohort_size"))
+    return per_month.join(sizes, "cohort_start").select(
+        "cohort_start",
+        F.months_between("month", "cohort_start").cast("int").alias("month_number"),
+        "active_customers",
+        "cohort_size",
+        "revenue",
+    )
+
+
 def rating_sales_correlation(star: dict[str, DataFrame]) -> DataFrame:
     """Pearson correlation of product rating with units sold and with revenue."""
     ps = product_sales(star)
@@ -283,6 +307,17 @@ SELECT customer_id, min(sale_date) AS first_sale, max(sale_date) AS last_sale,
 FROM fact_sales WHERE customer_id IS NOT NULL GROUP BY customer_id
 """
 
+# Active customers and revenue per cohort of first purchase month and later month, as DuckDB SQL.
+COHORT_RETENTION_SQL = STAR_CTES_SQL + """
+, f AS (SELECT customer_id, CAST(date_trunc('month', sale_date) AS DATE) AS month, sale_total_price,
+               min(CAST(date_trunc('month', sale_date) AS DATE)) OVER (PARTITION BY customer_id) AS cohort_start
+        FROM fact_sales WHERE customer_id IS NOT NULL AND sale_date IS NOT NULL),
+s AS (SELECT cohort_start, count(DISTINCT customer_id) AS cohort_size FROM f GROUP BY cohort_start)
+SELECT cohort_start, CAST(date_diff('month', cohort_start, month) AS INTEGER) AS month_number,
+       count(DISTINCT customer_id) AS active_customers, cohort_size, CAST(sum(sale_total_price) AS DECIMAL(22,2)) AS revenue
+FROM f JOIN s USING (cohort_start) GROUP BY cohort_start, month, cohort_size
+"""
+
 QUARTER_CHANGE_SQL = STAR_CTES_SQL + """
 , q AS (SELECT CAST(year(sale_date) AS INTEGER) AS year, CAST(quarter(sale_date) AS INTEGER) AS quarter,
                CAST(sum(sale_total_price) AS DECIMAL(22,2)) AS total_revenue

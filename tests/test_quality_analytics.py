@@ -37,6 +37,7 @@ STAR_CASES = {
     "approx_top_products": (A.heavy_products, A.HEAVY_PRODUCTS_SQL),
     "stores_top5_per_country": (A.stores_top5_per_country, A.STORES_TOP5_PER_COUNTRY_SQL),
     "customer_purchase_span": (A.customer_purchase_span, A.CUSTOMER_PURCHASE_SPAN_SQL),
+    "customer_cohort_retention": (A.cohort_retention, A.COHORT_RETENTION_SQL),
     "time_quarter_change": (A.quarter_change, A.QUARTER_CHANGE_SQL),
 }
 
