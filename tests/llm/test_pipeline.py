@@ -40,3 +40,11 @@ def test_near_copies_go_whatever_their_ids(spark, tmp_path):
     rows = [(None, texts[0]), (None, texts[0].upper()), (7, texts[1]), (7, texts[1].upper()), (8, texts[2]), (None, texts[2]), (9, texts[2])]
     kept = corpus_pipeline.distinct_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()
     assert sorted((r["doc_id"] or 0, texts.index(r["text"].lower())) for r in kept) == [(0, 0), (7, 1), (8, 2)]
+
+
+def test_short_answers_in_a_benchmark_drop_no_ordinary_text(spark, tmp_path):
+    items = [(1, "yes"), (2, "the United States"), (3, "Who painted the old bridge?")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, "yes, we moved to the United States"), (2, "quiz: who painted the old bridge"), (3, "the old bridge")]
+    kept = corpus_pipeline.unseen_benchmarks(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
