@@ -18,6 +18,11 @@ from sales_star.llm.simhash import near_duplicates
 from sales_star.session import fresh_dir
 
 
+#: Words of a benchmark item from which a text that holds it goes.  Shorter ones, such as
+#: the answers "yes" or "42", stand in ordinary texts too.
+LEAST_ITEM_WORDS = 5
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the model trained on ``labels`` gives a quality below 0.3."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
@@ -35,10 +40,10 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def unseen_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage."""
+    """Drop documents that hold a passage of a benchmark item of ``LEAST_ITEM_WORDS`` words or more."""
     row = F.xxhash64("doc_id", "text")  # tells rows apart whose ids are null or repeated
     found = find_contamination(docs.select(row.alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.select(F.col("doc_id").alias("_row")).distinct(), row == F.col("_row"), "left_anti")
+    return docs.join(found.where(F.col("n_item") >= LEAST_ITEM_WORDS).select(F.col("doc_id").alias("_row")).distinct(), row == F.col("_row"), "left_anti")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
