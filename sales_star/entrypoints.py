@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import analytics as A
+from .plans import baskets as B
 from .plans import quality as Q
 from .plans import reports as R
 from .plans import star as S
@@ -163,6 +164,11 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return A.cohort_retention(_star(spark, folder, ()))
 
 
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """The five other products that most customers of each product also bought."""
+    return B.bought_together(_star(spark, folder, ()))
+
+
 def rating_sales_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return A.rating_sales_correlation(_star(spark, folder, ()))
 
@@ -306,6 +312,14 @@ def reports_job(spark: SparkSession, folder: str) -> DataFrame:
     return J.report_build(spark, star_root, fresh_dir(spark, "reports"))
 
 
+def sellers_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every seller's revenue, sales, average check and customers, written and read back."""
+    from .plans import jobs as J
+    from .session import fresh_dir
+
+    return J.seller_report_build(spark, _star(spark, folder, ()), fresh_dir(spark, "sellers"))
+
+
 def report_sort_order(spark: SparkSession, folder: str) -> DataFrame:
     """Reports written with their display rank, read back: per report rows, rank span, order breaks."""
     from .plans import jobs as J
@@ -366,6 +380,42 @@ def landing_to_reports_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return star_counts.unionByName(report_counts.select(F.col("report_name").alias("table_name"), "rows"))
 
 
+def refresh_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """After a refresh from new deliveries: all revenue, and what each mart shows, leaves out or has lost."""
+    from .plans import jobs as J
+    from .session import fresh_dir
+    from .sinks import wide_table as W
+    from .sinks.tables import read_committed
+
+    star_root, report_root = fresh_dir(spark, "star"), fresh_dir(spark, "reports")
+    wide = W.read(spark, _appended(spark, folder))
+    J.star_build(spark, wide, star_root)
+    J.report_build(spark, star_root, report_root)
+    return Q.revenue_reconciliation(wide, read_committed(spark, report_root, [name for name, _, _ in Q.MART_REVENUE.values()]))
+
+
+def landing_file_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide table after each delivery folder recalled its latest loaded file."""
+    from pyspark.sql import functions as F
+
+    from .plans import jobs as J
+    from .session import fresh_dir
+    from .sinks import wide_table as W
+
+    path = _appended(spark, folder)
+    arrived = W.file_reports(spark, path).where("status = 'Imported' and rows > 0").join(_landing(spark, folder)[0].select("path", "landed_at"), "path")
+    latest = arrived.groupBy("folder").agg(F.max_by("path", F.struct("landed_at", "file_number")).alias("path"))
+    J.recall_files(spark, path, latest, fresh_dir(spark, "star"), fresh_dir(spark, "reports"))
+    return W.read(spark, path)
+
+
+def monthly_report_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue before and after each delivery folder, for the months it changes."""
+    from .plans import jobs as J
+
+    return J.monthly_revisions(read_wide(spark, folder), *_landing(spark, folder))
+
+
 def duplicate_sales_repair(spark: SparkSession, folder: str) -> DataFrame:
     """The wide table without repeated sales, after star and reports were rebuilt from it."""
     from .plans import jobs as J

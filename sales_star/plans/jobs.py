@@ -14,7 +14,7 @@ import json
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_sale_date
@@ -134,6 +134,14 @@ def report_build(spark: SparkSession, star_root: str, report_root: str, ranked:
     return out.select(F.col("table_name").alias("report_name"), "rows")
 
 
+def seller_report_build(spark: SparkSession, star: dict[str, DataFrame], root: str) -> DataFrame:
+    """Write the sellers report, replacing any earlier one, and return it as stored."""
+    name, run_id = "report_sellers", new_run_id()
+    rows = write_report(R.sellers(R.seller_sales(star)), table_version_path(root, name, run_id))
+    commit_run(spark, root, run_id, {name: rows})
+    return read_committed(spark, root, [name])[name]
+
+
 def report_build_jdbc(
     spark: SparkSession,
     star_root: str,
@@ -270,6 +278,18 @@ def repair_duplicates(spark: SparkSession, path: str, star_root: str, report_roo
     return removed
 
 
+def recall_files(spark: SparkSession, path: str, files: DataFrame, star_root: str, report_root: str) -> int:
+    """Take the rows of recalled landing files out of the wide table at ``path``, then rebuild star and reports.
+
+    Safe to stop at any point and to repeat, as ``repair_duplicates`` is.  Returns the
+    number of rows removed.
+    """
+    removed = W.recall(spark, path, files)
+    star_build(spark, W.read(spark, path), star_root)
+    report_build(spark, star_root, report_root)
+    return removed
+
+
 # -------------------------------------------------------- incremental star
 
 
@@ -344,11 +364,11 @@ def incremental_star_counts(spark: SparkSession, star_root: str) -> DataFrame:
 # ------------------------------------------------------ monthly upsert
 
 
-def monthly_totals(wide_rows: DataFrame) -> DataFrame:
-    """Revenue, orders and units per (year, month) of wide rows, null dates as 0/0."""
+def monthly_totals(wide_rows: DataFrame, *keys: str) -> DataFrame:
+    """Revenue, orders and units per ``keys`` and (year, month) of wide rows, null dates as 0/0."""
     d = parse_sale_date("sale_date")
     return wide_rows.groupBy(
-        F.coalesce(F.year(d), F.lit(0)).alias("year"), F.coalesce(F.month(d), F.lit(0)).alias("month")
+        *keys, F.coalesce(F.year(d), F.lit(0)).alias("year"), F.coalesce(F.month(d), F.lit(0)).alias("month")
     ).agg(
         F.sum("sale_total_price").alias("total_revenue"),
         F.count(F.lit(1)).alias("num_orders"),
@@ -366,6 +386,34 @@ def merge_monthly(report: DataFrame, delta: DataFrame) -> DataFrame:
     )
 
 
+def monthly_revisions(wide: DataFrame, files: DataFrame, layout: DataFrame) -> DataFrame:
+    """How each delivery folder changes the monthly revenue that was reported before it.
+
+    Folders count in the order of their last file's arrival, then by name.  One row per
+    folder and month it has sales in; ``revenue_before`` is null for a month that the
+    report did not have yet.  Only monthly sums meet in a window, never sales.
+    """
+    revenue = F.coalesce("total_revenue", F.lit(0)).cast("decimal(22,2)").alias("revenue")
+    arrived = L.with_file_parts(files.select("path", "landed_at")).groupBy("folder").agg(F.max("landed_at").alias("arrived"))
+    added = monthly_totals(L.loaded_rows(files, layout), "folder").join(arrived, "folder").select("folder", "arrived", "year", "month", "num_orders", revenue)
+    first = monthly_totals(wide).select(F.lit(None).cast("string").alias("folder"), F.lit(None).cast("timestamp").alias("arrived"), "year", "month", "num_orders", revenue)
+    earlier = Window.partitionBy("year", "month").orderBy(F.col("arrived").asc_nulls_first(), F.col("folder").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.sum("revenue").over(earlier).cast("decimal(22,2)")
+    return (
+        first.unionByName(added)
+        .withColumn("revenue_before", before)
+        .where(F.col("folder").isNotNull())
+        .select(
+            "folder",
+            "year",
+            "month",
+            F.col("num_orders").alias("sales_added"),
+            "revenue_before",
+            (F.coalesce("revenue_before", F.lit(0)) + F.col("revenue")).cast("decimal(22,2)").alias("revenue_after"),
+        )
+    )
+
+
 def _latest_version(spark: SparkSession, root: str) -> int:
     return max(int(name.removesuffix(".json")) for name in list_files(spark, f"{root}/versions") if name.endswith(".json"))
 

@@ -7,6 +7,9 @@ unpivoted, so a 50-column profile is one scan, not fifty.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -210,6 +213,37 @@ def wide_limit_violations(wide: DataFrame, layout: DataFrame) -> DataFrame:
     )
 
 
+#: Per mart: the report that shows all its revenue, that column, and the wide columns a sale needs to be in it.
+MART_REVENUE: dict[str, tuple[str, str, list[str]]] = {
+    "products": ("report_products_revenue_by_category", "category_revenue", ["sale_product_id"]),
+    "customers": ("report_customers_by_country", "country_total_spent", ["sale_customer_id"]),
+    "time": ("report_time_monthly", "total_revenue", []),
+    "stores": ("report_stores_by_location", "location_revenue", ["store_name", "store_city"]),
+    "suppliers": ("report_suppliers_by_country", "country_revenue", ["sale_product_id", "supplier_name", "supplier_email"]),
+    "quality": ("report_quality_rating", "total_revenue", ["sale_product_id"]),
+}
+
+
+def revenue_reconciliation(wide: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
+    """Per mart, the revenue of all sales, what its written report shows, and what it leaves out by design.
+
+    ``unexplained_revenue`` is the rest: anything but 0 was lost or counted twice.
+    The sales are read once for all marts, and only one row of sums is joined.
+    """
+    price, total = F.col("sale_total_price"), lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(32,2)")
+    lacks = lambda needed: reduce(or_, [F.col(c).isNull() for c in needed], F.lit(False))
+    source = wide.agg(total(price).alias("source_revenue"), *[total(F.when(lacks(needed), price)).alias(f"_{mart}") for mart, (_, _, needed) in MART_REVENUE.items()])
+    shown = reduce(DataFrame.unionByName, [reports[name].agg(F.lit(mart).alias("mart"), total(column).alias("report_revenue")) for mart, (name, column, _) in MART_REVENUE.items()])
+    unlinked = F.coalesce(*[F.when(F.col("mart") == mart, F.col(f"_{mart}")) for mart in MART_REVENUE])
+    return shown.crossJoin(F.broadcast(source)).select(
+        "mart",
+        "source_revenue",
+        "report_revenue",
+        unlinked.alias("unlinked_revenue"),
+        (F.col("source_revenue") - F.col("report_revenue") - unlinked).cast("decimal(32,2)").alias("unexplained_revenue"),
+    )
+
+
 # ------------------------------------------------------------ reference SQL
 
 RAW_COUNT_SQL = "SELECT count(*) AS rows FROM mock_data"

@@ -122,6 +122,22 @@ def monthly_sales(star: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def seller_sales(star: dict[str, DataFrame]) -> DataFrame:
+    """Per selling clerk: revenue, sales, average check and customers served, with its dim_seller row."""
+    agg = (
+        star["fact_sales"]
+        .where(F.col("seller_id").isNotNull())
+        .groupBy("seller_id")
+        .agg(
+            F.sum("sale_total_price").alias("total_revenue"),
+            F.count(F.lit(1)).alias("num_sales"),
+            avg_half_up(F.col("sale_total_price"), 2, "decimal(13,2)").alias("avg_check"),
+            F.count_distinct("customer_id").alias("num_customers"),
+        )
+    )
+    return agg.join(star["dim_seller"], "seller_id", "inner")
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -271,6 +287,16 @@ def quality_most_reviews(ps: DataFrame) -> DataFrame:
     return fill_defaults(out)
 
 
+def sellers(ss: DataFrame) -> DataFrame:
+    """Every seller with its sales; a report of its own, outside the six marts."""
+    return fill_defaults(
+        ss.select(
+            "seller_id", "seller_first_name", "seller_last_name", "seller_country",
+            "total_revenue", "num_sales", "avg_check", "num_customers",
+        )
+    )
+
+
 # Report name -> (shared aggregate, builder).
 REPORTS: dict[str, tuple] = {
     "report_products_top10": (product_sales, products_top10),
@@ -575,3 +601,14 @@ SELECT product_id, coalesce(product_name, '') AS product_name, coalesce(product_
        coalesce(total_revenue, 0) AS total_revenue
 FROM product_sales
 """
+
+REPORT_SELLERS_SQL = _S + f"""
+, seller_sales AS (
+  SELECT seller_id, CAST(sum(sale_total_price) AS DECIMAL(22,2)) AS total_revenue, count(*) AS num_sales,
+         {_HALF_UP_CHECK} AS avg_check, count(DISTINCT customer_id) AS num_customers
+  FROM fact_sales WHERE seller_id IS NOT NULL GROUP BY seller_id)
+SELECT seller_id, coalesce(seller_first_name, '') AS seller_first_name, coalesce(seller_last_name, '') AS seller_last_name,
+       coalesce(seller_country, '') AS seller_country, coalesce(total_revenue, 0) AS total_revenue, num_sales,
+       coalesce(avg_check, 0) AS avg_check, num_customers
+FROM seller_sales JOIN dim_seller USING (seller_id)
+"""

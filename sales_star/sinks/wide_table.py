@@ -6,7 +6,7 @@ a job stopped anywhere leaves either the old table or the new one.
 
 ``<path>/rows/load=<id>``      rows, with the landing file and line they came from
 ``<path>/files/load=<id>``     report of each landing file: status, rows, error
-``<path>/removed/load=<id>``   rows that a repair took out
+``<path>/removed/load=<id>``   rows that a repair or a recall took out
 ``<path>/record/<n>.json``     load id, first and last row id, rows; ``whole`` if the
                                load replaces everything before it
 
@@ -164,18 +164,44 @@ def remove_duplicates(spark: SparkSession, path: str) -> int:
     marked = table.withColumn("_row", digest).join(copies, "_row", "left").drop("_row")
     load = new_run_id()
     _, _, removed = _write_rows(marked.where("id > kept_id"), f"{path}/removed/load={load}")
-    if not removed:
+    if removed:
+        gone = spark.read.parquet(f"{path}/removed/load={load}").select("id")
+        _replace(spark, path, record, load, table.join(gone, "id", "left_anti"), file_reports(spark, path))
+    return removed
+
+
+def recall(spark: SparkSession, path: str, files: DataFrame) -> int:
+    """Take out exactly the rows that came from the landing files whose ``path`` is in ``files``; returns their number.
+
+    The files stay in the report as ``Recalled``, so later loads leave them out, also
+    one that had not arrived yet.  Files recalled before change nothing.  The rows
+    removed are kept, without a ``kept_id`` (see ``removed_rows``).
+    """
+    record, reports = loads(spark, path), file_reports(spark, path).drop("load")
+    asked = L.with_file_parts(files.select("path").where("path is not null").distinct())
+    new = asked.join(reports.where("status = 'Recalled'"), "path", "left_anti").select("path", "folder", "file_number")
+    if new.isEmpty():
         return 0
-    gone = spark.read.parquet(f"{path}/removed/load={load}").select("id")
-    first, last, rows = _write_rows(table.join(gone, "id", "left_anti"), f"{path}/rows/load={load}")
-    file_reports(spark, path).drop("load").write.parquet(f"{path}/files/load={load}")
-    last = max([last, *(r.last_id for r in record if r.last_id is not None)])  # ids are never given again
-    _commit(spark, path, record, load, True, (first, last, rows))
+    origin = [F.col("folder").alias("source_folder"), F.col("file_number").alias("source_file_number")]
+    table, load = read_with_lineage(spark, path).drop("load"), new_run_id()
+    recalled = table.join(new.select(*origin), ["source_folder", "source_file_number"], "left_semi")
+    _, _, removed = _write_rows(recalled.withColumn("kept_id", F.lit(None).cast("bigint")), f"{path}/removed/load={load}")
+    marked = new.select("path", "folder", "file_number", F.lit("Recalled").alias("status"), F.lit(0).cast("bigint").alias("rows"), F.lit("").alias("error"))
+    left = table.join(new.select(*origin), ["source_folder", "source_file_number"], "left_anti")
+    _replace(spark, path, record, load, left, reports.join(new, "path", "left_anti").unionByName(marked))
     return removed
 
 
+def _replace(spark: SparkSession, path: str, record: list[Row], load: str, rows: DataFrame, reports: DataFrame) -> None:
+    """Record ``rows`` and the file ``reports`` as the whole table from now on."""
+    first, last, size = _write_rows(rows.select(*WIDE_COLUMNS, *LINEAGE), f"{path}/rows/load={load}")
+    reports.drop("load").write.parquet(f"{path}/files/load={load}")
+    last = max((i for i in [last, *(r.last_id for r in record)] if i is not None), default=None)  # ids are never given again
+    _commit(spark, path, record, load, True, (first, last, size))
+
+
 def removed_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Every row that repairs took out, with ``kept_id``."""
+    """Every row that repairs and recalls took out, with ``kept_id``."""
     schema = _schema({c: WIDE_TYPES[c] for c in WIDE_COLUMNS} | LINEAGE | {"kept_id": "bigint"})
     folders = set(list_files(spark, f"{path}/removed"))
     return _read(spark, path, "removed", [r for r in loads(spark, path) if f"load={r.load}" in folders], schema)

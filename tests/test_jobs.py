@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sales_star.operators.ids import consecutive_ids
 from sales_star.plans import analytics
 from sales_star.plans import jobs as J
+from sales_star.plans import quality as Q
 from sales_star.plans import reports as R
 from sales_star.plans import star as S
 from sales_star.schema import SALE_COLUMNS, STAR_TABLES, WIDE_COLUMNS
@@ -101,6 +102,45 @@ def test_report_build_counts(spark, folder):
     assert monthly.where(F.col("year").isNull()).count() == 0
 
 
+def test_sellers_report_is_replaced(spark, folder):
+    root, wide = fresh_dir(spark, "sellers"), read_wide(spark, folder)
+    J.seller_report_build(spark, S.build_star(wide.limit(10), ()), root)
+    assert_same_rows(J.seller_report_build(spark, S.build_star(wide, ()), root), duck_for(folder), R.REPORT_SELLERS_SQL)
+
+
+def test_reconciliation_explains_all_revenue_but_what_was_lost(spark, folder):
+    wide = read_wide(spark, folder)
+    star = S.build_star(wide)
+    reports = {name: R.report(star, name) for name, _, _ in Q.MART_REVENUE.values()}
+    found = {r.mart: r for r in Q.revenue_reconciliation(wide, reports).collect()}
+    sales = [r for r in wide.collect() if r.sale_total_price is not None]
+    for mart, (_, _, needed) in Q.MART_REVENUE.items():
+        row = found[mart]
+        assert row.source_revenue == sum(r.sale_total_price for r in sales)
+        assert row.unlinked_revenue == sum(r.sale_total_price for r in sales if any(r[c] is None for c in needed))
+        assert row.unexplained_revenue == 0
+    # A month that went missing from the stored report.
+    month = reports["report_time_monthly"].where("year > 0").first()
+    lost = reports | {"report_time_monthly": reports["report_time_monthly"].where(f"not (year = {month.year} and month = {month.month})")}
+    found = {r.mart: r.unexplained_revenue for r in Q.revenue_reconciliation(wide, lost).collect()}
+    assert found == dict.fromkeys(Q.MART_REVENUE, 0) | {"time": month.total_revenue}
+    nothing = Q.revenue_reconciliation(wide.limit(0), {name: df.limit(0) for name, df in reports.items()})
+    assert {tuple(r)[1:] for r in nothing.collect()} == {(0, 0, 0, 0)}
+
+
+def test_monthly_revisions_follow_the_folders(spark, folder):
+    files, layout, wide = read_landing(spark, folder), read_layout(spark, folder), read_wide(spark, folder)
+    report = {(r.year, r.month): r.total_revenue or 0 for r in J.monthly_totals(wide).collect()}
+    expected = []
+    for name in [r.folder for r in L.folder_summary(files, layout).orderBy("last_landed_at", "folder").collect()]:
+        arrived = L.with_file_parts(files).where(F.col("folder") == name).select(*files.columns)
+        for r in J.monthly_totals(L.loaded_rows(arrived, layout)).collect():
+            before = report.get((r.year, r.month))
+            report[r.year, r.month] = (before or 0) + (r.total_revenue or 0)
+            expected.append((name, r.year, r.month, r.num_orders, before, report[r.year, r.month]))
+    assert expected and normalise(J.monthly_revisions(wide, files, layout).collect()) == normalise(expected)
+
+
 def test_ranked_reports_keep_display_order(spark, folder):
     star_root, report_root = fresh_dir(spark, "star"), fresh_dir(spark, "reports")
     J.star_build(spark, read_wide(spark, folder), star_root)

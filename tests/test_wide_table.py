@@ -139,3 +139,27 @@ def test_a_stopped_monthly_merge_counts_once(spark, sf0001, monkeypatch):
     assert J.upsert_monthly_report(spark, root, files, layout)
     assert not J.upsert_monthly_report(spark, root, files, layout)
     assert J.current_monthly_report(spark, root).agg(F.sum("num_orders")).first()[0] == wide.count() + 10
+
+
+def test_recalled_files_leave_and_never_return(spark, sf0001, monkeypatch):
+    wide, layout, path = read_wide(spark, sf0001), read_layout(spark, sf0001), fresh_dir(spark, "wide")
+    W.create(spark, path, wide)
+    files = delivery(spark, wide, [("a", 1), ("a", 2), ("b", 1), ("b", 2)])
+    W.append_landing(spark, path, files.where("path != 'landing/b/mock_data_2.csv'"), layout)
+    before = W.read_with_lineage(spark, path).drop("load").collect()
+    # One file that was loaded, and one that has not arrived yet.
+    recalled = spark.createDataFrame([("landing/a/mock_data_2.csv",), ("landing/b/mock_data_2.csv",), (None,)], "path string")
+    with monkeypatch.context() as patch:
+        patch.setattr(W, "write_once", stop)
+        with pytest.raises(Stopped):
+            W.recall(spark, path, recalled)
+    assert normalise(W.read_with_lineage(spark, path).drop("load").collect()) == normalise(before)
+    assert W.recall(spark, path, recalled) == 5
+    left = [r for r in before if (r.source_folder, r.source_file_number) != ("landing/a", 2)]
+    for _ in range(2):
+        assert normalise(W.read_with_lineage(spark, path).drop("load").collect()) == normalise(left)
+        assert W.recall(spark, path, recalled) == 0
+        assert W.append_landing(spark, path, files, layout) is None
+    assert W.removed_rows(spark, path).count() == 5
+    W.append_landing(spark, path, delivery(spark, wide, [("c", 1)]), layout)
+    assert W.read(spark, path).select("id").distinct().count() == len(left) + 5
