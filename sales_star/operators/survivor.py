@@ -1,10 +1,10 @@
 """One row per key, attributes taken from the key's earliest row.
 
 When a key's rows disagree (drifted e-mail, changed price, ...), the row with
-the smallest order value wins, deterministically.  ``min_by`` over a struct is
-an ordinary aggregate: each task combines its rows first (map-side), so a key
-that holds a third of the table shuffles one partial row per task, not its
-rows.  The struct keeps null attributes as they are.
+the smallest id wins.  The smallest id per key comes from a hash aggregate over
+the key columns alone: each task combines its rows first, so a key that holds a
+third of the table shuffles one partial row per task.  The surviving rows are then
+picked by id, so no attribute is ever sorted or aggregated.
 """
 
 from __future__ import annotations
@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def first_ids(df: DataFrame, keys: list[str], name: str, order_col: str = "id") -> DataFrame:
+    """Per distinct ``keys`` (null is a value), the smallest ``order_col`` as ``name``."""
+    return df.groupBy(*keys).agg(F.min(order_col).alias(name))
+
+
 def earliest_per_key(
     df: DataFrame,
     keys: list[str],
@@ -21,15 +26,11 @@ def earliest_per_key(
     first_col: str | None = None,
 ) -> DataFrame:
     """Group ``df`` by ``keys`` (null is a value) and keep the attributes of
-    the row with the smallest ``order_col``.
+    the row with the smallest ``order_col``, which is unique and never null.
 
     With ``first_col`` set, the smallest ``order_col`` itself is returned too:
-    it is unique per key whenever ``order_col`` is unique per row, which makes
-    it a stable surrogate id that needs no extra pass.
+    being unique per key, it makes a stable surrogate id that needs no extra pass.
     """
-    aggs = [F.min_by(F.struct(*attributes), F.col(order_col)).alias("_first")]
-    if first_col:
-        aggs.append(F.min(order_col).alias(first_col))
-    out = df.groupBy(*keys).agg(*aggs)
-    extra = [first_col] if first_col else []
-    return out.select(*keys, *extra, *[F.col(f"_first.{a}").alias(a) for a in attributes])
+    first = first_ids(df, keys, "_first", order_col).select("_first")
+    extra = [F.col(order_col).alias(first_col)] if first_col else []
+    return df.join(first, F.col(order_col) == F.col("_first"), "left_semi").select(*keys, *extra, *attributes)

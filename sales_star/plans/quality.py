@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import parse_sale_date
 from ..schema import DIMENSIONS, SALE_COLUMNS, WIDE_COLUMNS
-from .star import STAR_CTES_SQL, dim_store, dim_supplier, fact_with_natural_keys
+from .star import STAR_CTES_SQL, fact_with_natural_keys, store_keys, supplier_keys
 
 
 def _unpivot(row: DataFrame, names: list[str], value_cols: dict[str, list[str]]) -> DataFrame:
@@ -74,8 +74,8 @@ def fact_key_integrity(wide: DataFrame) -> DataFrame:
     looked up in the dimension it came from (one small lookup per dimension),
     so no join of the fact back to the wide table is needed.
     """
-    store = dim_store(wide)
-    supplier = dim_supplier(wide)
+    store = store_keys(wide)
+    supplier = supplier_keys(wide)
     fact = fact_with_natural_keys(wide, store, supplier)
     parts = []
     for name, dim in (("store", store), ("supplier", supplier)):
@@ -111,21 +111,21 @@ def dim_key_conflicts(wide: DataFrame) -> DataFrame:
     """Per dimension: distinct natural keys, and keys whose rows carry two or
     more distinct attribute tuples.
 
-    A key conflicts exactly when the smallest and the largest of its attribute
-    tuples differ; both are plain partial aggregates, so a hot key costs one
-    partial row per task.
+    A key conflicts when the digests of its attribute tuples (two of 64 bits, nulls
+    marked) are not all the same.  Their minimum and maximum have a fixed width,
+    so Spark aggregates them by hash, and a hot key costs one partial row per task.
     """
     parts = []
     for name, spec in DIMENSIONS.items():
-        attrs = F.struct(*spec["attributes"])
-        per_key = wide.groupBy(*spec["wide_key"]).agg(
-            F.min(attrs).alias("_lo"), F.max(attrs).alias("_hi")
-        )
+        marked = [*spec["attributes"], *[F.col(a).isNull() for a in spec["attributes"]]]
+        digests = [F.xxhash64(F.lit(seed), *marked) for seed in (1, 2)]
+        differ = reduce(or_, [F.min(d) != F.max(d) for d in digests])
+        per_key = wide.groupBy(*spec["wide_key"]).agg(differ.alias("_conflict"))
         parts.append(
             per_key.agg(
                 F.lit(name).alias("dimension"),
                 F.count(F.lit(1)).alias("keys"),
-                F.sum((~F.col("_lo").eqNullSafe(F.col("_hi"))).cast("long")).cast("bigint").alias("conflicting_keys"),
+                F.coalesce(F.sum(F.col("_conflict").cast("long")), F.lit(0)).alias("conflicting_keys"),
             )
         )
     out = parts[0]

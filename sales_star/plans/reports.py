@@ -41,7 +41,7 @@ def product_sales(star: dict[str, DataFrame]) -> DataFrame:
 
 
 def customer_sales(star: dict[str, DataFrame]) -> DataFrame:
-    """Per buying customer: spend, purchases, average check, units."""
+    """Per buying customer: spend, purchases, average check."""
     agg = (
         star["fact_sales"]
         .where(F.col("customer_id").isNotNull())
@@ -50,14 +50,13 @@ def customer_sales(star: dict[str, DataFrame]) -> DataFrame:
             F.sum("sale_total_price").alias("total_spent"),
             F.count(F.lit(1)).alias("num_purchases"),
             avg_half_up(F.col("sale_total_price"), 2, "decimal(13,2)").alias("avg_check"),
-            F.sum("sale_quantity").alias("total_items_bought"),
         )
     )
     return agg.join(star["dim_customer"], "customer_id", "inner")
 
 
 def store_sales(star: dict[str, DataFrame]) -> DataFrame:
-    """Per selling store: revenue, sales, average check, units."""
+    """Per selling store: revenue, sales, average check."""
     agg = (
         star["fact_sales"]
         .where(F.col("store_id").isNotNull())
@@ -66,7 +65,6 @@ def store_sales(star: dict[str, DataFrame]) -> DataFrame:
             F.sum("sale_total_price").alias("total_revenue"),
             F.count(F.lit(1)).alias("num_sales"),
             avg_half_up(F.col("sale_total_price"), 2, "decimal(13,2)").alias("avg_check"),
-            F.sum("sale_quantity").alias("total_items_sold"),
         )
     )
     return agg.join(star["dim_store"], "store_id", "inner")
@@ -88,7 +86,6 @@ def supplier_sales(star: dict[str, DataFrame]) -> DataFrame:
         .agg(
             F.sum("sale_total_price").alias("revenue"),
             F.count(F.lit(1)).alias("sales"),
-            F.sum("sale_quantity").alias("units"),
         )
     )
     prices = star["dim_product"].select("product_id", "product_price")
@@ -102,7 +99,6 @@ def supplier_sales(star: dict[str, DataFrame]) -> DataFrame:
             2,
             "decimal(11,2)",
         ).alias("avg_product_price"),
-        F.sum("units").alias("total_items_sold"),
     )
     return agg.join(star["dim_supplier"], "supplier_id", "inner")
 

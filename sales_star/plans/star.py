@@ -6,8 +6,8 @@ row per natural key with the attributes of the key's earliest sale (smallest
 key's rows.  That id is unique (``id`` is), never null, the same for the same
 input, and it never changes when later rows with larger ids are appended, so
 incremental loads keep every existing id.  It comes out of the same partial
-aggregation that builds the dimension: no extra shuffle, no driver round
-trip, and a re-evaluation yields the very same ids the fact joined against.
+aggregation that builds the dimension, and a re-evaluation yields the very same
+ids the fact joined against.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_sale_date
-from ..operators.survivor import earliest_per_key
+from ..operators.survivor import earliest_per_key, first_ids
 from ..schema import DIMENSIONS
 
 
@@ -60,11 +60,14 @@ def dim_supplier(wide: DataFrame) -> DataFrame:
     return _surrogate_dimension(wide, "supplier")
 
 
-def _lookup(dim: DataFrame, name: str, prefix: str) -> DataFrame:
-    spec = DIMENSIONS[name]
-    return dim.select(
-        F.col(spec["id"]), *[F.col(k).alias(prefix + k) for k in spec["wide_key"]]
-    )
+def store_keys(wide: DataFrame) -> DataFrame:
+    """``dim_store`` without attributes: all that the fact looks up."""
+    return first_ids(wide, DIMENSIONS["store"]["wide_key"], "store_id")
+
+
+def supplier_keys(wide: DataFrame) -> DataFrame:
+    """``dim_supplier`` without attributes: all that the fact looks up."""
+    return first_ids(wide, DIMENSIONS["supplier"]["wide_key"], "supplier_id")
 
 
 def store_history(wide: DataFrame) -> DataFrame:
@@ -84,37 +87,33 @@ def store_history(wide: DataFrame) -> DataFrame:
     )
 
 
-def fact_with_natural_keys(wide: DataFrame, store: DataFrame, supplier: DataFrame) -> DataFrame:
+def fact_with_natural_keys(wide: DataFrame, store: DataFrame | None, supplier: DataFrame | None) -> DataFrame:
     """The fact rows, still carrying each sale's store and supplier natural key.
 
     Store and supplier ids are looked up in the given dimensions by exact,
     null-rejecting equality on the natural key, so a sale with a null key part
-    gets a null id.  The lookups are key-only projections of the dimensions;
-    the planner (with adaptive execution) broadcasts them when their measured
-    size is under the broadcast threshold and sort-merges otherwise, with
-    skew splitting for hot stores.
+    gets a null id; without a dimension all its ids are null.  Only keys are
+    read from the dimensions; the planner (with adaptive execution) broadcasts
+    them when their measured size is under the broadcast threshold and
+    sort-merges otherwise, with skew splitting for hot stores.
     """
-    st = _lookup(store, "store", "_s_")
-    su = _lookup(supplier, "supplier", "_u_")
-    joined = wide.join(
-        st,
-        (wide.store_name == st._s_store_name) & (wide.store_city == st._s_store_city),
-        "left",
-    ).join(
-        su,
-        (wide.supplier_name == su._u_supplier_name)
-        & (wide.supplier_email == su._u_supplier_email),
-        "left",
-    )
-    return joined.select(
+    out = wide
+    for name, dim in (("store", store), ("supplier", supplier)):
+        spec = DIMENSIONS[name]
+        if dim is None:
+            out = out.withColumn(spec["id"], F.lit(None).cast("bigint"))
+        else:
+            known = dim.select(spec["id"], *[F.col(k).alias(f"_{k}") for k in spec["wide_key"]])
+            out = out.join(known, [F.col(k) == F.col(f"_{k}") for k in spec["wide_key"]], "left")
+    return out.select(
         F.col("id").cast("bigint").alias("sale_id"),
         F.col("sale_customer_id").alias("customer_id"),
         F.col("sale_seller_id").alias("seller_id"),
         F.col("sale_product_id").alias("product_id"),
-        F.col("store_id"),
-        F.col("supplier_id"),
-        F.col("sale_quantity"),
-        F.col("sale_total_price"),
+        "store_id",
+        "supplier_id",
+        "sale_quantity",
+        "sale_total_price",
         parse_sale_date("sale_date").alias("sale_date"),
         "store_name",
         "store_city",
@@ -129,7 +128,7 @@ FACT_COLUMNS = [
 ]
 
 
-def fact_sales(wide: DataFrame, store: DataFrame, supplier: DataFrame) -> DataFrame:
+def fact_sales(wide: DataFrame, store: DataFrame | None, supplier: DataFrame | None) -> DataFrame:
     """One row per wide row with its five keys, amounts and parsed sale date."""
     return fact_with_natural_keys(wide, store, supplier).select(*FACT_COLUMNS)
 
@@ -144,50 +143,18 @@ def build_star(wide: DataFrame, lookups: tuple[str, ...] = ("store", "supplier")
     unneeded lookup would cost a scan, an aggregation and a join.  Left-out
     ids are null.
     """
-    store = dim_store(wide)
-    supplier = dim_supplier(wide)
-    if set(lookups) >= {"store", "supplier"}:
-        fact = fact_sales(wide, store, supplier)
-    else:
-        fact = fact_with_lookups(wide, store if "store" in lookups else None, supplier if "supplier" in lookups else None)
+    store = store_keys(wide) if "store" in lookups else None
+    supplier = supplier_keys(wide) if "supplier" in lookups else None
     return {
         "dim_customer": dim_customer(wide),
         "dim_seller": dim_seller(wide),
         "dim_product": dim_product(wide),
-        "dim_store": store,
-        "dim_supplier": supplier,
-        "fact_sales": fact,
+        "dim_store": dim_store(wide),
+        "dim_supplier": dim_supplier(wide),
+        "fact_sales": fact_sales(wide, store, supplier),
     }
 
 
-def fact_with_lookups(wide: DataFrame, store: DataFrame | None, supplier: DataFrame | None) -> DataFrame:
-    """The fact with only the given surrogate lookups joined; the others are null."""
-    out = wide
-    if store is not None:
-        st = _lookup(store, "store", "_s_")
-        out = out.join(st, (out.store_name == st._s_store_name) & (out.store_city == st._s_store_city), "left")
-    else:
-        out = out.withColumn("store_id", F.lit(None).cast("bigint"))
-    if supplier is not None:
-        su = _lookup(supplier, "supplier", "_u_")
-        out = out.join(
-            su, (out.supplier_name == su._u_supplier_name) & (out.supplier_email == su._u_supplier_email), "left"
-        )
-    else:
-        out = out.withColumn("supplier_id", F.lit(None).cast("bigint"))
-    return out.select(
-        F.col("id").cast("bigint").alias("sale_id"),
-        F.col("sale_customer_id").alias("customer_id"),
-        F.col("sale_seller_id").alias("seller_id"),
-        F.col("sale_product_id").alias("product_id"),
-        "store_id",
-        "supplier_id",
-        "sale_quantity",
-        "sale_total_price",
-        parse_sale_date("sale_date").alias("sale_date"),
-    )
-
-
 def _earliest_sql(table: str, key_sql: str, partition: str, cols: list[str]) -> str:
     return (
         f"{table} AS (SELECT {key_sql}, {', '.join(cols)} FROM mock_data "

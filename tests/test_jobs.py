@@ -196,11 +196,13 @@ def test_fact_by_month_rerun_replaces(spark, folder):
     assert back.exceptAll(fact).count() == 0 and fact.exceptAll(back).count() == 0
 
 
-def test_csv_round_trip(spark, folder):
+@pytest.mark.parametrize("folders", [1, 3])
+def test_csv_round_trip(spark, folder, folders):
     wide = read_wide(spark, folder)
     root = fresh_dir(spark, "csv")
-    paths = export_numbered_csv(wide, f"{root}/landing/export")
-    assert [p.rsplit("/", 1)[1] for p in paths] == [f"mock_data_{i}.csv" for i in range(1, len(paths) + 1)]
+    paths = export_numbered_csv(wide, f"{root}/landing/export", file_rows=-(-wide.count() // (10 * folders)))
+    names = [f"{root}/landing/export{f}/mock_data_{i}.csv" for f in ["", "_2", "_3"][:folders] for i in range(1, 11)]
+    assert paths == names[: len(paths)] and len(paths) > 10 * (folders - 1)
     files = read_files_whole(spark, paths, relative_to=root)
     layout = read_layout(spark, folder)
     assert {r.status for r in L.file_status(files, layout).where(F.col("rows") > 0).collect()} == {"Imported"}
