@@ -7,6 +7,9 @@ when that count is below what the two set sizes demand.
 Only few documents can reach the demanded count, so the product is taken in blocks
 of documents that may:
 
+* A linked set shares all but a few of its n-grams with one other set.  So a document
+  goes first if more than those few occur in no other set.  A third of all n-grams,
+  chosen by hash, is counted over the whole corpus, which rules most documents out.
 * Two linked sets of at most m n-grams differ in at most d = 2m(1 - t) / (1 + t) of
   them.  N-grams are dealt into more than d parts, so that some part is the same in
   both sets; a digest of each part finds such documents.  No link is missed.
@@ -38,6 +41,10 @@ from sales_star.session import fresh_dir
 _ODD = np.random.default_rng(11).integers(1, 1 << 62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Columns of the incidence matrix that one dense product holds.
 _COLUMNS = 4096
+#: N-grams whose hashes lie below this, a third of all, are counted over the corpus.
+_COUNTED = np.uint64((1 << 64) // 3)
+#: Stands for several sets among their names.
+_SHARED = np.iinfo(np.int64).min
 
 
 def ngram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -177,25 +184,25 @@ def similar_documents(docs: DataFrame, n: int = 4, least: Fraction = Fraction(85
             sizes, nodes = (pa.array(x, pa.int64()) for x in (zip(*sets) if sets else ((), ())))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row"), sizes, nodes], names=["doc_id", "row", "n_shingles", "node"])
 
-    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = {None}  # copies in one task count once
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Chosen n-grams and the set each lies in; _SHARED for those of several sets here, however many."""
         for batch in blocks(batches):
-            digests, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for s in ngram_sets(batch.column("text"), n):
-                name = node(s)
-                if name not in seen:
-                    seen.add(name)
-                    digests.append(parts.digests(s))
-                    nodes.append(np.full(len(digests[-1]), name))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(digests).view(np.int64)), pa.array(np.concatenate(nodes))], names=["digest", "node"])
+            sets = {node(s): s[: np.searchsorted(s, _COUNTED)] for s in ngram_sets(batch.column("text"), n)}
+            grams = np.concatenate([np.zeros(0, np.uint64), *sets.values()])
+            nodes = np.repeat(np.array([name or 0 for name in sets], np.int64), [len(s) for s in sets.values()])
+            order = np.argsort(grams, kind="stable")
+            grams, nodes = grams[order], nodes[order]
+            first = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]][: len(grams)])
+            nodes = np.where(np.diff(np.r_[first, len(grams)]) > 1, _SHARED, nodes[first])
+            yield pa.RecordBatch.from_arrays([pa.array(grams[first].view(np.int64)), pa.array(nodes)], names=["gram", "node"])
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             sets = pa.array([s.tobytes() for s in ngram_sets(batch.column("text"), n)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("node"), sets], names=["node", "grams"])
 
-    def dealt_anew(deal: int):
-        def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def dealt(deal: int):
+        def digests_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 digests = [parts.digests(np.frombuffer(s.as_buffer(), np.uint64), deal) for s in batch.column("grams")]
                 row = np.repeat(np.arange(len(digests)), [len(d) for d in digests])
@@ -204,7 +211,7 @@ def similar_documents(docs: DataFrame, n: int = 4, least: Fraction = Fraction(85
                     names=["block", "digest", "node"],
                 )
 
-        return again
+        return digests_of
 
     def blocks_of(equal: DataFrame) -> DataFrame:
         """Documents connected by equal digests: node and block."""
@@ -215,11 +222,16 @@ def similar_documents(docs: DataFrame, n: int = 4, least: Fraction = Fraction(85
 
     rows = stored(docs.mapInArrow(named, "doc_id long, row long, n_shingles long, node long"), "rows")
 
-    blocked = blocks_of(docs.mapInArrow(dealt, "digest long, node long"))
+    # N-grams of one set only, by set.  One row stands for the copies of a set.
+    held = docs.select("text").mapInArrow(counted, "gram long, node long").groupBy("gram").agg(F.min("node").alias("node"), F.max("node").alias("last"))
+    alone = held.where((F.col("node") == F.col("last")) & (F.col("node") != _SHARED)).groupBy("node").agg(F.count("*").alias("alone"))
+    spare = F.expr(f"n_shingles * {least.denominator - least.numerator} div {least.denominator}")
+    distinct = rows.where("node is not null").groupBy("node").agg(F.min("row").alias("row"), F.first("n_shingles").alias("n_shingles"))
+    chosen = stored(distinct.join(alone, "node", "left").where(F.coalesce("alone", F.lit(0)) <= spare).select("node", "row"), "chosen")
+    sets = stored(docs.join(chosen, "row").select("node", "text").dropDuplicates(["node"]).mapInArrow(listed, "node long, grams binary"), "sets")
 
-    # One document of each set stands for its copies.
-    chosen = rows.join(blocked, "node").groupBy("node").agg(F.min("row").alias("row"))
-    sets = stored(docs.join(chosen, "row").select("node", "text").mapInArrow(listed, "node long, grams binary"), "sets")
+    digests = sets.select("node", F.lit(0).cast("long").alias("block"), "grams").mapInArrow(dealt(0), "block long, digest long, node long")
+    blocked = stored(blocks_of(digests.drop("block")), "blocks")
 
     before = float("inf")
     for deal in range(1, 20):
@@ -229,7 +241,7 @@ def similar_documents(docs: DataFrame, n: int = 4, least: Fraction = Fraction(85
         if now == 0 or now > 0.9 * before:
             break
         before = now
-        again = blocks_of(sets.join(within, "node").select("node", "block", "grams").mapInArrow(dealt_anew(deal), "block long, digest long, node long"))
+        again = blocks_of(sets.join(within, "node").select("node", "block", "grams").mapInArrow(dealt(deal), "block long, digest long, node long"))
         blocked = stored(blocked.join(crowded, "block", "left_anti").select("node", "block").unionByName(again), "blocks")
 
     weight = F.greatest(F.count("*") / piece, F.sum(F.octet_length("grams")) / (piece * 8000))
