@@ -217,8 +217,11 @@ def similar_documents(docs: DataFrame, n: int = 4, least: Fraction = Fraction(85
         """Documents connected by equal digests: node and block."""
         keys = [c for c in equal.columns if c != "node"]
         lowest = F.first("node").over(Window.partitionBy(*keys).orderBy("node").rowsBetween(Window.unboundedPreceding, 0))
-        near = equal.select(F.col("node").alias("a"), lowest.alias("b")).where("a != b").distinct()
-        return connected_components(near).withColumnRenamed("component", "block")
+        near = equal.select(F.col("node").alias("a"), lowest.alias("b")).where("a != b")
+        # A document and its partners all link to the lowest of them: about one link each, however many digests agree.
+        star = near.withColumn("low", F.min("b").over(Window.partitionBy("a")))
+        ends = star.select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
+        return connected_components(ends.where("a != b").distinct()).withColumnRenamed("component", "block")
 
     rows = stored(docs.mapInArrow(named, "doc_id long, row long, n_shingles long, node long"), "rows")
 
