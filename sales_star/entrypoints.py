@@ -428,6 +428,40 @@ def duplicate_sales_repair(spark: SparkSession, folder: str) -> DataFrame:
     return W.read(spark, path)
 
 
+def missing_keys_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys that sales lacked and got from others with the same contact or product text, after star and reports were rebuilt."""
+    from .plans import jobs as J
+    from .session import fresh_dir
+    from .sinks import wide_table as W
+
+    path = fresh_dir(spark, "wide")
+    W.create(spark, path, read_wide(spark, folder))
+    J.recover_keys(spark, path, fresh_dir(spark, "star"), fresh_dir(spark, "reports"))
+    return W.filled_cells(spark, path)
+
+
+def star_conformed_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores and suppliers of a star with one id for all spellings of a key, with their sales and revenue."""
+    from .plans import jobs as J
+    from .session import fresh_dir
+
+    return J.conformed_build(spark, read_wide(spark, folder), fresh_dir(spark, "star"), fresh_dir(spark, "reports"))
+
+
+def expired_customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide table after personal data of customers without a sale in two years was erased everywhere."""
+    from .plans import jobs as J
+    from .session import fresh_dir
+    from .sinks import wide_table as W
+
+    path, star_root, report_root = fresh_dir(spark, "wide"), fresh_dir(spark, "star"), fresh_dir(spark, "reports")
+    W.create(spark, path, read_wide(spark, folder))
+    J.star_build(spark, W.read(spark, path), star_root)
+    J.report_build(spark, star_root, report_root)
+    J.erase_expired_customers(spark, path, star_root, report_root)
+    return W.read(spark, path)
+
+
 def star_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Star from the wide table, then each loaded landing folder merged in (one merged twice)."""
     from pyspark.sql import functions as F

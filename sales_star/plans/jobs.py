@@ -18,19 +18,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_sale_date
-from ..schema import DIMENSIONS, STAR_TABLES
+from ..schema import CUSTOMER_PERSONAL, DIMENSIONS, STAR_TABLES
 from ..session import list_files, write_once
 from ..sinks import wide_table as W
 from ..sinks.tables import (
     commit_run,
     new_run_id,
+    older_folders,
     read_committed,
+    remove_superseded,
     table_version_path,
     write_report,
     write_report_jdbc,
     write_table,
 )
 from ..sources import landing as L
+from . import keys as K
 from . import reports as R
 from . import star as S
 
@@ -290,6 +293,51 @@ def recall_files(spark: SparkSession, path: str, files: DataFrame, star_root: st
     return removed
 
 
+def recover_keys(spark: SparkSession, path: str, star_root: str, report_root: str) -> int:
+    """Fill the missing keys of sales in the wide table at ``path`` where other sales agree on them, then rebuild star and reports.
+
+    Values filled once never help to fill others, however often this runs.  Returns the
+    number of cells filled; ``sinks.wide_table.filled_cells`` lists them.
+    """
+    filled = W.fill(spark, path, K.missing_keys(W.read(spark, path), W.filled_cells(spark, path)))
+    star_build(spark, W.read(spark, path), star_root)
+    report_build(spark, star_root, report_root)
+    return filled
+
+
+def conformed_build(spark: SparkSession, wide: DataFrame, star_root: str, report_root: str) -> DataFrame:
+    """Build star and reports with one id per real store and supplier, however sales spell its key.
+
+    Returns each store and supplier with the number of spellings merged, its sales and revenue.
+    """
+    known = {name: K.spellings(wide, name).checkpoint(eager=True) for name in ("store", "supplier")}
+    star_build(spark, K.conformed(wide, known), star_root)
+    report_build(spark, star_root, report_root)
+    return K.conformed_sales(read_star(spark, star_root), known)
+
+
+def expired_customers(wide: DataFrame, months: int = 24) -> DataFrame:
+    """``sale_customer_id`` of customers whose last sale lies more than ``months`` before the latest sale of all."""
+    last = wide.groupBy("sale_customer_id").agg(F.max(parse_sale_date("sale_date")).alias("last"))
+    limit = last.agg(F.add_months(F.max("last"), -months).alias("limit"))
+    return last.where("sale_customer_id is not null").join(F.broadcast(limit), F.col("last") < F.col("limit")).select("sale_customer_id")
+
+
+def erase_expired_customers(spark: SparkSession, path: str, star_root: str, report_root: str, months: int = 24) -> list[str]:
+    """Erase personal data of customers who stopped buying from the wide table at ``path``, star and reports.
+
+    Sales, customer ids and countries stay, so no figure changes.  Older versions and
+    runs that still hold the data are deleted if this process wrote them.  Returns the
+    folders of all others, for their owner to delete: until then they hold erased data.
+    """
+    W.erase(spark, path, expired_customers(W.read(spark, path), months).checkpoint(eager=True), CUSTOMER_PERSONAL)
+    star_build(spark, W.read(spark, path), star_root)
+    report_build(spark, star_root, report_root)
+    for root in (star_root, report_root):
+        remove_superseded(spark, root)
+    return W.remove_older(spark, path) + older_folders(spark, star_root, STAR_TABLES) + older_folders(spark, report_root, list(R.REPORTS))
+
+
 # -------------------------------------------------------- incremental star
 
 

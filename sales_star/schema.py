@@ -149,6 +149,9 @@ DIMENSIONS: dict[str, dict] = {
     },
 }
 
+# What the wide table knows about a buyer as a person; their country stays with the sales figures.
+CUSTOMER_PERSONAL: list[str] = [c for c in DIMENSIONS["customer"]["attributes"] if c != "customer_country"]
+
 STAR_TABLES: list[str] = [
     "dim_customer",
     "dim_seller",

@@ -93,14 +93,20 @@ def remove_superseded(spark: SparkSession, root: str) -> list[str]:
     for made_in, run_id in sorted(_FINISHED):
         if made_in == root and run_id != newest:
             for table in _FINISHED[made_in, run_id]:
-                _delete(spark, table_version_path(root, table, run_id))
-            _delete(spark, f"{root.rstrip('/')}/_commits/run={run_id}")
+                delete_folder(spark, table_version_path(root, table, run_id))
+            delete_folder(spark, f"{root.rstrip('/')}/_commits/run={run_id}")
             del _FINISHED[made_in, run_id]
             removed.append(run_id)
     return removed
 
 
-def _delete(spark: SparkSession, path: str) -> None:
+def older_folders(spark: SparkSession, root: str, tables: list[str]) -> list[str]:
+    """Folders of ``tables`` still stored from runs that began before the newest finished one."""
+    newest = f"run={latest_run(spark, root) or ''}"
+    return [f"{root.rstrip('/')}/{t}/{d}" for t in tables for d in list_dirs(spark, f"{root.rstrip('/')}/{t}") if d < newest]
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 

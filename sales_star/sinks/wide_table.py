@@ -7,8 +7,10 @@ a job stopped anywhere leaves either the old table or the new one.
 ``<path>/rows/load=<id>``      rows, with the landing file and line they came from
 ``<path>/files/load=<id>``     report of each landing file: status, rows, error
 ``<path>/removed/load=<id>``   rows that a repair or a recall took out
+``<path>/filled/load=<id>``    cells that were null and got a value later
 ``<path>/record/<n>.json``     load id, first and last row id, rows; ``whole`` if the
-                               load replaces everything before it
+                               load replaces everything before it, ``erased`` if it also
+                               replaces the rows taken out before it
 
 A load may come from a batch or from a stream: a file counts as loaded once it is in a
 recorded report, so a micro-batch that a restart repeats finds nothing to do.  Loads
@@ -19,19 +21,24 @@ began fails and can be started again.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ids import running_offsets
 from ..schema import SALE_COLUMNS, WIDE_COLUMNS, WIDE_TYPES
-from ..session import list_files, write_once
+from ..session import list_dirs, list_files, write_once
 from ..sources import landing as L
-from .tables import new_run_id
+from .tables import delete_folder, new_run_id
 
 LINEAGE = {"source_folder": "string", "source_file_number": "int", "source_line": "int"}
-_RECORD = "number int, load string, whole boolean, first_id bigint, last_id bigint, rows bigint"
+_RECORD = "number int, load string, whole boolean, erased boolean, first_id bigint, last_id bigint, rows bigint"
 _FILES = "path string, folder string, file_number int, status string, rows bigint, error string"
+_CELLS = "id bigint, column_name string, value string"
+
+#: Folders of rows that this process wrote: what it may remove again.
+_WRITTEN: set[str] = set()
 
 
 def _schema(columns: dict[str, str]) -> str:
@@ -82,12 +89,13 @@ def file_reports(spark: SparkSession, path: str) -> DataFrame:
 
 def _write_rows(rows: DataFrame, folder: str) -> tuple[int | None, int | None, int]:
     seen = Observation()
+    _WRITTEN.add(folder)
     rows.observe(seen, F.min("id").alias("first"), F.max("id").alias("last"), F.count(F.lit(1)).alias("rows")).write.parquet(folder)
     return seen.get["first"], seen.get["last"], seen.get["rows"]
 
 
-def _commit(spark: SparkSession, path: str, before: list[Row], load: str, whole: bool, ids: tuple) -> None:
-    line = {"number": len(before), "load": load, "whole": whole, "first_id": ids[0], "last_id": ids[1], "rows": ids[2]}
+def _commit(spark: SparkSession, path: str, before: list[Row], load: str, whole: bool, ids: tuple, erased: bool = False) -> None:
+    line = {"number": len(before), "load": load, "whole": whole, "erased": erased, "first_id": ids[0], "last_id": ids[1], "rows": ids[2]}
     write_once(spark, f"{path}/record/{len(before):012d}.json", json.dumps(line))
 
 
@@ -192,16 +200,83 @@ def recall(spark: SparkSession, path: str, files: DataFrame) -> int:
     return removed
 
 
-def _replace(spark: SparkSession, path: str, record: list[Row], load: str, rows: DataFrame, reports: DataFrame) -> None:
+def fill(spark: SparkSession, path: str, cells: DataFrame) -> int:
+    """Give null cells of the table the values in ``cells`` (id, column_name, value as text); returns their number.
+
+    Each cell may occur once.  The cells are kept (see ``filled_cells``).
+    """
+    record, load = loads(spark, path), new_run_id()
+    _, _, filled = _write_rows(cells.select("id", "column_name", "value"), f"{path}/filled/load={load}")
+    if filled:
+        stored = spark.read.schema(_CELLS).parquet(f"{path}/filled/load={load}")
+        names = [r.column_name for r in stored.select("column_name").distinct().collect()]  # at most one per column
+        values = stored.groupBy("id").agg(*[F.max(F.when(F.col("column_name") == c, F.col("value"))).alias(f"_{c}") for c in names])
+        table = read_with_lineage(spark, path).drop("load").join(values, "id", "left")
+        _replace(spark, path, record, load, table.withColumns({c: F.coalesce(c, F.col(f"_{c}").cast(WIDE_TYPES[c])) for c in names}), file_reports(spark, path))
+    return filled
+
+
+def filled_cells(spark: SparkSession, path: str) -> DataFrame:
+    """Every cell that ``fill`` gave a value: id, column_name, value."""
+    folders = set(list_dirs(spark, f"{path}/filled"))
+    return _read(spark, path, "filled", [r for r in loads(spark, path) if f"load={r.load}" in folders], _CELLS).drop("load")
+
+
+def erase(spark: SparkSession, path: str, owners: DataFrame, columns: list[str]) -> int:
+    """Set ``columns`` to null in all rows whose key is in ``owners`` (one column, no value twice); returns the rows changed.
+
+    Rows that repairs and recalls took out are changed too.  The table is replaced
+    whole or not at all.  Afterwards older versions are removed (see ``remove_older``).
+    """
+    record, load, (key,) = loads(spark, path), new_run_id(), owners.columns
+    held = reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in columns])
+    marked = [
+        rows.drop("load").join(owners.withColumn("_owned", F.lit(True)), key, "left").withColumn("_owned", F.coalesce("_owned", F.lit(False)))
+        for rows in (read_with_lineage(spark, path), removed_rows(spark, path))
+    ]
+    changed = sum(rows.where(F.col("_owned") & held).count() for rows in marked)
+    if changed:
+        table, removed = [rows.withColumns({c: F.when(~F.col("_owned"), F.col(c)) for c in columns}).drop("_owned") for rows in marked]
+        _write_rows(removed, f"{path}/removed/load={load}")
+        _replace(spark, path, record, load, table, file_reports(spark, path), erased=True)
+    return changed
+
+
+def remove_older(spark: SparkSession, path: str) -> list[str]:
+    """Delete the rows stored before the last erasure; returns the folders left to others.
+
+    Only folders that this process wrote are deleted.  A load that began before the
+    erasure and is not recorded yet can never be recorded, so its rows go too.
+    """
+    record = loads(spark, path)
+    last = max((i for i, load in enumerate(record) if load.erased), default=None)
+    if last is None:
+        return []
+    newer, left = {f"load={load.load}" for load in record[last:]}, []
+    for part in ("rows", "removed"):
+        for name in list_dirs(spark, f"{path}/{part}"):
+            folder = f"{path}/{part}/{name}"
+            if name in newer:
+                continue
+            if folder in _WRITTEN:
+                delete_folder(spark, folder)
+                _WRITTEN.discard(folder)
+            else:
+                left.append(folder)
+    return left
+
+
+def _replace(spark: SparkSession, path: str, record: list[Row], load: str, rows: DataFrame, reports: DataFrame, erased: bool = False) -> None:
     """Record ``rows`` and the file ``reports`` as the whole table from now on."""
     first, last, size = _write_rows(rows.select(*WIDE_COLUMNS, *LINEAGE), f"{path}/rows/load={load}")
     reports.drop("load").write.parquet(f"{path}/files/load={load}")
     last = max((i for i in [last, *(r.last_id for r in record)] if i is not None), default=None)  # ids are never given again
-    _commit(spark, path, record, load, True, (first, last, size))
+    _commit(spark, path, record, load, True, (first, last, size), erased)
 
 
 def removed_rows(spark: SparkSession, path: str) -> DataFrame:
     """Every row that repairs and recalls took out, with ``kept_id``."""
     schema = _schema({c: WIDE_TYPES[c] for c in WIDE_COLUMNS} | LINEAGE | {"kept_id": "bigint"})
-    folders = set(list_files(spark, f"{path}/removed"))
-    return _read(spark, path, "removed", [r for r in loads(spark, path) if f"load={r.load}" in folders], schema)
+    record, folders = loads(spark, path), set(list_files(spark, f"{path}/removed"))
+    start = max((i for i, load in enumerate(record) if load.erased), default=0)
+    return _read(spark, path, "removed", [r for r in record[start:] if f"load={r.load}" in folders], schema)
