@@ -1,10 +1,9 @@
 """One row per key, attributes taken from the key's earliest row.
 
 When a key's rows disagree (drifted e-mail, changed price, ...), the row with
-the smallest id wins.  The smallest id per key comes from a hash aggregate over
-the key columns alone: each task combines its rows first, so a key that holds a
-third of the table shuffles one partial row per task.  The surviving rows are then
-picked by id, so no attribute is ever sorted or aggregated.
+the smallest id wins.  Each task first reduces its own rows to the earliest of each
+key, so at most one row per key and task is shuffled: a key that holds a third of the
+table costs next to nothing, and what is sent grows no faster than the table.
 """
 
 from __future__ import annotations
@@ -31,6 +30,8 @@ def earliest_per_key(
     With ``first_col`` set, the smallest ``order_col`` itself is returned too:
     being unique per key, it makes a stable surrogate id that needs no extra pass.
     """
-    first = first_ids(df, keys, "_first", order_col).select("_first")
-    extra = [F.col(order_col).alias(first_col)] if first_col else []
-    return df.join(first, F.col(order_col) == F.col("_first"), "left_semi").select(*keys, *extra, *attributes)
+    earliest = df.groupBy(*keys).agg(
+        F.min(order_col).alias("_first"), F.min_by(F.struct(*attributes), order_col).alias("_row")
+    )
+    extra = [F.col("_first").alias(first_col)] if first_col else []
+    return earliest.select(*keys, *extra, *[F.col("_row")[c].alias(c) for c in attributes])
