@@ -13,16 +13,19 @@ from __future__ import annotations
 import json
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_sale_date
 from ..schema import CUSTOMER_PERSONAL, DIMENSIONS, STAR_TABLES
-from ..session import list_files, write_once
+from ..session import list_dirs, list_files, move, write_once
 from ..sinks import wide_table as W
 from ..sinks.tables import (
     commit_run,
+    delete_folder,
     new_run_id,
     older_folders,
     read_committed,
@@ -341,48 +344,63 @@ def erase_expired_customers(spark: SparkSession, path: str, star_root: str, repo
 # -------------------------------------------------------- incremental star
 
 
-def _dimension_upsert(existing: DataFrame, new_rows: DataFrame, name: str) -> DataFrame:
-    """New keys of one dimension (null-safe on the key), from the new rows only."""
+def _new_members(existing: DataFrame, new_rows: DataFrame, name: str) -> DataFrame:
+    """New keys of one dimension (null-safe on the key), with the load that brings them first."""
     spec = DIMENSIONS[name]
-    build = {
-        "customer": S.dim_customer,
-        "seller": S.dim_seller,
-        "product": S.dim_product,
-        "store": S.dim_store,
-        "supplier": S.dim_supplier,
-    }[name]
-    candidates = build(new_rows)
+    candidates = S.dimension(new_rows, name, keep=("load",))
     keys = [spec["id"]] if len(spec["wide_key"]) == 1 else spec["wide_key"]
-    cond = None
-    for k in keys:
-        c = candidates[k].eqNullSafe(existing[k])
-        cond = c if cond is None else cond & c
-    return candidates.join(existing, cond, "left_anti")
+    same = reduce(lambda a, b: a & b, [candidates[k].eqNullSafe(existing[k]) for k in keys])
+    return candidates.join(existing, same, "left_anti")
 
 
-def merge_into_star(spark: SparkSession, star_root: str, new_rows: DataFrame, load_key: str) -> None:
-    """Merge newly loaded wide rows (ids above all old ones) into a star kept at ``star_root``.
-
-    Dimension keys already present keep their row and surrogate id; new keys
-    are appended with the attributes of their smallest-id new row and, for
-    store and supplier, the smallest new id as surrogate.  The new sales are
-    written as the fact partition ``load_key``, replaced whole, so repeating
-    the merge of a load after a stop changes nothing: its keys already exist
-    and its fact partition is rewritten with the same rows.
+def merge_loads(spark: SparkSession, star_root: str, new_rows: DataFrame) -> None:
+    """Merge newly loaded wide rows (ids above all old ones) into a star kept at ``star_root``, load by load.
+
+    Column ``load`` names each row's load.  Dimension keys already present keep their
+    row and surrogate id; a new key comes with the load of its smallest id, takes that
+    row's attributes and, for store and supplier, that id as surrogate.
+
+    What each load adds is worked out for all loads together, so their number costs no
+    jobs.  Then they are merged one at a time, in the order of their ids, by moving
+    finished files: first the load's dimension rows, last its sales as one fact partition.
+    A stop leaves whole loads and at most some unused dimension rows.  A load whose
+    sales are there is merged already, and merging it again changes nothing.
     """
-    for table, name in [(DIMENSIONS[n]["table"], n) for n in DIMENSIONS]:
+    merged = [unquote(d.removeprefix("load=")) for d in list_dirs(spark, f"{star_root}/fact_sales") if d.startswith("load=")]
+    waiting = new_rows.where(~F.col("load").isin(merged))
+    order = [r.load for r in waiting.groupBy("load").agg(F.min("id").alias("first")).orderBy("first").collect()]
+    if not order:
+        return
+    staged = f"{star_root}/_staged-{new_run_id()}"
+
+    def stage_dimension(name: str) -> DataFrame:
+        table = DIMENSIONS[name]["table"]
         existing = spark.read.parquet(f"{star_root}/{table}")
-        # Materialised in the shared checkpoint folder before appending to the
-        # folder it was computed from.
-        added = _dimension_upsert(existing, new_rows, name).checkpoint(eager=True)
-        if not added.isEmpty():
-            added.write.mode("append").parquet(f"{star_root}/{table}")
-    store = spark.read.parquet(f"{star_root}/dim_store")
-    supplier = spark.read.parquet(f"{star_root}/dim_supplier")
-    fact = S.fact_sales(new_rows, store, supplier).withColumn("load", F.lit(load_key))
-    fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(
-        f"{star_root}/fact_sales"
-    )
+        added = _new_members(existing, waiting, name)
+        added.repartition("load").write.partitionBy("load").parquet(f"{staged}/{table}")
+        new = spark.read.schema(existing.schema).parquet(f"{staged}/{table}")
+        return existing.unionByName(new.select(*existing.columns))
+
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+        known = dict(zip(DIMENSIONS, pool.map(stage_dimension, DIMENSIONS)))
+    fact = S.fact_sales(waiting, known["store"], known["supplier"], keep=("load",))
+    fact.repartitionByRange("load", "sale_id").write.partitionBy("load").parquet(f"{staged}/fact_sales")
+
+    parts = {t: {unquote(d.removeprefix("load=")): d for d in list_dirs(spark, f"{staged}/{t}")} for t in STAR_TABLES}
+    for n, load in enumerate(order):
+        for table in (DIMENSIONS[name]["table"] for name in DIMENSIONS):
+            if load in parts[table]:
+                added = f"{staged}/{table}/{parts[table][load]}"
+                for file in list_files(spark, added):  # a task names its files alike in all loads
+                    move(spark, f"{added}/{file}", f"{star_root}/{table}/load-{n}-{file}")
+        folder = parts["fact_sales"][load]
+        move(spark, f"{staged}/fact_sales/{folder}", f"{star_root}/fact_sales/{folder}")
+    delete_folder(spark, staged)
+
+
+def merge_into_star(spark: SparkSession, star_root: str, new_rows: DataFrame, load_key: str) -> None:
+    """Merge the wide rows of one load into a star kept at ``star_root`` (see ``merge_loads``)."""
+    merge_loads(spark, star_root, new_rows.withColumn("load", F.lit(load_key)))
 
 
 def start_incremental_star(spark: SparkSession, wide: DataFrame, star_root: str) -> None:

@@ -20,44 +20,40 @@ from ..operators.survivor import earliest_per_key, first_ids
 from ..schema import DIMENSIONS
 
 
-def _keyed_dimension(wide: DataFrame, name: str) -> DataFrame:
+def dimension(wide: DataFrame, name: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Dimension ``name`` of ``wide``; columns in ``keep`` come from each key's earliest sale as well."""
     spec = DIMENSIONS[name]
-    (wide_key,) = spec["wide_key"]
-    out = earliest_per_key(wide, [wide_key], spec["attributes"])
-    return out.withColumnRenamed(wide_key, spec["id"])
+    attributes = [*spec["attributes"], *keep]
+    if len(spec["wide_key"]) == 1:
+        (wide_key,) = spec["wide_key"]
+        return earliest_per_key(wide, [wide_key], attributes).withColumnRenamed(wide_key, spec["id"])
+    out = earliest_per_key(wide, spec["wide_key"], attributes, first_col=spec["id"])
+    return out.select(spec["id"], *spec["wide_key"], *attributes)
 
 
 def dim_customer(wide: DataFrame) -> DataFrame:
     """One row per ``sale_customer_id`` (null included) as ``customer_id``."""
-    return _keyed_dimension(wide, "customer")
+    return dimension(wide, "customer")
 
 
 def dim_seller(wide: DataFrame) -> DataFrame:
     """One row per ``sale_seller_id`` (null included) as ``seller_id``."""
-    return _keyed_dimension(wide, "seller")
+    return dimension(wide, "seller")
 
 
 def dim_product(wide: DataFrame) -> DataFrame:
     """One row per ``sale_product_id`` (null included) as ``product_id``."""
-    return _keyed_dimension(wide, "product")
-
-
-def _surrogate_dimension(wide: DataFrame, name: str) -> DataFrame:
-    spec = DIMENSIONS[name]
-    out = earliest_per_key(
-        wide, spec["wide_key"], spec["attributes"], first_col=spec["id"]
-    )
-    return out.select(spec["id"], *spec["wide_key"], *spec["attributes"])
+    return dimension(wide, "product")
 
 
 def dim_store(wide: DataFrame) -> DataFrame:
     """One row per exact (store_name, store_city), nulls included, with store_id."""
-    return _surrogate_dimension(wide, "store")
+    return dimension(wide, "store")
 
 
 def dim_supplier(wide: DataFrame) -> DataFrame:
     """One row per exact (supplier_name, supplier_email), nulls included, with supplier_id."""
-    return _surrogate_dimension(wide, "supplier")
+    return dimension(wide, "supplier")
 
 
 def store_keys(wide: DataFrame) -> DataFrame:
@@ -87,8 +83,10 @@ def store_history(wide: DataFrame) -> DataFrame:
     )
 
 
-def fact_with_natural_keys(wide: DataFrame, store: DataFrame | None, supplier: DataFrame | None) -> DataFrame:
-    """The fact rows, still carrying each sale's store and supplier natural key.
+def fact_with_natural_keys(
+    wide: DataFrame, store: DataFrame | None, supplier: DataFrame | None, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """The fact rows, still carrying each sale's store and supplier natural key and its columns in ``keep``.
 
     Store and supplier ids are looked up in the given dimensions by exact,
     null-rejecting equality on the natural key, so a sale with a null key part
@@ -119,6 +117,7 @@ def fact_with_natural_keys(wide: DataFrame, store: DataFrame | None, supplier: D
         "store_city",
         "supplier_name",
         "supplier_email",
+        *keep,
     )
 
 
@@ -128,9 +127,11 @@ FACT_COLUMNS = [
 ]
 
 
-def fact_sales(wide: DataFrame, store: DataFrame | None, supplier: DataFrame | None) -> DataFrame:
-    """One row per wide row with its five keys, amounts and parsed sale date."""
-    return fact_with_natural_keys(wide, store, supplier).select(*FACT_COLUMNS)
+def fact_sales(
+    wide: DataFrame, store: DataFrame | None, supplier: DataFrame | None, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per wide row with its five keys, amounts and parsed sale date, and its columns in ``keep``."""
+    return fact_with_natural_keys(wide, store, supplier, keep).select(*FACT_COLUMNS, *keep)
 
 
 def build_star(wide: DataFrame, lookups: tuple[str, ...] = ("store", "supplier")) -> dict[str, DataFrame]:

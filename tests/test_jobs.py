@@ -277,6 +277,30 @@ def test_merge_follows_ids_when_folders_disagree(spark, sf0001):
     assert normalise(merged.collect()) == normalise(full.collect())
 
 
+def test_many_loads_merge_in_few_jobs(spark, sf0001):
+    wide, layout = read_wide(spark, sf0001), read_layout(spark, sf0001)
+    star_root, path = fresh_dir(spark, "star"), fresh_dir(spark, "wide")
+    J.start_incremental_star(spark, wide, star_root)
+    W.create(spark, path, wide)
+    folders = J.load_landing(spark, path, delivery(spark, wide, [(f, 1) for f in "hgfedcba"]), layout)
+    rows = W.read_with_lineage(spark, path).where("source_folder is not null").select(*WIDE_COLUMNS, F.col("source_folder").alias("load"))
+    rows = rows.withColumn("sale_customer_id", (F.crc32("load") % 1_000_000 + 1_000_000).cast("int"))  # so that every load brings a new customer
+
+    def jobs_for(loads):
+        group = fresh_dir(spark, "jobs")
+        spark.sparkContext.addJobTag(tag := group.rsplit("/", 1)[1])
+        J.merge_loads(spark, star_root, rows.where(F.col("load").isin(loads)))
+        spark.sparkContext.removeJobTag(tag)
+        return len(spark.sparkContext._jsc.sc().statusTracker().getJobIdsForTag(tag))
+
+    one, rest, again = jobs_for(folders[:1]), jobs_for(folders), jobs_for(folders)
+    assert 0 < again < rest <= one + 2
+    full = S.build_star(wide.unionByName(rows.select(*WIDE_COLUMNS)))
+    for name in STAR_TABLES:
+        got = spark.read.parquet(f"{star_root}/{name}").select(*full[name].columns)
+        assert normalise(got.collect()) == normalise(full[name].collect()), name
+
+
 def test_tables_are_found_with_and_without_suffix(spark):
     root = fresh_dir(spark, "tables")
     spark.range(2).write.parquet(f"{root}/plain")
