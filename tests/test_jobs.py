@@ -210,6 +210,12 @@ def test_csv_round_trip(spark, folder, folders):
     assert normalise(back.collect()) == normalise(wide.select(*SALE_COLUMNS).collect())
 
 
+def test_exported_files_stay_small(spark):
+    paths = export_numbered_csv(spark.range(300_000), f"{fresh_dir(spark, 'csv')}/export")
+    lines = spark.read.text(paths).groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0]
+    assert lines < 25_000
+
+
 def test_jdbc_round_trip_and_sliced_read(spark, folder):
     import uuid
 
