@@ -121,17 +121,18 @@ def append_landing(spark: SparkSession, path: str, files: DataFrame, layout: "Da
     record = loads(spark, path)
     known = _read(spark, path, "files", _current(record), _FILES).select("path")
     numbered = L.with_file_parts(files.select("path", "body", "landed_at")).where(F.col("file_number").isNotNull())
-    lines = F.regexp_count("body", F.lit(r"\r\n|\n|\r")) + 1
-    waiting = numbered.join(known, "path", "left_anti").select("path", "folder", "file_number", lines.cast("long").alias("lines"))
+    waiting = numbered.join(known, "path", "left_anti").select("path", "folder", "file_number", (L.line_ends("body") + 1).alias("lines"))
     # Stored, so files that arrive from now on are left to the next load.
     pending = running_offsets(waiting, ["path"], "lines", "offset")
     if pending.isEmpty():
         return None
 
     last = max((r.last_id for r in record if r.last_id is not None), default=0)
-    chosen = files.select("path", "body", "landed_at").join(pending.select("path", "offset"), "path")
+    # One short row per file is sent to all tasks, so texts are shuffled only to be parsed.
+    places = pending.select("path", (F.lit(last) + F.col("offset")).alias("offset"))
+    chosen = files.select("path", "body", "landed_at").join(F.broadcast(places), "path")
     rows = L.loaded_rows(chosen, layout, keep=("offset",)).select(
-        (F.lit(last) + F.col("offset") + F.col("line")).cast("bigint").alias("id"),
+        (F.col("offset") + F.col("line")).cast("bigint").alias("id"),
         *SALE_COLUMNS,
         F.col("folder").alias("source_folder"),
         F.col("file_number").alias("source_file_number"),
@@ -143,7 +144,7 @@ def append_landing(spark: SparkSession, path: str, files: DataFrame, layout: "Da
     written = spark.read.parquet(f"{path}/rows/load={load}")
     held = written.groupBy(F.col("source_folder").alias("folder"), F.col("source_file_number").alias("file_number")).agg(F.count(F.lit(1)).alias("rows"))
     counted = pending.join(held, ["folder", "file_number"], "left")
-    without = chosen.join(counted.where("rows is null").select("path"), "path")
+    without = chosen.join(F.broadcast(counted.where("rows is null").select("path")), "path")
     problems = L.file_verdicts(without, L.checked_lines(without, layout)).select("path", "first_bad")
     bad = F.col("first_bad").isNotNull()
     counted.join(problems, "path", "left").select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -163,3 +165,26 @@ def test_recalled_files_leave_and_never_return(spark, sf0001, monkeypatch):
     assert W.removed_rows(spark, path).count() == 5
     W.append_landing(spark, path, delivery(spark, wide, [("c", 1)]), layout)
     assert W.read(spark, path).select("id").distinct().count() == len(left) + 5
+
+
+def test_texts_are_shuffled_only_to_be_parsed(spark, sf0001, monkeypatch):
+    """No file's text travels to find out whether the file is new; only the step that parses it deals it out."""
+    path, plans, write = fresh_dir(spark, "wide"), [], W._write_rows
+    W.create(spark, path, read_wide(spark, sf0001))
+
+    def noted(rows, folder):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, folder)
+
+    monkeypatch.setattr(W, "_write_rows", noted)
+    W.append_landing(spark, path, read_landing(spark, sf0001), read_layout(spark, sf0001))
+    (plan,) = plans
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(path#" in line]
+    assert len(shuffles) == 1 and "REPARTITION_BY_NUM" in shuffles[0]
+    assert "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("text", ["", "\n", "a\r\nb\n\rc\r\r\n", "é\r\n\"x\ny\",z"])
+def test_line_ends(spark, text):
+    found = spark.createDataFrame([(text,)], "body string").select(L.line_ends("body")).first()[0]
+    assert found == len(re.findall(r"\r\n|\n|\r", text))
