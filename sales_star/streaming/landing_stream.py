@@ -54,13 +54,15 @@ def ingest(spark: SparkSession, source_dir: str, layout: DataFrame, table: str,
     """Append every landed file that arrived since the last run to the wide table at ``table``.
 
     Each micro-batch is one load of the table, with its own range of new ids and its
-    report of files.  A batch that a restart repeats finds its files loaded.
+    report of files.  A batch that a restart repeats finds its files loaded.  Texts that
+    arrive together in one large file are first dealt to all task slots.
     """
     spec = L.Layout(layout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        W.append_landing(spark, table, batch.persist(), spec)
-        batch.unpersist()
+        files = batch.repartition(spark.sparkContext.defaultParallelism, "path").persist()
+        W.append_landing(spark, table, files, spec)
+        files.unpersist()
 
     _run(landing_source(spark, source_dir), handle, checkpoint_dir)
 

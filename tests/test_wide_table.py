@@ -188,3 +188,12 @@ def test_texts_are_shuffled_only_to_be_parsed(spark, sf0001, monkeypatch):
 def test_line_ends(spark, text):
     found = spark.createDataFrame([(text,)], "body string").select(L.line_ends("body")).first()[0]
     assert found == len(re.findall(r"\r\n|\n|\r", text))
+
+
+def test_streamed_texts_are_dealt_to_all_slots(spark, sf0001, monkeypatch):
+    """Files that arrive together in one stored file do not wait for a single task."""
+    source, seen = fresh_dir(spark, "source"), []
+    delivery(spark, read_wide(spark, sf0001), [("a", 1), ("a", 2)]).coalesce(1).write.parquet(source)
+    monkeypatch.setattr(W, "append_landing", lambda spark, path, files, layout: seen.append(files.rdd.getNumPartitions()))
+    LS.ingest(spark, source, read_layout(spark, sf0001), fresh_dir(spark, "wide"), fresh_dir(spark, "progress"))
+    assert seen == [spark.sparkContext.defaultParallelism]
