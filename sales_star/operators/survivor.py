@@ -26,12 +26,16 @@ def _place(number: Column) -> tuple[Column, Column]:
     return F.shiftright(place, 6), place.bitwiseAND(F.lit(63)).cast("int")
 
 
+def _marks(numbers: DataFrame) -> DataFrame:
+    """The marks of ``numbers`` (one column): ``_word`` and its ``_bits``."""
+    word, bit = _place(F.col(numbers.columns[0]))
+    return numbers.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
+
+
 def _with_marked(df: DataFrame, marked: DataFrame, column: str) -> DataFrame:
     """Rows of ``df`` whose ``column`` is in ``marked`` (one column), and few others, without a shuffle of ``df``."""
-    word, bit = _place(F.col(marked.columns[0]))
-    words = marked.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
     word, bit = _place(F.col(column))
-    return df.join(F.broadcast(words), word == F.col("_word")).where(F.getbit("_bits", bit) == 1).drop("_word", "_bits")
+    return df.join(F.broadcast(_marks(marked)), word == F.col("_word")).where(F.getbit("_bits", bit) == 1).drop("_word", "_bits")
 
 
 def earliest_per_key(

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ids import running_offsets
+from ..operators.membership import with_membership
 from ..schema import SALE_COLUMNS, WIDE_COLUMNS, WIDE_TYPES
 from ..session import list_dirs, list_files, write_once
 from ..sources import landing as L
@@ -232,7 +233,7 @@ def erase(spark: SparkSession, path: str, owners: DataFrame, columns: list[str])
     record, load, (key,) = loads(spark, path), new_run_id(), owners.columns
     held = reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in columns])
     marked = [
-        rows.drop("load").join(owners.withColumn("_owned", F.lit(True)), key, "left").withColumn("_owned", F.coalesce("_owned", F.lit(False)))
+        with_membership(rows.drop("load"), owners, key, "_owned")
         for rows in (read_with_lineage(spark, path), removed_rows(spark, path))
     ]
     changed = sum(rows.where(F.col("_owned") & held).count() for rows in marked)

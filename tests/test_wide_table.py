@@ -184,6 +184,42 @@ def test_texts_are_shuffled_only_to_be_parsed(spark, sf0001, monkeypatch):
     assert "SortMergeJoin" not in plan
 
 
+@pytest.mark.parametrize("change", ["erase"])
+def test_rows_that_stay_are_not_shuffled(spark, sf0001, change):
+    """A new version keeps unchanged rows together as they were stored, however many rows are taken out or changed."""
+    wide, path = read_wide(spark, sf0001), fresh_dir(spark, "wide")
+    # Copies made up for the test.
+    copies = wide.where("id % 5 = 0").withColumn("id", F.col("id") + 1_000_000)
+    W.create(spark, path, wide.unionByName(copies).repartition(4))
+    W.append_landing(spark, path, delivery(spark, wide, [("a", 1), ("a", 2)]), read_layout(spark, sf0001))
+
+    def places():
+        return {r.id: r.file for r in W.read_with_lineage(spark, path).select("id", F.input_file_name().alias("file")).collect()}
+
+    before, changed = places(), set()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if each side of a join were large
+    try:
+        if change == "recall":
+            assert W.recall(spark, path, spark.createDataFrame([("landing/a/mock_data_2.csv",)], "path string")) == 5
+        elif change == "repair":
+            assert W.remove_duplicates(spark, path) >= copies.count()
+        elif change == "fill":
+            cells = wide.where("store_city is null").select("id", F.lit("store_city").alias("column_name"), F.lit("x").alias("value"))
+            changed = {r.id for r in cells.collect()}
+            assert W.fill(spark, path, cells) == len(changed) > 0
+        else:
+            owners = wide.where("sale_customer_id % 2 = 0").select("sale_customer_id").distinct()
+            assert W.erase(spark, path, owners, ["customer_email"]) > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    sources = {}
+    for row, file in places().items():
+        if row not in changed:
+            sources.setdefault(file, set()).add(before[row])
+    assert len(sources) > 1 and all(len(files) == 1 for files in sources.values())
+
+
 @pytest.mark.parametrize("text", ["", "\n", "a\r\nb\n\rc\r\r\n", "é\r\n\"x\ny\",z"])
 def test_line_ends(spark, text):
     found = spark.createDataFrame([(text,)], "body string").select(L.line_ends("body")).first()[0]
