@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ids import running_offsets
-from ..operators.membership import with_membership
+from ..operators.membership import with_candidates, with_membership
 from ..schema import SALE_COLUMNS, WIDE_COLUMNS, WIDE_TYPES
 from ..session import list_dirs, list_files, write_once
 from ..sources import landing as L
@@ -166,17 +166,19 @@ def remove_duplicates(spark: SparkSession, path: str) -> int:
     The rows removed are kept with ``kept_id``, the id of the row that stayed for them (see
     ``removed_rows``).  All other rows keep their ids and values.  Copies are found by the
     digest of a row, and one that holds a third of the table is counted before it is shuffled.
+    Only ids and digests are compared; of whole rows, only those to be removed are shuffled.
     """
     record = loads(spark, path)
     table = read_with_lineage(spark, path).drop("load")
     digest = F.unhex(F.sha2(F.to_json(F.struct(*SALE_COLUMNS), {"ignoreNullFields": "false"}), 256))
     copies = table.groupBy(digest.alias("_row")).agg(F.min("id").alias("kept_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    marked = table.withColumn("_row", digest).join(copies, "_row", "left").drop("_row")
+    repeated = table.select("id", digest.alias("_row")).join(copies, "_row").where("id > kept_id").distinct().checkpoint(eager=True)
+    marked = with_candidates(table, repeated.select("id"), "id", "_marked").where("_marked").drop("_marked")
     load = new_run_id()
-    _, _, removed = _write_rows(marked.where("id > kept_id"), f"{path}/removed/load={load}")
+    _, _, removed = _write_rows(marked.withColumn("_row", digest).join(repeated, ["id", "_row"]).drop("_row"), f"{path}/removed/load={load}")
     if removed:
         gone = spark.read.parquet(f"{path}/removed/load={load}").select("id")
-        _replace(spark, path, record, load, table.join(gone, "id", "left_anti"), file_reports(spark, path))
+        _replace(spark, path, record, load, with_membership(table, gone, "id", "_gone").where(~F.col("_gone")), file_reports(spark, path))
     return removed
 
 
