@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.matching import folded
+from ..operators.membership import with_candidates, with_membership
 from ..schema import DIMENSIONS, WIDE_TYPES
 
 #: Per dimension, the other columns of a sale that tell which key it should have.
@@ -28,17 +29,21 @@ def _comparable(column: str):
 def _missing(wide: DataFrame, filled: DataFrame, name: str) -> DataFrame:
     """``missing_keys`` for one dimension."""
     key = DIMENSIONS[name]["wide_key"]
-    # Evidence may be a text of thousands of words, so its digest is compared.
     known = [f"_evidence{i}" for i in range(len(EVIDENCE[name]))]
     same = [f"_same_{k}" for k in key]
-    sales = wide.select(
-        "id",
-        *key,
-        *[F.unhex(F.sha2(folded(c), 256)).alias(k) for c, k in zip(EVIDENCE[name], known)],
-        *[_comparable(k).alias(s) for k, s in zip(key, same)],
-    ).dropna(subset=known)
-    donors = sales.dropna(subset=key).join(filled.where(F.col("column_name").isin(key)).select("id"), "id", "left_anti")
-    keys = donors.groupBy(*known, *same).agg(F.min("id").alias("donor"))
+
+    def compared(rows: DataFrame) -> DataFrame:
+        # Evidence may be a text of thousands of words, so its digest is compared.
+        return rows.select(
+            "id",
+            *key,
+            *[F.unhex(F.sha2(folded(c), 256)).alias(k) for c, k in zip(EVIDENCE[name], known)],
+            *[_comparable(k).alias(s) for k, s in zip(key, same)],
+        ).dropna(subset=known)
+
+    sales = compared(wide)
+    lending = with_membership(wide.select("id", *key, *EVIDENCE[name]), filled.where(F.col("column_name").isin(key)).select("id"), "id", "_filled")
+    keys = compared(lending.where("not _filled").dropna(subset=key)).groupBy(*known, *same).agg(F.min("id").alias("donor"))
 
     found = []
     for has in product([True, False], repeat=len(key)):
@@ -49,9 +54,10 @@ def _missing(wide: DataFrame, filled: DataFrame, name: str) -> DataFrame:
         # One row per key is left here, so the count tells whether all donors agree.
         agreed = keys.groupBy(*known, *present).agg(F.count(F.lit(1)).alias("keys"), F.min("donor").alias("donor")).where("keys = 1")
         values = F.explode(F.array(*[F.struct(F.lit(k).alias("column_name"), F.col(k).cast("string").alias("value")) for k in absent]))
-        given = agreed.join(wide.select(F.col("id").alias("donor"), *absent), "donor").select(*known, *present, *absent)
         state = reduce(lambda a, b: a & b, [F.col(k).isNotNull() if there else F.col(k).isNull() for k, there in zip(key, has)])
-        found.append(sales.where(state).select("id", *known, *present).join(given, [*known, *present]).select("id", values.alias("cell")).select("id", "cell.*"))
+        helped = sales.where(state).select("id", *known, *present).join(agreed, [*known, *present]).select("id", "donor")
+        donors = with_candidates(wide.select(F.col("id").alias("donor"), *absent), helped.select("donor"), "donor", "_marked").where("_marked")
+        found.append(helped.join(donors, "donor").select("id", values.alias("cell")).select("id", "cell.*"))
     return reduce(DataFrame.unionByName, found)
 
 

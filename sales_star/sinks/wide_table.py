@@ -207,7 +207,8 @@ def recall(spark: SparkSession, path: str, files: DataFrame) -> int:
 def fill(spark: SparkSession, path: str, cells: DataFrame) -> int:
     """Give null cells of the table the values in ``cells`` (id, column_name, value as text); returns their number.
 
-    Each cell may occur once.  The cells are kept (see ``filled_cells``).
+    Each cell may occur once.  The cells are kept (see ``filled_cells``).  Only rows that
+    get a value are shuffled.
     """
     record, load = loads(spark, path), new_run_id()
     _, _, filled = _write_rows(cells.select("id", "column_name", "value"), f"{path}/filled/load={load}")
@@ -215,8 +216,9 @@ def fill(spark: SparkSession, path: str, cells: DataFrame) -> int:
         stored = spark.read.schema(_CELLS).parquet(f"{path}/filled/load={load}")
         names = [r.column_name for r in stored.select("column_name").distinct().collect()]  # at most one per column
         values = stored.groupBy("id").agg(*[F.max(F.when(F.col("column_name") == c, F.col("value"))).alias(f"_{c}") for c in names])
-        table = read_with_lineage(spark, path).drop("load").join(values, "id", "left")
-        _replace(spark, path, record, load, table.withColumns({c: F.coalesce(c, F.col(f"_{c}").cast(WIDE_TYPES[c])) for c in names}), file_reports(spark, path))
+        table = with_candidates(read_with_lineage(spark, path).drop("load"), stored.select("id"), "id", "_marked")
+        given = table.where("_marked").join(values, "id", "left").withColumns({c: F.coalesce(c, F.col(f"_{c}").cast(WIDE_TYPES[c])) for c in names})
+        _replace(spark, path, record, load, table.where("not _marked").unionByName(given.select(*table.columns)), file_reports(spark, path))
     return filled
 
 
