@@ -194,12 +194,13 @@ def recall(spark: SparkSession, path: str, files: DataFrame) -> int:
     new = asked.join(reports.where("status = 'Recalled'"), "path", "left_anti").select("path", "folder", "file_number")
     if new.isEmpty():
         return 0
-    origin = [F.col("folder").alias("source_folder"), F.col("file_number").alias("source_file_number")]
+    # One short row per file is sent to all tasks, so the table is not shuffled.
+    origin = F.broadcast(new.select(F.col("folder").alias("source_folder"), F.col("file_number").alias("source_file_number")))
     table, load = read_with_lineage(spark, path).drop("load"), new_run_id()
-    recalled = table.join(new.select(*origin), ["source_folder", "source_file_number"], "left_semi")
+    recalled = table.join(origin, ["source_folder", "source_file_number"], "left_semi")
     _, _, removed = _write_rows(recalled.withColumn("kept_id", F.lit(None).cast("bigint")), f"{path}/removed/load={load}")
     marked = new.select("path", "folder", "file_number", F.lit("Recalled").alias("status"), F.lit(0).cast("bigint").alias("rows"), F.lit("").alias("error"))
-    left = table.join(new.select(*origin), ["source_folder", "source_file_number"], "left_anti")
+    left = table.join(origin, ["source_folder", "source_file_number"], "left_anti")
     _replace(spark, path, record, load, left, reports.join(new, "path", "left_anti").unionByName(marked))
     return removed
 

@@ -184,7 +184,7 @@ def test_texts_are_shuffled_only_to_be_parsed(spark, sf0001, monkeypatch):
     assert "SortMergeJoin" not in plan
 
 
-@pytest.mark.parametrize("change", ["repair", "fill", "erase"])
+@pytest.mark.parametrize("change", ["recall", "repair", "fill", "erase"])
 def test_rows_that_stay_are_not_shuffled(spark, sf0001, change):
     """A new version keeps unchanged rows together as they were stored, however many rows are taken out or changed."""
     wide, path = read_wide(spark, sf0001), fresh_dir(spark, "wide")
