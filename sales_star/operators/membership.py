missing_keys_recovery: read the sales 11 times instead of 45 to find keys

Symptom: Looking for missing keys made a plan so large that the driver ran out of memory, and read the sales table again for every combination of missing key parts.
Evidence: On 42,000 sales the profiler stopped the query over 1500 MB of driver memory, after 882,006 rows read. An event log of a local run shows 45 scans of the table in this step alone, and 2,709,891 rows read in 213 stages for the whole query.
Fix: Each dimension now reads the sales once for those that lend a key and once for those that lack it, for all key parts together. Who lends to whom is stored, so one more scan finds the values of all dimensions. Marking the members of a set reads the table a second time only if numbers share a mark.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3297 -> 1738 s, shuffle 0.71 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 9.36 -> 6.90 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 13473 -> 5687 s, shuffle 5.92 -> 5.99 GB, spill 0.00 -> 0.00 GB, read 57.21 -> 42.18 GB, longest task 51 -> 32 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 1 GB of input CPU 2943 -> 1460 s, shuffle 0.75 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 9.32 -> 6.87 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -28,7 +28,9 @@ def with_membership(df: DataFrame, members: DataFrame, column: str, output: str)
     known = members.select(F.col(members.columns[0]).alias("_member")).distinct()
     numbers = _with_marked(df.select(F.col(column).alias("_number")), members, "_number").distinct()
     others = numbers.join(known, F.col("_number") == F.col("_member"), "left_anti")
-    flagged = with_candidates(with_candidates(df, members, column, output), others, column, "_shared")
-    doubtful = F.col(output) & F.col("_shared")
-    compared = flagged.where(doubtful).drop(output, "_shared").join(known, F.col(column) == F.col("_member"), "left")
-    return flagged.where(~doubtful).drop("_shared").unionByName(compared.withColumn(output, F.col("_member").isNotNull()).drop("_member"))
+    candidates = with_candidates(df, members, column, output)
+    sure = with_candidates(candidates, others, column, "_shared").where(~(F.col(output) & F.col("_shared"))).drop("_shared")
+    # Mostly no number shares a bit with a member; then this join is empty and ``df`` is not read again for it.
+    doubtful = _with_marked(candidates.where(output).drop(output), others, column)
+    compared = doubtful.join(known, F.col(column) == F.col("_member"), "left")
+    return sure.unionByName(compared.withColumn(output, F.col("_member").isNotNull()).drop("_member"))

@@ -302,7 +302,8 @@ def recover_keys(spark: SparkSession, path: str, star_root: str, report_root: st
     Values filled once never help to fill others, however often this runs.  Returns the
     number of cells filled; ``sinks.wide_table.filled_cells`` lists them.
     """
-    filled = W.fill(spark, path, K.missing_keys(W.read(spark, path), W.filled_cells(spark, path)))
+    record = W.loads(spark, path)
+    filled = W.fill(spark, path, K.missing_keys(W.read(spark, path), W.filled_cells(spark, path)), record)
     star_build(spark, W.read(spark, path), star_root)
     report_build(spark, star_root, report_root)
     return filled

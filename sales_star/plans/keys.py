@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
-from itertools import product
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +26,8 @@ def _comparable(column: str):
     return folded(column) if WIDE_TYPES[column] == "string" else F.col(column)
 
 
-def _missing(wide: DataFrame, filled: DataFrame, name: str) -> DataFrame:
-    """``missing_keys`` for one dimension."""
+def _lent(wide: DataFrame, filled: DataFrame, name: str) -> DataFrame:
+    """Null key parts of one dimension that other sales agree on: id, column_name and donor, the id of the lending sale."""
     key = DIMENSIONS[name]["wide_key"]
     known = [f"_evidence{i}" for i in range(len(EVIDENCE[name]))]
     same = [f"_same_{k}" for k in key]
@@ -36,29 +36,25 @@ def _missing(wide: DataFrame, filled: DataFrame, name: str) -> DataFrame:
         # Evidence may be a text of thousands of words, so its digest is compared.
         return rows.select(
             "id",
-            *key,
             *[F.unhex(F.sha2(folded(c), 256)).alias(k) for c, k in zip(EVIDENCE[name], known)],
             *[_comparable(k).alias(s) for k, s in zip(key, same)],
         ).dropna(subset=known)
 
-    sales = compared(wide)
     lending = with_membership(wide.select("id", *key, *EVIDENCE[name]), filled.where(F.col("column_name").isin(key)).select("id"), "id", "_filled")
     keys = compared(lending.where("not _filled").dropna(subset=key)).groupBy(*known, *same).agg(F.min("id").alias("donor"))
 
-    found = []
-    for has in product([True, False], repeat=len(key)):
-        if all(has):
-            continue
-        present = [s for s, there in zip(same, has) if there]
-        absent = [k for k, there in zip(key, has) if not there]
-        # One row per key is left here, so the count tells whether all donors agree.
-        agreed = keys.groupBy(*known, *present).agg(F.count(F.lit(1)).alias("keys"), F.min("donor").alias("donor")).where("keys = 1")
-        values = F.explode(F.array(*[F.struct(F.lit(k).alias("column_name"), F.col(k).cast("string").alias("value")) for k in absent]))
-        state = reduce(lambda a, b: a & b, [F.col(k).isNotNull() if there else F.col(k).isNull() for k, there in zip(key, has)])
-        helped = sales.where(state).select("id", *known, *present).join(agreed, [*known, *present]).select("id", "donor")
-        donors = with_candidates(wide.select(F.col("id").alias("donor"), *absent), helped.select("donor"), "donor", "_marked").where("_marked")
-        found.append(helped.join(donors, "donor").select("id", values.alias("cell")).select("id", "cell.*"))
-    return reduce(DataFrame.unionByName, found)
+    # For each choice of key parts that a sale may have; one row per key is left here, so the count tells whether all donors agree.
+    agreed = [
+        keys.groupBy(*known, *present).agg(F.count(F.lit(1)).alias("keys"), F.min("donor").alias("donor")).where("keys = 1").drop("keys")
+        for size in range(len(key))
+        for present in combinations(same, size)
+    ]
+    agreed = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), agreed)
+    lacking = compared(wide.where(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])))
+    # Parts that a sale lacks are null on both sides.
+    matches = [lacking[c].eqNullSafe(agreed[c]) for c in agreed.columns if c != "donor"]
+    absent = F.array_compact(F.array(*[F.when(lacking[s].isNull(), F.lit(k)) for k, s in zip(key, same)]))
+    return lacking.join(agreed, matches).select("id", F.explode(absent).alias("column_name"), "donor")
 
 
 def missing_keys(wide: DataFrame, filled: DataFrame) -> DataFrame:
@@ -71,9 +67,14 @@ def missing_keys(wide: DataFrame, filled: DataFrame) -> DataFrame:
 
     ``filled`` (id, column_name) names cells filled earlier: they lend nothing.
     Sales are counted per evidence and key before they are compared, so evidence that a
-    third of all sales share shuffles one row per key and task.
+    third of all sales share shuffles one row per key and task.  Which sale lends to which
+    is stored, so the values of all dimensions are looked up in one pass over the sales.
     """
-    return reduce(DataFrame.unionByName, [_missing(wide, filled, name) for name in EVIDENCE])
+    lent = reduce(DataFrame.unionByName, [_lent(wide, filled, name) for name in EVIDENCE]).checkpoint(eager=True)
+    columns = [k for name in EVIDENCE for k in DIMENSIONS[name]["wide_key"]]
+    sales = wide.select(F.col("id").alias("donor"), *[F.col(c).cast("string").alias(c) for c in columns])
+    donors = with_candidates(sales, lent.select("donor"), "donor", "_marked").where("_marked")
+    return lent.join(donors.unpivot("donor", columns, "column_name", "value"), ["donor", "column_name"]).select("id", "column_name", "value")
 
 
 def spellings(wide: DataFrame, name: str) -> DataFrame:

@@ -205,13 +205,14 @@ def recall(spark: SparkSession, path: str, files: DataFrame) -> int:
     return removed
 
 
-def fill(spark: SparkSession, path: str, cells: DataFrame) -> int:
+def fill(spark: SparkSession, path: str, cells: DataFrame, record: list[Row] | None = None) -> int:
     """Give null cells of the table the values in ``cells`` (id, column_name, value as text); returns their number.
 
     Each cell may occur once.  The cells are kept (see ``filled_cells``).  Only rows that
-    get a value are shuffled.
+    get a value are shuffled.  ``record`` holds the loads that ``cells`` were worked out from,
+    if that was done before: nothing is filled if another load came in between.
     """
-    record, load = loads(spark, path), new_run_id()
+    record, load = record or loads(spark, path), new_run_id()
     _, _, filled = _write_rows(cells.select("id", "column_name", "value"), f"{path}/filled/load={load}")
     if filled:
         stored = spark.read.schema(_CELLS).parquet(f"{path}/filled/load={load}")

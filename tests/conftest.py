@@ -88,3 +88,8 @@ def delivery(spark, wide, parts: list[tuple[str, int]]):
             out.writerow([changed[c] for c in WIDE_COLUMNS])
         files.append((f"landing/{folder}/mock_data_{number}.csv", text.getvalue()))
     return spark.createDataFrame(files, "path string, body string").withColumn("landed_at", F.current_timestamp())
+
+
+def files_read(df) -> int:
+    """How often ``df``, which has run, read stored tables."""
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("FileScan")

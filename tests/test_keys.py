@@ -19,6 +19,7 @@ from sales_star.sinks.tables import read_committed
 from sales_star.sources.tables import read_wide
 
 from .compare import normalise
+from .conftest import files_read
 
 
 def same(value):
@@ -84,6 +85,46 @@ def test_keys_are_filled_only_where_donors_agree(spark):
     assert K.missing_keys(wide.where("false"), W.filled_cells(spark, path)).count() == 0
 
 
+def test_sales_are_read_twice_per_dimension_and_once_for_values(spark, sf0001, monkeypatch):
+    """Once for the sales that lend a key and once for those that lack it, however many key parts there are."""
+    wide, run = read_wide(spark, sf0001), []
+    checkpoint = type(wide).checkpoint
+    monkeypatch.setattr(type(wide), "checkpoint", lambda self, eager=True: run.append(self) or checkpoint(self, eager))
+    found = K.missing_keys(wide, spark.createDataFrame([], "id long, column_name string"))
+    assert found.collect()
+    assert sum(files_read(df) for df in [*run, found]) <= 2 * len(K.EVIDENCE) + 1
+
+
+def test_blank_texts_and_repeated_ids_lend_as_any_other(spark):
+    rows = [
+        {"id": 1, "sale_seller_id": 7, "seller_email": ""},
+        {"id": 1, "sale_seller_id": 7, "seller_email": " "},
+        {"id": 2, "seller_email": ""},
+        {"id": 2, "seller_email": ""},
+        {"id": 3, "seller_email": None},
+        {"id": 4, "supplier_name": "", "supplier_email": "s@x", "supplier_phone": "1"},
+        {"id": 5, "supplier_name": " ", "supplier_phone": "1"},
+        {"id": 6, "supplier_phone": "1"},
+    ]
+    found = K.missing_keys(sales(spark, rows), spark.createDataFrame([], "id long, column_name string"))
+    assert sorted(map(tuple, found.collect())) == [
+        *[(2, "sale_seller_id", "7")] * 4,
+        (5, "supplier_email", "s@x"),
+        (6, "supplier_email", "s@x"),
+        (6, "supplier_name", ""),
+    ]
+
+
+def test_keys_are_not_filled_after_another_load(spark):
+    path = fresh_dir(spark, "wide")
+    W.create(spark, path, sales(spark, [{"id": 1, "customer_email": "c@x"}]))
+    before = W.loads(spark, path)
+    W._replace(spark, path, before, "later", W.read_with_lineage(spark, path), W.file_reports(spark, path))
+    with pytest.raises(FileExistsError):
+        W.fill(spark, path, spark.createDataFrame([(1, "sale_customer_id", "5")], "id long, column_name string, value string"), before)
+    assert W.read(spark, path).first().sale_customer_id is None
+
+
 @pytest.mark.parametrize("source", ["sf0001"])
 def test_one_store_and_supplier_per_real_key(spark, source, request):
     wide = read_wide(spark, request.getfixturevalue(source))
