@@ -119,7 +119,7 @@ def append_landing(spark: SparkSession, path: str, files: DataFrame, layout: "Da
     text has lines, and a row's id is its place there.  Files are parsed once; only
     skipped ones are read again, for the reason.  Returns None when there is nothing to load.
     """
-    record = loads(spark, path)
+    record, layout = loads(spark, path), L.Layout.of(layout)
     known = _read(spark, path, "files", _current(record), _FILES).select("path")
     numbered = L.with_file_parts(files.select("path", "body", "landed_at")).where(F.col("file_number").isNotNull())
     waiting = numbered.join(known, "path", "left_anti").select("path", "folder", "file_number", (L.line_ends("body") + 1).alias("lines"))
