@@ -67,9 +67,9 @@ def _read(spark: SparkSession, path: str, part: str, record: list[Row], schema:
     return spark.read.schema(f"{schema}, load string").option("basePath", f"{path}/{part}").parquet(*folders)
 
 
-def read_with_lineage(spark: SparkSession, path: str) -> DataFrame:
-    """The wide table with the landing folder, file number and line of each row, and its load."""
-    return _read(spark, path, "rows", _current(loads(spark, path)), _schema({c: WIDE_TYPES[c] for c in WIDE_COLUMNS} | LINEAGE))
+def read_with_lineage(spark: SparkSession, path: str, record: list[Row] | None = None) -> DataFrame:
+    """The wide table, now or as of ``record``, with the landing folder, file number and line of each row, and its load."""
+    return _read(spark, path, "rows", _current(record or loads(spark, path)), _schema({c: WIDE_TYPES[c] for c in WIDE_COLUMNS} | LINEAGE))
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
@@ -83,9 +83,9 @@ def landed_rows(spark: SparkSession, path: str) -> DataFrame:
     return rows.select(F.col("source_folder").alias("folder"), F.col("source_file_number").alias("file_number"), F.col("source_line").alias("line"), *SALE_COLUMNS)
 
 
-def file_reports(spark: SparkSession, path: str) -> DataFrame:
-    """One row per landing file that was loaded or skipped so far."""
-    return _read(spark, path, "files", _current(loads(spark, path)), _FILES)
+def file_reports(spark: SparkSession, path: str, record: list[Row] | None = None) -> DataFrame:
+    """One row per landing file that was loaded or skipped so far, or up to ``record``."""
+    return _read(spark, path, "files", _current(record or loads(spark, path)), _FILES)
 
 
 def _write_rows(rows: DataFrame, folder: str) -> tuple[int | None, int | None, int]:
@@ -189,14 +189,16 @@ def recall(spark: SparkSession, path: str, files: DataFrame) -> int:
     one that had not arrived yet.  Files recalled before change nothing.  The rows
     removed are kept, without a ``kept_id`` (see ``removed_rows``).
     """
-    record, reports = loads(spark, path), file_reports(spark, path).drop("load")
+    record = loads(spark, path)
+    reports = file_reports(spark, path, record).drop("load")
     asked = L.with_file_parts(files.select("path").where("path is not null").distinct())
-    new = asked.join(reports.where("status = 'Recalled'"), "path", "left_anti").select("path", "folder", "file_number")
+    # Stored, since every step below needs it and ``files`` may be costly.
+    new = asked.join(reports.where("status = 'Recalled'"), "path", "left_anti").select("path", "folder", "file_number").checkpoint(eager=True)
     if new.isEmpty():
         return 0
     # One short row per file is sent to all tasks, so the table is not shuffled.
     origin = F.broadcast(new.select(F.col("folder").alias("source_folder"), F.col("file_number").alias("source_file_number")))
-    table, load = read_with_lineage(spark, path).drop("load"), new_run_id()
+    table, load = read_with_lineage(spark, path, record).drop("load"), new_run_id()
     recalled = table.join(origin, ["source_folder", "source_file_number"], "left_semi")
     _, _, removed = _write_rows(recalled.withColumn("kept_id", F.lit(None).cast("bigint")), f"{path}/removed/load={load}")
     marked = new.select("path", "folder", "file_number", F.lit("Recalled").alias("status"), F.lit(0).cast("bigint").alias("rows"), F.lit("").alias("error"))

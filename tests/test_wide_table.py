@@ -167,6 +167,22 @@ def test_recalled_files_leave_and_never_return(spark, sf0001, monkeypatch):
     assert W.read(spark, path).select("id").distinct().count() == len(left) + 5
 
 
+def test_notices_of_recalled_files_are_worked_out_once(spark, sf0001):
+    wide, path, made = read_wide(spark, sf0001), fresh_dir(spark, "wide"), spark.sparkContext.accumulator(0)
+    W.create(spark, path, wide)
+    W.append_landing(spark, path, delivery(spark, wide, [("a", 1), ("a", 2)]), read_layout(spark, sf0001))
+
+    def counted(row):
+        made.add(1)
+        return row
+
+    # Notices made up for the test: one comes twice, one names no file.
+    notices = [("landing/a/mock_data_2.csv",), ("landing/a/mock_data_2.csv",), (None,)]
+    assert W.recall(spark, path, spark.createDataFrame(spark.sparkContext.parallelize(notices, 1).map(counted), "path string")) == 5
+    assert made.value == len(notices)
+    assert sorted(r.status for r in W.file_reports(spark, path).collect()) == ["Imported", "Recalled"]
+
+
 def test_texts_are_shuffled_only_to_be_parsed(spark, sf0001, monkeypatch):
     """No file's text travels to find out whether the file is new; only the step that parses it deals it out."""
     path, plans, write = fresh_dir(spark, "wide"), [], W._write_rows
